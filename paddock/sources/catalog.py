@@ -57,8 +57,8 @@ def reset_layer(spark: SparkSession, wh: Warehouse, layer: str) -> str:
 
 
 _RAW_OPTIONS = {
-    "csv": {"header": "true"},
-    "csv_folder": {"header": "false", "pathGlobFilter": "*.csv"},
+    "csv": {"header": "true", "escape": '"'},
+    "csv_folder": {"header": "false", "escape": '"', "pathGlobFilter": "*.csv"},
     "jsonl": {},
     "json_array": {"multiLine": "true"},
     "json_folder": {"multiLine": "true", "pathGlobFilter": "*.json"},

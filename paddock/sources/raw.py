@@ -1,5 +1,8 @@
 """Readers for raw feed files: CSV and JSON in the layouts the feed delivers.
 
+CSV follows RFC 4180: a field holding the separator or a quote is quoted,
+and a quote inside it is doubled.
+
 Every reader takes a declared schema, so no extra pass infers types. Parsing
 is permissive by default (a mistyped field becomes NULL and the row
 survives); pass ``mode="FAILFAST"`` to make malformed input raise instead.
@@ -16,25 +19,25 @@ from paddock.datasets import Dataset
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
              mode: str = "PERMISSIVE") -> DataFrame:
     """CSV with a header row; columns bind to the schema by position."""
-    return spark.read.schema(schema).options(header=True, mode=mode).csv(path)
+    return spark.read.schema(schema).options(header=True, mode=mode, escape='"').csv(path)
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
                     glob: str = "*.csv", mode: str = "PERMISSIVE") -> DataFrame:
     """Headerless split CSV files of one folder; other files are ignored."""
     return (spark.read.schema(schema)
-            .options(header=False, mode=mode, pathGlobFilter=glob)
+            .options(header=False, mode=mode, escape='"', pathGlobFilter=glob)
             .csv(folder))
 
 
 def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """CSV with names from the header and every column kept as text."""
-    return spark.read.options(header=True).csv(path)
+    return spark.read.options(header=True, escape='"').csv(path)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with names from the header and types inferred by an extra pass."""
-    return spark.read.options(header=True, inferSchema=True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"').csv(path)
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str,
