@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import scored_decimal
 from paddock.operators import gapped_rank
-from paddock.plans.state import CALCULATED_RACE_RESULTS_SQL
+from paddock.plans.feed_sql import CALCULATED_RACE_RESULTS_SQL
 
 ENTITY = {"driver": ("driver_name", "driver_name"), "team": ("team_name", "team")}
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import position_points
+from paddock.plans.feed_sql import CALCULATED_RACE_RESULTS_SQL, RACE_RESULTS_SQL, RESULTS_SQL
 
 RACE_RESULT_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
@@ -143,3 +144,68 @@ def standings_rows_per_season(standings: DataFrame) -> DataFrame:
     """Standings rows per season, newest season first."""
     return (standings.groupBy("race_year").agg(F.count(F.lit(1)).alias("row_count"))
                      .orderBy(F.col("race_year").desc()))
+
+
+# Reference SQL (DuckDB dialect, feed tables as views under their names).
+
+RACE_RESULTS_TABLE_SQL = RACE_RESULTS_SQL + """
+SELECT race_id, race_year, race_name, circuit_location, driver_id, driver_name, driver_number,
+       driver_nationality, team, grid, fastest_lap, race_time, points, position, file_date
+FROM race_results"""
+
+CALCULATED_RACE_RESULTS_TABLE_SQL = CALCULATED_RACE_RESULTS_SQL + """
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points, calculated_points
+FROM calculated_race_results"""
+
+_STANDINGS = """
+  sum(CAST(points AS DOUBLE)) AS total_points, count(CASE WHEN position = 1 THEN 1 END) AS wins"""
+
+DRIVER_STANDINGS_SQL = RACE_RESULTS_SQL + f""",
+agg AS (SELECT race_year, driver_id, driver_name, driver_nationality, {_STANDINGS}
+        FROM race_results GROUP BY race_year, driver_id, driver_name, driver_nationality)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST,
+                                  wins DESC) AS INTEGER) AS rank
+FROM agg"""
+
+CONSTRUCTOR_STANDINGS_SQL = RACE_RESULTS_SQL + f""",
+agg AS (SELECT race_year, team, {_STANDINGS} FROM race_results GROUP BY race_year, team)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST,
+                                  wins DESC) AS INTEGER) AS rank
+FROM agg"""
+
+STANDINGS_ROWS_PER_SEASON_SQL = RACE_RESULTS_SQL + """
+SELECT race_year, count(*) AS row_count FROM (
+  SELECT DISTINCT race_year, driver_id, driver_name, driver_nationality FROM race_results) t
+GROUP BY race_year"""
+
+DROP_SEASONS_SQL = RACE_RESULTS_SQL + """
+SELECT DISTINCT race_year FROM race_results WHERE file_date = '2021-04-18'"""
+
+AFFECTED_SEASON_ROWS_SQL = RACE_RESULTS_SQL + """
+SELECT race_year, race_id, driver_id, driver_name, driver_nationality, team, points, position, file_date
+FROM race_results
+WHERE race_year IN (SELECT race_year FROM race_results WHERE file_date = '2021-04-18')"""
+
+SCORED_RESULTS_LISTING_SQL = RESULTS_SQL + """
+SELECT ra.year AS race_year, c.name AS team_name, d.name.forename || ' ' || d.name.surname AS driver_name,
+       r.position, r.points, CAST(11 - r.position AS INTEGER) AS calculated_points
+FROM current_results r
+JOIN races ra ON r.race_id = ra.raceId
+JOIN circuits ci ON ra.circuitId = ci.circuitId
+JOIN drivers d ON r.driver_id = d.driverId
+JOIN constructors c ON r.constructor_id = c.constructorId
+WHERE r.position <= 10"""
+
+REBUILD_SCORED_RESULTS_SQL = RESULTS_SQL + """
+SELECT ra.year AS race_year, c.name AS team_name, d.name.forename || ' ' || d.name.surname AS driver_name,
+       r.position, r.points, CAST(11 - r.position AS INTEGER) AS calculated_points
+FROM current_results r
+JOIN races ra ON r.race_id = ra.raceId
+JOIN drivers d ON r.driver_id = d.driverId
+JOIN constructors c ON r.constructor_id = c.constructorId
+WHERE r.position <= 10"""
+
+MERGE_ROW_COUNTS_SQL = CALCULATED_RACE_RESULTS_SQL + """
+SELECT 'target' AS side, count(*) AS row_count FROM calculated_race_results
+UNION ALL
+SELECT 'source', count(*) FROM scored WHERE file_date = '2021-04-18'"""

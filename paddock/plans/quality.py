@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from paddock.functions import UNKNOWN
 from paddock.plans import shape
+from paddock.plans.feed_sql import RESULTS_SQL
 
 
 def altitude_as_double(untyped_circuits: DataFrame) -> DataFrame:
@@ -90,3 +91,26 @@ def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                               F.col("_k").isNull().alias("missing_constructor")))
     return flagged.where(F.col("missing_race") | F.col("missing_circuit") | F.col("missing_driver")
                          | F.col("missing_constructor"))
+
+
+# Reference SQL (DuckDB dialect, feed tables as views under their names).
+
+QUARANTINE_BAD_ROWS_SQL = """
+SELECT file_date, resultId, raceId,
+       CASE WHEN TRY_CAST(trim(raceId) AS BIGINT) IS NULL THEN 'bad_race_id'
+            ELSE 'null_result_id' END AS reason
+FROM results
+WHERE TRY_CAST(trim(raceId) AS BIGINT) IS NULL OR resultId IS NULL"""
+
+ORPHAN_RESULTS_REPORT_SQL = RESULTS_SQL + """,
+flags AS (
+  SELECT r.result_id, r.race_id,
+         NOT EXISTS (SELECT 1 FROM races ra WHERE ra.raceId = r.race_id) AS missing_race,
+         EXISTS (SELECT 1 FROM races ra WHERE ra.raceId = r.race_id)
+           AND NOT EXISTS (SELECT 1 FROM races ra JOIN circuits c ON ra.circuitId = c.circuitId
+                           WHERE ra.raceId = r.race_id) AS missing_circuit,
+         NOT EXISTS (SELECT 1 FROM drivers d WHERE d.driverId = r.driver_id) AS missing_driver,
+         NOT EXISTS (SELECT 1 FROM constructors c WHERE c.constructorId = r.constructor_id)
+           AS missing_constructor
+  FROM current_results r)
+SELECT * FROM flags WHERE missing_race OR missing_circuit OR missing_driver OR missing_constructor"""

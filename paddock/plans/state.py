@@ -101,54 +101,3 @@ class FeedState:
     def constructor_standings(self) -> DataFrame:
         return presentation.constructor_standings(self.race_results())
 
-
-# Reference SQL (DuckDB dialect, over the feed tables registered as views
-# under their own names) for the state the plans above compute. Tests compare
-# the plans with it; it is not used to run anything.
-
-PREPARED_RESULTS_SQL = """
-prepared_results AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT r.*, TRY_CAST(trim(r.raceId) AS BIGINT) AS race_id,
-           row_number() OVER (PARTITION BY r.file_date, TRY_CAST(trim(r.raceId) AS BIGINT), r.driverId
-                              ORDER BY r.resultId) AS rn
-    FROM results r
-    WHERE TRY_CAST(trim(r.raceId) AS BIGINT) IS NOT NULL AND r.resultId IS NOT NULL) t
-  WHERE rn = 1)"""
-
-CALCULATED_RACE_RESULTS_SQL = "WITH" + PREPARED_RESULTS_SQL + """,
-scored AS (
-  SELECT p.race_id, p.driverId AS driver_id, p.file_date, ra.year AS race_year,
-         c.name AS team_name, d.name.forename || ' ' || d.name.surname AS driver_name,
-         p.position, CAST(trunc(p.points) AS INTEGER) AS points,
-         CAST(11 - p.position AS INTEGER) AS calculated_points
-  FROM prepared_results p
-  JOIN drivers d ON p.driverId = d.driverId
-  JOIN constructors c ON p.constructorId = c.constructorId
-  JOIN races ra ON p.race_id = ra.raceId
-  WHERE p.position <= 10),
-calculated_race_results AS (
-  SELECT arg_min(race_year, file_date) AS race_year, arg_min(team_name, file_date) AS team_name,
-         driver_id, arg_min(driver_name, file_date) AS driver_name, race_id,
-         arg_max(position, file_date) AS position, arg_max(points, file_date) AS points,
-         arg_max(calculated_points, file_date) AS calculated_points, count(*) AS versions
-  FROM scored GROUP BY race_id, driver_id)
-"""
-
-RACE_RESULTS_SQL = "WITH" + PREPARED_RESULTS_SQL + """,
-joined AS (
-  SELECT p.race_id, ra.year AS race_year, ra.name AS race_name, ci.location AS circuit_location,
-         p.driverId AS driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
-         d.number AS driver_number, d.nationality AS driver_nationality, c.name AS team,
-         p.grid, p.fastestLap AS fastest_lap, p.time AS race_time, p.points, p.position, p.file_date,
-         ra.date AS race_date_text
-  FROM prepared_results p
-  JOIN races ra ON p.race_id = ra.raceId
-  JOIN circuits ci ON ra.circuitId = ci.circuitId
-  JOIN drivers d ON p.driverId = d.driverId
-  JOIN constructors c ON p.constructorId = c.constructorId),
-race_results AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) AS rn
-    FROM joined) t WHERE rn = 1)
-"""

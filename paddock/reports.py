@@ -10,8 +10,11 @@ Spark plan; nothing is collected. Run one from the command line with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.plans import analysis
+from paddock import datasets
+from paddock.plans import (analysis, careers, laps, presentation, progress, quality, qualifying,
+                           teammates)
 from paddock.plans.state import FeedState
 from paddock.sources.feed import Feed
 
@@ -74,3 +77,203 @@ def top_driver_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
 def top_team_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Season trend rows of the teams ranked five or better, ties kept."""
     return analysis.top_team_trend(_scored(spark, feed_dir))
+
+
+# -- careers and race statistics -------------------------------------------------
+
+def _race_results(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return state(spark, feed_dir).race_results()
+
+
+def qualifying_vs_finish(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Places gained or lost between grid and finish."""
+    return careers.qualifying_vs_finish(_race_results(spark, feed_dir))
+
+
+def driver_career_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Seasons, starts, wins, podiums, poles and points per driver."""
+    return careers.driver_career_summary(_race_results(spark, feed_dir))
+
+
+def constructor_career_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Seasons, entries, wins, podiums and points per team name."""
+    return careers.constructor_career_summary(_race_results(spark, feed_dir))
+
+
+def circuit_winners(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Wins per circuit and driver."""
+    st = state(spark, feed_dir)
+    return careers.circuit_winners(st.race_results(), st.races())
+
+
+def nationality_wins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drivers, starts, wins and podiums per driver nationality."""
+    return careers.nationality_wins(_race_results(spark, feed_dir))
+
+
+def grid_win_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Starts, wins and win rate per starting slot."""
+    return careers.grid_win_rates(_race_results(spark, feed_dir))
+
+
+def retirement_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Entries, retirements and retirement share per season and team."""
+    st = state(spark, feed_dir)
+    return careers.retirement_rates(st.results(), st.races(), st.constructors())
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate distinct drivers and exact starts per season."""
+    return careers.distinct_drivers_per_season(_race_results(spark, feed_dir))
+
+
+def driver_standings_state(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Season driver standings after all drops, computed in one plan."""
+    return state(spark, feed_dir).driver_standings()
+
+
+def race_classification(spark: SparkSession, feed_dir: str, race_year: int | None = None,
+                        race_name: str | None = None) -> DataFrame:
+    """One named race's results in one season, highest points first.
+
+    Without arguments, the race of the feed's first result is listed.
+    """
+    rr = _race_results(spark, feed_dir)
+    if race_year is None or race_name is None:
+        first = rr.orderBy("race_id", "driver_id").select("race_year", "race_name").first()
+        race_year, race_name = first["race_year"], first["race_name"]
+    return presentation.race_classification(rr, race_year, race_name)
+
+
+def scored_results_listing(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """All top-ten finishes with season, team, driver and score, best first."""
+    st = state(spark, feed_dir)
+    rows = presentation.listing_rows(st.results(), st.races(), st.circuits(), st.drivers(),
+                                     st.constructors())
+    return rows.orderBy(F.col("calculated_points").desc())
+
+
+def orphan_results_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Processed results that lack a race, circuit, driver or constructor."""
+    st = state(spark, feed_dir)
+    return quality.orphan_results(st.results(), st.races(), st.circuits(), st.drivers(),
+                                  st.constructors())
+
+
+def quarantine_bad_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Raw result rows that cannot be loaded, with the reason."""
+    return quality.quarantine_bad_rows(Feed(spark, feed_dir).table("results"))
+
+
+def raw_null_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows, NULLs and unknown markers per raw column and drop."""
+    feed = Feed(spark, feed_dir)
+    return quality.raw_null_profile({d.name: feed.table(d.name) for d in datasets.ALL})
+
+
+# -- laps and pit stops -------------------------------------------------------
+
+def _laps(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return state(spark, feed_dir).lap_times()
+
+
+def fastest_laps_per_race(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each race's fastest lap and who set it."""
+    return laps.fastest_laps_per_race(_laps(spark, feed_dir))
+
+
+def driver_race_pace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Laps, best, mean and spread of lap times per race and driver."""
+    return laps.driver_race_pace(_laps(spark, feed_dir))
+
+
+def lap_position_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Laps gained and lost, and net change, per race and driver."""
+    return laps.lap_position_changes(_laps(spark, feed_dir))
+
+
+def laps_led(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Laps led per race and driver."""
+    return laps.laps_led(_laps(spark, feed_dir))
+
+
+def clean_lap_pace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean lap time without lap 1 and pit in- and out-laps."""
+    st = state(spark, feed_dir)
+    return laps.clean_lap_pace(st.lap_times(), st.pit_stops())
+
+
+def lap_total_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Summed lap times against each timed result's race time."""
+    st = state(spark, feed_dir)
+    return laps.lap_total_check(st.lap_times(), st.results())
+
+
+def lap_gap_to_leader(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Elapsed time and gap to the leader per race, driver and lap."""
+    return laps.lap_gap_to_leader(_laps(spark, feed_dir))
+
+
+def stint_analysis(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stints between pit stops with their length and pace."""
+    st = state(spark, feed_dir)
+    return laps.stint_analysis(st.lap_times(), st.pit_stops())
+
+
+def pit_stop_team_season(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stops, mean and best stop time per season and team."""
+    st = state(spark, feed_dir)
+    return laps.pit_stop_team_season(st.pit_stops(), st.race_results())
+
+
+def pit_strategy_per_race(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stops, pit time and stop laps per race and driver."""
+    return laps.pit_strategy_per_race(state(spark, feed_dir).pit_stops())
+
+
+def approx_lap_time_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile lap times per circuit."""
+    st = state(spark, feed_dir)
+    return laps.approx_lap_time_quantiles(st.lap_times(), st.races())
+
+
+def heavy_lap_drivers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drivers holding at least one percent of all timed laps."""
+    return laps.heavy_lap_drivers(_laps(spark, feed_dir))
+
+
+def pit_stop_outliers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stops slower than three times their season's median stop."""
+    st = state(spark, feed_dir)
+    return laps.pit_stop_outliers(st.pit_stops(), st.races())
+
+
+def qualifying_best_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Qualifying session times in milliseconds and each entry's best."""
+    return qualifying.best_times(state(spark, feed_dir).qualifying())
+
+
+def teammate_qualifying(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Who out-qualified whom among teammates, per season."""
+    st = state(spark, feed_dir)
+    return teammates.head_to_head(st.qualifying(), st.races())
+
+
+def teammate_head_to_head(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Who finished ahead of whom among teammates, per season."""
+    st = state(spark, feed_dir)
+    return teammates.head_to_head(st.results(), st.races())
+
+
+# -- season progress ------------------------------------------------------------
+
+def points_progression(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cumulative points after every race of a season."""
+    st = state(spark, feed_dir)
+    return progress.points_progression(st.race_results(), st.race_dates())
+
+
+def championship_leader_by_round(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The championship leader or leaders after every race."""
+    st = state(spark, feed_dir)
+    return progress.championship_leader_by_round(st.race_results(), st.race_dates())
