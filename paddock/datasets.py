@@ -215,3 +215,29 @@ CALCULATED_RACE_RESULTS = T.StructType([
     T.StructField("created_date", T.TimestampType()),
     T.StructField("updated_date", T.TimestampType()),
 ])
+
+# Column order of the processed and presentation tables as readers see them.
+# Storage puts a partition column last; readers get this order back, without
+# the internal race_bucket column.
+_LINEAGE = ("data_source", "file_date", "ingestion_date")
+TABLE_COLUMNS = {
+    "circuits": ("circuit_id", "circuit_ref", "name", "location", "country", "latitude", "longitude",
+                 "altitude", *_LINEAGE),
+    "races": ("race_id", "race_year", "round", "circuit_id", "name", "race_timestamp", *_LINEAGE),
+    "constructors": ("constructor_id", "constructor_ref", "name", "nationality", *_LINEAGE),
+    "drivers": ("driver_id", "driver_ref", "number", "code", "name", "dob", "nationality", *_LINEAGE),
+    "results": ("result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position",
+                "position_text", "position_order", "points", "laps", "time", "milliseconds",
+                "fastest_lap", "rank", "fastest_lap_time", "fastest_lap_speed", *_LINEAGE),
+    "pit_stops": ("race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds", *_LINEAGE),
+    "lap_times": ("race_id", "driver_id", "lap", "position", "time", "milliseconds", *_LINEAGE),
+    "qualifying": ("qualify_id", "race_id", "driver_id", "constructor_id", "number", "position",
+                   "q1", "q2", "q3", *_LINEAGE),
+    "race_results": ("race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
+                     "driver_name", "driver_number", "driver_nationality", "team", "grid",
+                     "fastest_lap", "race_time", "points", "position", "file_date", "created_date"),
+    "driver_standings": ("race_year", "driver_id", "driver_name", "driver_nationality",
+                         "total_points", "wins", "rank"),
+    "constructor_standings": ("race_year", "team", "total_points", "wins", "rank"),
+    "calculated_race_results": tuple(CALCULATED_RACE_RESULTS.fieldNames()),
+}

@@ -84,6 +84,6 @@ def ingest_drop(spark: SparkSession, wh: Warehouse, raw_root: str, file_date: st
 
 
 def processed_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A processed table without its internal storage bucket column."""
-    df = spark.table(wh.processed(name))
-    return df.drop(datasets.RACE_BUCKET) if datasets.RACE_BUCKET in df.columns else df
+    """A processed table in its declared column order, without the internal
+    storage bucket column."""
+    return spark.table(wh.processed(name)).select(*datasets.TABLE_COLUMNS[name])

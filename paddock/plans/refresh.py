@@ -105,9 +105,9 @@ def refresh_presentation(spark: SparkSession, wh: Warehouse, file_date: str,
 
 
 def presentation_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A presentation table without its internal storage bucket column."""
-    df = spark.table(wh.presentation(name))
-    return df.drop(datasets.RACE_BUCKET) if datasets.RACE_BUCKET in df.columns else df
+    """A presentation table in its declared column order, without the
+    internal storage bucket column."""
+    return spark.table(wh.presentation(name)).select(*datasets.TABLE_COLUMNS[name])
 
 
 def run_drops(spark: SparkSession, wh: Warehouse, raw_root: str, file_dates: list[str],

@@ -1,86 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB over the same tables.
-
-The feed folders come from TEST_DATA_DIR, the folder holding sf0.001,
-sf0.01, sf0.1 and odd.
-"""
+"""Shared fixture: one local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
-import os
-import tempfile
-from decimal import Decimal
-
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-FEED_TABLES = ("circuits", "constructors", "drivers", "races", "results", "lap_times",
-               "pit_stops", "qualifying")
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from helpers import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    builder = (SparkSession.builder.master("local[4]").appName("paddock-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
-    session = builder.getOrCreate()
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session()
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(feed_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in FEED_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{feed_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_same_rows(actual, expected, rel=1e-9):
-    """Compare two row lists as multisets, floats and decimals approximately."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_), (ra, re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None and math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]

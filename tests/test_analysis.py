@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck, spark_rows
+from helpers import assert_same_rows, data_dir, duck, spark_rows
 
 from paddock import reports
 from paddock.plans import analysis
