@@ -20,6 +20,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.latest import latest_per_key
+
 
 class DuplicateKeyError(ValueError):
     """Incoming rows hold a NULL or repeated merge key."""
@@ -94,13 +96,17 @@ def _rewrite(spark: SparkSession, rows: DataFrame, table: str, partition_by: str
 
 
 def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
-           partition_by: str) -> None:
+           partition_by: str, version: str | None = None) -> None:
     """Insert new keys, replace matched rows whole, keep all other rows.
 
     Creates the table, partitioned by ``partition_by``, on first use. Raises
     DuplicateKeyError before writing when the incoming keys are NULL or
     repeated, which makes replaying a drop idempotent. An empty input
     changes nothing.
+
+    With ``version`` (a column such as the drop date), a matched row is
+    replaced only by an incoming row of an equal or later version, so rows
+    arriving out of order never overwrite newer ones.
     """
     check_merge_keys(df, keys)
     if not table_exists(spark, table):
@@ -110,8 +116,12 @@ def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
     if not parts:
         return
     target = spark.table(table).where(F.col(partition_by).isin(parts))
-    kept = target.join(df.select(*keys), list(keys), "left_anti")
-    _rewrite(spark, kept.unionByName(df), table, partition_by)
+    if version is None:
+        merged = target.join(df.select(*keys), list(keys), "left_anti").unionByName(df)
+    else:
+        both = target.withColumn("_incoming", F.lit(0)).unionByName(df.withColumn("_incoming", F.lit(1)))
+        merged = latest_per_key(both, keys, order=[F.col("_incoming").desc()], version=version).drop("_incoming")
+    _rewrite(spark, merged, table, partition_by)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition_by: str,
