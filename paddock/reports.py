@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import datasets
-from paddock.plans import (analysis, careers, laps, presentation, progress, quality, qualifying,
+from paddock.plans import (analysis, careers, graphs, laps, models, presentation, progress, quality,
+                           qualifying,
                            teammates)
 from paddock.plans.state import FeedState
 from paddock.sources.feed import Feed
@@ -277,3 +278,45 @@ def championship_leader_by_round(spark: SparkSession, feed_dir: str) -> DataFram
     """The championship leader or leaders after every race."""
     st = state(spark, feed_dir)
     return progress.championship_leader_by_round(st.race_results(), st.race_dates())
+
+
+# -- graphs ----------------------------------------------------------------------
+
+def driver_pagerank(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """PageRank of drivers from who finished ahead of whom."""
+    return graphs.driver_pagerank(_race_results(spark, feed_dir))
+
+
+def teammate_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Connected groups of drivers linked by sharing a team in a race."""
+    return graphs.teammate_components(state(spark, feed_dir).results())
+
+
+# -- models ----------------------------------------------------------------------
+
+def finish_position_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Predicted finishing order of the 2021 races from pre-race information."""
+    st = state(spark, feed_dir)
+    return models.finish_position_model(st.race_results(), st.qualifying())
+
+
+def finish_position_model_report(spark: SparkSession, feed_dir: str) -> dict[str, float]:
+    """Test-season Spearman correlation of the model and of the grid alone."""
+    st = state(spark, feed_dir)
+    rr = st.race_results()
+    test = rr.where((F.col("race_year") == models.TEST_SEASON) & F.col("position").isNotNull())
+    model = models.mean_race_spearman(models.finish_position_model(rr, st.qualifying()),
+                                      "predicted_score", test)
+    grid = models.mean_race_spearman(test.select("race_id", "driver_id", "grid"), "grid", test)
+    return {"model_spearman": model, "grid_spearman": grid}
+
+
+def retirement_classifier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Probability that a 2021 entry retires, from pre-race information."""
+    st = state(spark, feed_dir)
+    return models.retirement_classifier(st.race_results(), st.qualifying())
+
+
+def driver_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Career archetypes of drivers by k-means."""
+    return models.driver_clusters(_race_results(spark, feed_dir))
