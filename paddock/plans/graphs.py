@@ -11,11 +11,16 @@ running sum per race.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
 
+# Drivers up to which the score table (two 8-byte columns per driver) is
+# broadcast to the race rows; beyond it the join shuffles.
+BROADCAST_NODES = 2_000_000
+
 
 def teammate_links(results: DataFrame) -> DataFrame:
     """Undirected links between drivers who drove for one constructor in one
@@ -66,7 +71,7 @@ def teammate_components(results: DataFrame) -> DataFrame:
 
 
 def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
-                    max_iterations: int = 400, check_every: int = 5) -> DataFrame:
+                    max_iterations: int = 400, check_every: int = 10) -> DataFrame:
     """PageRank of drivers where each finish behind another driver is a vote
     of weight one for that driver.
 
@@ -84,22 +89,36 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
     ahead = Window.partitionBy("race_id").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     out_weight = (placed.withColumn("_ahead", F.count(F.lit(1)).over(ahead))
                         .groupBy("driver_id").agg(F.sum("_ahead").alias("out_weight")))
-    rows = placed.join(out_weight, "driver_id").where(F.col("out_weight") > 0).checkpoint()
-    sinks = (nodes.join(out_weight.where(F.col("out_weight") > 0), "driver_id", "left_anti")
-                  .checkpoint())
+    # Race rows are kept hash-partitioned by race and sorted by position
+    # (persisted, so the partitioning is known to the planner), and scores
+    # join them by broadcast when the driver count allows: every iteration's
+    # per-race running sum then needs no shuffle, and only per-driver partial
+    # sums move. Lost cached blocks are recomputed from the race results.
+    rows = (placed.join(out_weight.where(F.col("out_weight") > 0), "driver_id")
+                  .repartition("race_id").sortWithinPartitions("race_id", "position")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    rows.count()
+    sinks = nodes.join(out_weight.where(F.col("out_weight") > 0), "driver_id", "left_anti").checkpoint()
     behind = Window.partitionBy("race_id").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     for i in range(1, max_iterations + 1):
         dangling = scores.join(sinks, "driver_id", "left_semi").agg(
             F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        passed = rows.join(scores, "driver_id").withColumn("_pass", F.col("score") / F.col("out_weight"))
-        inflow = (passed.withColumn("_in", F.coalesce(F.sum("_pass").over(behind), F.lit(0.0)))
-                        .groupBy("driver_id").agg(F.sum("_in").alias("_in")))
-        new = (nodes.join(inflow, "driver_id", "left")
-                    .select("driver_id", (F.lit((1 - damping) / n)
-                                          + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n)))
-                            .alias("score"))
-                    .checkpoint())
+        side = F.broadcast(scores) if n <= BROADCAST_NODES else scores
+        passed = rows.join(side, "driver_id").withColumn("_pass", F.col("score") / F.col("out_weight"))
+        votes = passed.select("driver_id", F.coalesce(F.sum("_pass").over(behind), F.lit(0.0)).alias("_in"))
+        # Every node appears once with no votes, so one aggregation covers
+        # nodes that receive none.
+        inflow = (votes.unionByName(nodes.select("driver_id", F.lit(0.0).alias("_in")))
+                       .groupBy("driver_id").agg(F.sum("_in").alias("_in")))
+        computed = (inflow.select("driver_id", (F.lit((1 - damping) / n)
+                                                + F.lit(damping) * (F.col("_in") + dangling / F.lit(n)))
+                                  .alias("score"))
+                          .persist(StorageLevel.MEMORY_AND_DISK))
+        # The checkpoint file write reads the cached rows instead of
+        # recomputing the iteration, and cuts the lineage.
+        new = computed.checkpoint()
+        computed.unpersist()
         if i % check_every == 0 or i == max_iterations:
             delta = (new.alias("a").join(scores.alias("b"), "driver_id")
                         .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
@@ -108,4 +127,5 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
                 break
         else:
             scores = new
+    rows.unpersist()
     return scores
