@@ -70,17 +70,21 @@ def quarantined_results(df: DataFrame) -> DataFrame:
               .select(*keep, "resultId", "raceId", "reason"))
 
 
-def results(df: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+def results(df: DataFrame, per: tuple[str, ...] = (), cluster: bool = False) -> DataFrame:
     """Loadable result rows of a drop, one per race and driver.
 
     Rows with an unreadable race id or no result id are left out (see
     ``quarantined_results``). Of the rows of one race and driver (a NULL
     driver id is one value) the lowest resultId is kept; exact repeats
     collapse with it. ``per`` adds grouping columns, such as ``file_date``
-    when several drops are prepared at once.
+    when several drops are prepared at once. With ``cluster`` the rows come
+    out hash-partitioned by race and driver, which later steps keyed by race
+    and driver reuse without another shuffle.
     """
     good = (df.where(result_problem(df).isNull())
               .withColumn("race_id", parse_id("raceId")))
+    if cluster:
+        good = good.repartition("race_id", "driverId")
     w = Window.partitionBy(*per, "race_id", "driverId").orderBy("resultId")
     kept = good.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     cols = [F.col("race_id") if c == "raceId" else F.col(c).alias(datasets.RESULTS.renames.get(c, c))

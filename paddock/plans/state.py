@@ -18,6 +18,11 @@ from paddock.operators import latest_per_key
 from paddock.plans import presentation, shape
 from paddock.sources.feed import Feed
 
+# Race and driver: the grouping of most lap and stop statistics. Current laps
+# and stops come out hash-partitioned by it, so those statistics reuse the
+# partitioning instead of shuffling the largest table again.
+RACE_DRIVER = ("race_id", "driver_id")
+
 
 class FeedState:
     """Processed and presentation tables after all drops of a feed."""
@@ -47,7 +52,7 @@ class FeedState:
     # -- per-race tables ---------------------------------------------------
     def drop_results(self) -> DataFrame:
         """Every drop's loadable result rows, with ``file_date``."""
-        return shape.results(self.feed.table("results"), per=("file_date",))
+        return shape.results(self.feed.table("results"), per=("file_date",), cluster=True)
 
     def results(self) -> DataFrame:
         """Processed results: one row per (result_id, race_id), latest drop."""
@@ -56,11 +61,11 @@ class FeedState:
     def lap_times(self) -> DataFrame:
         """Processed laps: one row per (race_id, driver_id, lap), latest drop."""
         laps = shape.renamed(self.feed.table("lap_times"), datasets.LAP_TIMES, ("file_date",))
-        return latest_per_key(laps, datasets.LAP_TIMES.keys)
+        return latest_per_key(laps, datasets.LAP_TIMES.keys, cluster_by=RACE_DRIVER)
 
     def pit_stops(self) -> DataFrame:
         stops = shape.renamed(self.feed.table("pit_stops"), datasets.PIT_STOPS, ("file_date",))
-        return latest_per_key(stops, datasets.PIT_STOPS.keys)
+        return latest_per_key(stops, datasets.PIT_STOPS.keys, cluster_by=RACE_DRIVER)
 
     def qualifying(self) -> DataFrame:
         q = shape.renamed(self.feed.table("qualifying"), datasets.QUALIFYING, ("file_date",))
