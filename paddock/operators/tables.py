@@ -50,23 +50,30 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def check_merge_keys(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise DuplicateKeyError when a key column is NULL or a key repeats.
+def check_merge_keys(df: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> list:
+    """Raise DuplicateKeyError when a key column is NULL or a key repeats;
+    return the distinct ``partition_by`` values of the rows (empty without it).
 
-    One aggregation over the incoming rows only; partial aggregation keeps
-    the shuffle to one row per key and map task.
+    One job over the incoming rows only: a grouped count per key (combined
+    map-side) rolled up to one row per storage partition, a short list.
     """
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    bad = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"))
-             .where((F.col("_n") > 1) | null_key)
-             .limit(1)
-             .collect())
-    if bad:
-        row = bad[0].asDict()
-        raise DuplicateKeyError(f"merge key {tuple(keys)} is NULL or repeated: {row}")
+    part = [partition_by] if partition_by and partition_by not in keys else []
+    per_key = (df.groupBy(*keys, *part)
+                 .agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_bad", (F.col("_n") > 1) | null_key))
+    if not partition_by:
+        bad = per_key.where("_bad").limit(1).collect()
+        if bad:
+            raise DuplicateKeyError(f"merge key {tuple(keys)} is NULL or repeated: {bad[0].asDict()}")
+        return []
+    parts = per_key.groupBy(partition_by).agg(F.max(F.col("_bad").cast("int")).alias("_bad")).collect()
+    if any(r["_bad"] for r in parts):
+        bad = per_key.where("_bad").limit(1).collect()
+        raise DuplicateKeyError(f"merge key {tuple(keys)} is NULL or repeated: {bad[0].asDict()}")
+    return [r[partition_by] for r in parts]
 
 
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
@@ -108,11 +115,10 @@ def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
     replaced only by an incoming row of an equal or later version, so rows
     arriving out of order never overwrite newer ones.
     """
-    check_merge_keys(df, keys)
+    parts = check_merge_keys(df, keys, partition_by)
     if not table_exists(spark, table):
         _create(df, table, partition_by)
         return
-    parts = _touched(df, partition_by)
     if not parts:
         return
     target = spark.table(table).where(F.col(partition_by).isin(parts))
@@ -177,9 +183,8 @@ def merge_columns(spark: SparkSession, df: DataFrame, table: str, keys: Sequence
     rows without a match stay, so nothing is ever deleted. The table must
     exist (see ``paddock.sources.catalog.ensure_table``).
     """
-    check_merge_keys(df, keys)
+    parts = check_merge_keys(df, keys, partition_by)
     now = now if now is not None else F.current_timestamp()
-    parts = _touched(df, partition_by)
     if not parts:
         return
     target = spark.table(table)
