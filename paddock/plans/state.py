@@ -89,14 +89,17 @@ class FeedState:
         """
         rows = presentation.scored_rows(self.drop_results(), self.races(), self.drivers(),
                                         self.constructors())
-        first = F.struct("race_year", "team_name", "driver_name")
+        first = F.struct("team_name", "driver_name")
         last = F.struct("position", "points", "calculated_points")
         now = F.current_timestamp()
-        merged = rows.groupBy("race_id", "driver_id").agg(
+        # The season is a property of the race in the one races snapshot, so
+        # it can join the grouping key; a filter on seasons then reaches the
+        # races scan instead of waiting for the aggregate.
+        merged = rows.groupBy("race_id", "driver_id", "race_year").agg(
             F.min_by(first, "file_date").alias("f"), F.max_by(last, "file_date").alias("l"),
             F.count(F.lit(1)).alias("versions"))
         return merged.select(
-            "f.race_year", "f.team_name", "driver_id", "f.driver_name", "race_id",
+            "race_year", "f.team_name", "driver_id", "f.driver_name", "race_id",
             "l.position", "l.points", "l.calculated_points", now.alias("created_date"),
             F.when(F.col("versions") > 1, now).cast("timestamp").alias("updated_date"))
 
