@@ -42,20 +42,28 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
     ``nodes`` has ``id``; ``links`` has ``src`` and ``dst`` in both
     directions. Returns ``id, component``.
     """
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         from_links = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                            .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr")))
         step = (labels.join(from_links, "id", "left")
-                      .select("id", F.least("label", F.coalesce("_nbr", "label")).alias("label")))
-        jumped = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                      .select("a.id", F.least("a.label", F.coalesce("b.label", "a.label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                      .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+                      .select("id", F.least("label", F.coalesce("_nbr", "label")).alias("label"),
+                              F.col("label").alias("_old")))
+        jumped = (step.alias("a").join(step.select("id", "label").alias("b"),
+                                       F.col("a.label") == F.col("b.id"), "left")
+                      .select("a.id", F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
+                              F.col("a._old").alias("_old"))
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+        # The change test and the checkpoint file write both read the cached
+        # iteration instead of recomputing it.
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        new = jumped.select("id", "label").checkpoint()
+        jumped.unpersist()
         labels = new
         if changed == 0:
             break
+    links.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 

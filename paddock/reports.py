@@ -141,7 +141,7 @@ def race_classification(spark: SparkSession, feed_dir: str, race_year: int | Non
     """
     rr = _race_results(spark, feed_dir)
     if race_year is None or race_name is None:
-        first = rr.orderBy("race_id", "driver_id").select("race_year", "race_name").first()
+        first = rr.agg(F.min_by(F.struct("race_year", "race_name"), "race_id").alias("r")).first()["r"]
         race_year, race_name = first["race_year"], first["race_name"]
     return presentation.race_classification(rr, race_year, race_name)
 
