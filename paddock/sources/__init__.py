@@ -20,6 +20,7 @@ from paddock.sources.raw import (
     scan_json_folder,
     scan_json_lines,
     scan_json_multiline,
+    scan_table_path,
 )
 
 __all__ = [
@@ -40,4 +41,5 @@ __all__ = [
     "scan_json_folder",
     "scan_json_lines",
     "scan_json_multiline",
+    "scan_table_path",
 ]

@@ -94,3 +94,8 @@ def scan_drop(spark: SparkSession, root: str, file_date: str, dataset: Dataset,
     job writes.
     """
     return scan_dataset(spark, drop_path(root, file_date, dataset), dataset, mode)
+
+
+def scan_table_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A stored table read by location, with no catalog entry."""
+    return spark.read.format(fmt).load(path)
