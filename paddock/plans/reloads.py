@@ -17,6 +17,7 @@ from paddock.functions import race_bucket
 from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
 from paddock.operators import append_rows, drop_partitions, replace_partitions
 from paddock.plans import presentation, shape
+from paddock.plans.feed_sql import PREPARED_RESULTS_SQL
 from paddock.sources.catalog import Warehouse, create_layer
 
 RELOAD_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position", "points",
@@ -70,3 +71,12 @@ def reload_table(spark: SparkSession, table: str) -> DataFrame:
     """A reloaded results table in its declared column order."""
     return spark.table(table).select(*RELOAD_COLUMNS)
 
+
+
+# Reference SQL (DuckDB dialect, feed tables as views under their names): for
+# each race, the prepared rows of the latest drop that contains the race.
+RELOADED_RESULTS_SQL = "WITH" + PREPARED_RESULTS_SQL + """,
+latest AS (SELECT race_id, max(file_date) AS file_date FROM prepared_results GROUP BY race_id)
+SELECT p.resultId AS result_id, p.race_id, p.driverId AS driver_id, p.constructorId AS constructor_id,
+       p.position, p.points, p.file_date
+FROM prepared_results p JOIN latest l ON p.race_id = l.race_id AND p.file_date = l.file_date"""
