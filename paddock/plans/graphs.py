@@ -137,3 +137,71 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
             scores = new
     rows.unpersist()
     return scores
+
+
+def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200,
+                        check_every: int = 10) -> DataFrame:
+    """Per-driver strengths that best explain finishing orders, overall and
+    per decade (``era``), by the Bradley–Terry model for rankings
+    (Plackett–Luce): a finish is read as choosing the winner from the field,
+    then the next finisher from those left, and so on, each with probability
+    proportional to strength; two drivers then meet with
+    P(i ahead of j) = s_i / (s_i + s_j).
+
+    Fitted by the minorise–maximise update s_i = wins_i / sum of 1/(strength
+    left in the field) over every choice i took part in. Per race that sum is
+    a suffix sum of strengths by position and a prefix sum of its inverse,
+    two windows, so no pairs of entrants are formed. One virtual win and one
+    virtual loss against a driver of strength 1 keep every strength finite.
+    Strengths are scaled to a geometric mean of 1 within each era. The
+    update converges linearly; iterations stop when no log-strength moves by
+    more than ``tolerance`` in one step, or after ``max_iterations``.
+    """
+    placed = (race_results.where(F.col("position").isNotNull() & F.col("race_year").isNotNull())
+                          .select("race_id", "driver_id", "position",
+                                  (F.floor(F.col("race_year") / 10) * 10).cast("int").alias("_decade")))
+    eras = placed.select("race_id", "driver_id", "position",
+                         F.explode(F.array(F.lit("overall"),
+                                           F.concat(F.col("_decade").cast("string"), F.lit("s")))).alias("era"))
+    order = Window.partitionBy("era", "race_id").orderBy("position", "driver_id")
+    field = Window.partitionBy("era", "race_id")
+    staged = (eras.withColumn("stage", F.row_number().over(order))
+                  .withColumn("field", F.count(F.lit(1)).over(field))
+                  .where(F.col("field") >= 2))
+    keys = ["era", "driver_id"]
+    wins = staged.groupBy(*keys).agg(
+        F.count(F.when(F.col("stage") < F.col("field"), True)).alias("wins"),
+        F.countDistinct("race_id").alias("races"))
+    rows = (staged.select("era", "race_id", "driver_id", "stage", "field")
+                  .repartition("era", "race_id")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    n = wins.count()
+    strengths = wins.select(*keys, F.lit(1.0).alias("strength")).checkpoint()
+    left = Window.partitionBy("era", "race_id").orderBy("stage").rowsBetween(0, Window.unboundedFollowing)
+    upto = Window.partitionBy("era", "race_id").orderBy("stage").rowsBetween(Window.unboundedPreceding, 0)
+    for i in range(1, max_iterations + 1):
+        side = F.broadcast(strengths) if n <= BROADCAST_NODES else strengths
+        with_s = rows.join(side, keys)
+        remaining = F.sum("strength").over(left)
+        inverse = F.when(F.col("stage") < F.col("field"), 1.0 / remaining).otherwise(F.lit(0.0))
+        exposure = (with_s.withColumn("_inv", inverse)
+                          .withColumn("_exp", F.sum("_inv").over(upto))
+                          .groupBy(*keys).agg(F.sum("_exp").alias("_exp")))
+        updated = (wins.join(exposure, keys).join(strengths, keys)
+                       .select(*keys, ((F.col("wins") + 1.0)
+                                       / (F.col("_exp") + 2.0 / (F.col("strength") + 1.0))).alias("_s")))
+        scale = Window.partitionBy("era")
+        computed = (updated.select(*keys, (F.col("_s") / F.exp(F.avg(F.log("_s")).over(scale))).alias("strength"))
+                           .persist(StorageLevel.MEMORY_AND_DISK))
+        new = computed.checkpoint()
+        computed.unpersist()
+        if i % check_every == 0 or i == max_iterations:
+            change = (new.alias("a").join(strengths.alias("b"), keys)
+                         .agg(F.max(F.abs(F.log(F.col("a.strength") / F.col("b.strength"))))).first()[0])
+            strengths = new
+            if change is not None and change < tolerance:
+                break
+        else:
+            strengths = new
+    rows.unpersist()
+    return strengths.join(wins, keys).select("era", "driver_id", "strength", "races")

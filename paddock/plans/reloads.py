@@ -46,8 +46,9 @@ def load_results_drop_append(spark: SparkSession, table: str, raw: DataFrame, fi
     The race list is one value per race in the drop, used as partition specs.
     """
     rows = prepared_results(raw, file_date)
-    races = [r[0] for r in rows.select("race_id").distinct().collect()]
-    drop_partitions(spark, table, "race_id", races)
+    if spark.catalog.tableExists(table):
+        races = [r[0] for r in rows.select("race_id").distinct().collect()]
+        drop_partitions(spark, table, "race_id", races)
     append_rows(rows.select(*[c for c in RELOAD_COLUMNS if c != "race_id"], "race_id"), table, "race_id")
 
 

@@ -320,3 +320,8 @@ def retirement_classifier(spark: SparkSession, feed_dir: str) -> DataFrame:
 def driver_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Career archetypes of drivers by k-means."""
     return models.driver_clusters(_race_results(spark, feed_dir))
+
+
+def bradley_terry_strengths(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Driver strengths explaining finishing orders, overall and per decade."""
+    return graphs.finishing_strengths(_race_results(spark, feed_dir))

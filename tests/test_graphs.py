@@ -73,3 +73,42 @@ def test_components_match_union_find(spark):
     expected = {d: (min(ms), len(ms)) for ms in comps.values() for d in ms}
     got = {r[0]: (r[1], r[2]) for r in reports.teammate_components(spark, folder).collect()}
     assert got == expected
+
+
+def test_finishing_strengths_match_dense_mm(spark):
+    folder = data_dir("odd")
+    rows = duck(folder).execute(RACE_RESULTS_SQL + " SELECT race_id, driver_id, position FROM race_results"
+                                " WHERE position IS NOT NULL AND race_year IS NOT NULL").fetchall()
+    races: dict = {}
+    for race, d, pos in rows:
+        races.setdefault(race, []).append((pos, d))
+    orders = [[d for _, d in sorted(v)] for v in races.values() if len(v) >= 2]
+    drivers = sorted({d for o in orders for d in o})
+    idx = {d: i for i, d in enumerate(drivers)}
+    wins = np.zeros(len(drivers))
+    for o in orders:
+        for d in o[:-1]:
+            wins[idx[d]] += 1
+    s = np.ones(len(drivers))
+    for _ in range(3000):
+        exposure = np.zeros(len(drivers))
+        for o in orders:
+            g = np.array([s[idx[d]] for d in o])
+            left = np.cumsum(g[::-1])[::-1]
+            inv = np.where(np.arange(len(o)) < len(o) - 1, 1.0 / left, 0.0)
+            exp = np.cumsum(inv)
+            for d, e in zip(o, exp):
+                exposure[idx[d]] += e
+        new = (wins + 1.0) / (exposure + 2.0 / (s + 1.0))
+        new = new / np.exp(np.mean(np.log(new)))
+        if np.max(np.abs(np.log(new / s))) < 1e-12:
+            s = new
+            break
+        s = new
+    got = {r["driver_id"]: r["strength"] for r in reports.bradley_terry_strengths(spark, folder)
+           .where("era = 'overall'").collect()}
+    assert set(got) == set(drivers)
+    # The Spark fit stops on a per-step change, so it sits within a small
+    # distance of the exact fixed point computed here.
+    for d in drivers:
+        assert abs(np.log(got[d] / s[idx[d]])) < 1e-3
