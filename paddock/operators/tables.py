@@ -50,16 +50,19 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def check_merge_keys(df: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> list:
+def check_merge_keys(df: DataFrame, keys: Sequence[str], partition_by: str | None = None,
+                     nullable: Sequence[str] = ()) -> list:
     """Raise DuplicateKeyError when a key column is NULL or a key repeats;
     return the distinct ``partition_by`` values of the rows (empty without it).
 
-    One job over the incoming rows only: a grouped count per key (combined
+    Columns in ``nullable`` may be NULL; NULL then counts as one value. One
+    job over the incoming rows only: a grouped count per key (combined
     map-side) rolled up to one row per storage partition, a short list.
     """
     null_key = F.lit(False)
     for k in keys:
-        null_key = null_key | F.col(k).isNull()
+        if k not in nullable:
+            null_key = null_key | F.col(k).isNull()
     part = [partition_by] if partition_by and partition_by not in keys else []
     per_key = (df.groupBy(*keys, *part)
                  .agg(F.count(F.lit(1)).alias("_n"))
@@ -89,6 +92,14 @@ def _create(df: DataFrame, table: str, partition_by: str) -> None:
        .partitionBy(partition_by).saveAsTable(table))
 
 
+def partition_filter(column: str, values: Sequence) -> Column:
+    """Rows whose ``column`` is one of ``values``; a None among the values
+    selects NULLs, which ``isin`` alone never matches."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    return cond | F.col(column).isNull() if len(present) < len(values) else cond
+
+
 def _touched(df: DataFrame, partition_by: str) -> list:
     """Distinct partition values of the incoming rows: a short list (one value
     per storage partition touched), used as a literal filter so the target
@@ -103,7 +114,7 @@ def _rewrite(spark: SparkSession, rows: DataFrame, table: str, partition_by: str
 
 
 def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
-           partition_by: str, version: str | None = None) -> None:
+           partition_by: str, version: str | None = None, nullable: Sequence[str] = ()) -> None:
     """Insert new keys, replace matched rows whole, keep all other rows.
 
     Creates the table, partitioned by ``partition_by``, on first use. Raises
@@ -113,17 +124,23 @@ def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
 
     With ``version`` (a column such as the drop date), a matched row is
     replaced only by an incoming row of an equal or later version, so rows
-    arriving out of order never overwrite newer ones.
+    arriving out of order never overwrite newer ones. Key columns listed in
+    ``nullable`` may hold NULL, which then matches NULL.
     """
-    parts = check_merge_keys(df, keys, partition_by)
+    parts = check_merge_keys(df, keys, partition_by, nullable)
     if not table_exists(spark, table):
         _create(df, table, partition_by)
         return
     if not parts:
         return
-    target = spark.table(table).where(F.col(partition_by).isin(parts))
+    target = spark.table(table).where(partition_filter(partition_by, parts))
     if version is None:
-        merged = target.join(df.select(*keys), list(keys), "left_anti").unionByName(df)
+        incoming = df.select(*keys)
+        match = None
+        for k in keys:
+            cond = target[k].eqNullSafe(incoming[k]) if k in nullable else target[k] == incoming[k]
+            match = cond if match is None else match & cond
+        merged = target.join(incoming, match, "left_anti").unionByName(df)
     else:
         both = target.withColumn("_incoming", F.lit(0)).unionByName(df.withColumn("_incoming", F.lit(1)))
         merged = latest_per_key(both, keys, order=[F.col("_incoming").desc()], version=version).drop("_incoming")
@@ -148,7 +165,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition
         return
     rows = df
     if replace_by != partition_by:
-        target = spark.table(table).where(F.col(partition_by).isin(parts))
+        target = spark.table(table).where(partition_filter(partition_by, parts))
         rows = target.join(df.select(replace_by).distinct(), replace_by, "left_anti").unionByName(df)
     _rewrite(spark, rows, table, partition_by)
 
@@ -189,7 +206,7 @@ def merge_columns(spark: SparkSession, df: DataFrame, table: str, keys: Sequence
         return
     target = spark.table(table)
     columns = target.columns
-    old = target.where(F.col(partition_by).isin(parts)).withColumn("_old", F.lit(True))
+    old = target.where(partition_filter(partition_by, parts)).withColumn("_old", F.lit(True))
     new = df.withColumn("_new", F.lit(True))
     joined = old.alias("o").join(new.alias("n"), list(keys), "full_outer")
     matched = F.col("o._old").isNotNull() & F.col("n._new").isNotNull()

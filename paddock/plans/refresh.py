@@ -20,6 +20,7 @@ from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
 from paddock.operators import merge_columns, upsert
+from paddock.operators.tables import partition_filter
 from paddock.plans import presentation
 from paddock.sources.catalog import Warehouse, create_layer, ensure_table
 
@@ -60,10 +61,11 @@ def _refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str, name:
     seasons = touched_seasons(spark, wh, file_date)
     if not seasons:
         return
-    rows = spark.table(wh.presentation("race_results")).where(F.col("race_year").isin(seasons))
+    rows = spark.table(wh.presentation("race_results")).where(partition_filter("race_year", seasons))
     build = presentation.driver_standings if name == "driver_standings" else presentation.constructor_standings
     keys, part = datasets.PRESENTATION_KEYS[name]
-    upsert(spark, build(rows), wh.presentation(name), keys, part)
+    # Races without a season form one season of their own, as in grouping.
+    upsert(spark, build(rows), wh.presentation(name), keys, part, nullable=("race_year",))
 
 
 def refresh_driver_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> None:

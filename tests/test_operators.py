@@ -88,3 +88,15 @@ def test_replace_races_inside_buckets(spark, wh):
                        replace_by="race_id")
     assert sorted((r[0], r[1]) for r in spark.table(table).select("race_id", "result_id").collect()) == [
         (1, 12), (2, 20)]
+
+
+def test_upsert_with_nullable_season_key(spark, wh):
+    table = wh.processed("s")
+    schema = "race_year int, driver_id bigint, total double"
+    upsert(spark, spark.createDataFrame([(None, 1, 1.0), (2020, 1, 2.0)], schema), table,
+           ("race_year", "driver_id"), "race_year", nullable=("race_year",))
+    upsert(spark, spark.createDataFrame([(None, 1, 5.0)], schema), table,
+           ("race_year", "driver_id"), "race_year", nullable=("race_year",))
+    got = sorted(((r[0] or 0), r[1], r[2]) for r in spark.table(table).select(
+        "race_year", "driver_id", "total").collect())
+    assert got == [(0, 1, 5.0), (2020, 1, 2.0)]
