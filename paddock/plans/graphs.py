@@ -171,7 +171,7 @@ def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6, max_it
     keys = ["era", "driver_id"]
     wins = staged.groupBy(*keys).agg(
         F.count(F.when(F.col("stage") < F.col("field"), True)).alias("wins"),
-        F.countDistinct("race_id").alias("races"))
+        F.countDistinct("race_id").alias("races")).checkpoint()
     rows = (staged.select("era", "race_id", "driver_id", "stage", "field")
                   .repartition("era", "race_id")
                   .persist(StorageLevel.MEMORY_AND_DISK))
