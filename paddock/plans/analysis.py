@@ -106,8 +106,9 @@ def top_trend(scored: DataFrame, entity: str, k: int, min_races: int) -> DataFra
 
     Ties at the cut are all kept. The rank filter over a global window plans
     as a group limit, so each task passes on only its own top rows before
-    the single-partition ranking. The top names are a semi-join key set of at
-    most a few rows plus ties; a NULL name never matches.
+    the single-partition ranking. The top names feed a semi-join; ties have
+    no upper bound, so Spark chooses broadcast or shuffle from their measured
+    size. A NULL name never matches.
     """
     src, out = ENTITY[entity]
     kept = (scored.groupBy(F.col(src).alias(out)).agg(*_stats(True))
@@ -115,7 +116,7 @@ def top_trend(scored: DataFrame, entity: str, k: int, min_races: int) -> DataFra
     top = (kept.withColumn("_rank", F.rank().over(Window.orderBy(F.col("avg_points").desc())))
                .where(F.col("_rank") <= k).select(out))
     trend = season_trend(scored, entity)
-    return (trend.join(F.broadcast(top), out, "left_semi")
+    return (trend.join(top, out, "left_semi")
                  .select(*trend.columns)
                  .orderBy("race_year", F.col("avg_points").desc()))
 

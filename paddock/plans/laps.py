@@ -178,6 +178,7 @@ def pit_stop_outliers(stops: DataFrame, races: DataFrame, factor: float = 3.0) -
     timed = (stops.where(F.col("milliseconds").isNotNull())
                   .join(races.select("race_id", "race_year"), "race_id"))
     medians = timed.groupBy("race_year").agg(F.median("milliseconds").alias("season_median_ms"))
+    # One row per season: the calendar bounds its size, so it is broadcast.
     return (timed.join(F.broadcast(medians), "race_year")
                  .where(F.col("milliseconds") > F.lit(factor) * F.col("season_median_ms"))
                  .select("race_id", "driver_id", "stop", "race_year", "milliseconds",
