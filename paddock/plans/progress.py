@@ -1,9 +1,11 @@
 """How the championship develops race by race within a season.
 
 Races of a season are ordered by their date text, then race id; a race with
-no date comes after the dated ones. Windows are
-partitioned by season and driver (running totals) or joined on season and
-value (leaders), so no step ranks a whole season in one task.
+no date comes after the dated ones. Running totals are windows per season
+and driver. The only per-season windows run over one row per race (the race
+order and the running best total), never over a season's result rows, and
+leaders come from an equi-join on (season, total) rather than a grid of every
+driver at every race.
 """
 
 from __future__ import annotations
