@@ -128,6 +128,26 @@ def pit_stop_team_season(stops: DataFrame, race_results: DataFrame) -> DataFrame
                       F.min("milliseconds").alias("best_ms")))
 
 
+def constructor_pit_efficiency(stops: DataFrame, race_results: DataFrame, slow_factor: float = 2.0) -> DataFrame:
+    """Per season and team: timed stops, the exact median stop time and the
+    share of stops slower than ``slow_factor`` times that median.
+
+    The median buffer holds one count per distinct stop time of the team and
+    season; the medians join back on the same (season, team) grouping. Stops
+    whose season or team is unknown are left out.
+    """
+    owners = race_results.select(*RACE_DRIVER, "race_year", "team")
+    timed = (stops.where(F.col("milliseconds").isNotNull()).select(*RACE_DRIVER, "milliseconds")
+                  .join(owners, list(RACE_DRIVER)))
+    medians = timed.groupBy("race_year", "team").agg(F.median("milliseconds").alias("median_ms"))
+    return (timed.join(medians, ["race_year", "team"])
+                 .groupBy("race_year", "team", "median_ms")
+                 .agg(F.count(F.lit(1)).alias("stop_count"),
+                      F.avg((F.col("milliseconds") > F.lit(slow_factor) * F.col("median_ms")).cast("double"))
+                      .alias("slow_share"))
+                 .select("race_year", "team", "stop_count", "median_ms", "slow_share"))
+
+
 def pit_strategy_per_race(stops: DataFrame) -> DataFrame:
     """Per race and driver: stops, total pit time, first stop lap and the
     stop laps in stop order (the stop text read as an integer)."""
@@ -266,6 +286,16 @@ SELECT race_id, driver_id, count(*) AS stop_count, sum(milliseconds) AS total_pi
        list(lap ORDER BY TRY_CAST(stop AS INTEGER) NULLS FIRST, lap NULLS FIRST) AS stop_laps
 FROM current_stops GROUP BY race_id, driver_id"""
 
+CONSTRUCTOR_PIT_EFFICIENCY_SQL = RACE_RESULTS_SQL + "," + CURRENT_STOPS_CTE + """,
+timed AS (SELECT rr.race_year, rr.team, s.milliseconds
+          FROM current_stops s JOIN race_results rr ON s.race_id = rr.race_id AND s.driver_id = rr.driver_id
+          WHERE s.milliseconds IS NOT NULL),
+med AS (SELECT race_year, team, median(milliseconds) AS median_ms FROM timed GROUP BY race_year, team)
+SELECT t.race_year, t.team, count(*) AS stop_count, m.median_ms,
+       avg(CASE WHEN t.milliseconds > 2 * m.median_ms THEN 1.0 ELSE 0.0 END) AS slow_share
+FROM timed t JOIN med m ON t.race_year = m.race_year AND t.team = m.team
+GROUP BY t.race_year, t.team, m.median_ms"""
+
 PIT_STOP_OUTLIERS_SQL = "WITH" + CURRENT_STOPS_CTE + """,
 timed AS (SELECT s.*, ra.year AS race_year FROM current_stops s JOIN races ra ON s.race_id = ra.raceId
           WHERE s.milliseconds IS NOT NULL),

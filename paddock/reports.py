@@ -227,6 +227,12 @@ def pit_stop_team_season(spark: SparkSession, feed_dir: str) -> DataFrame:
     return laps.pit_stop_team_season(st.pit_stops(), st.race_results())
 
 
+def constructor_pit_efficiency(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Median stop time and share of slow stops per season and team."""
+    st = state(spark, feed_dir)
+    return laps.constructor_pit_efficiency(st.pit_stops(), st.race_results())
+
+
 def pit_strategy_per_race(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stops, pit time and stop laps per race and driver."""
     return laps.pit_strategy_per_race(state(spark, feed_dir).pit_stops())

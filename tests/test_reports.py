@@ -26,6 +26,7 @@ CASES = [
     ("stint_analysis", laps.STINT_ANALYSIS_SQL),
     ("pit_stop_team_season", laps.PIT_STOP_TEAM_SEASON_SQL),
     ("pit_strategy_per_race", laps.PIT_STRATEGY_PER_RACE_SQL),
+    ("constructor_pit_efficiency", laps.CONSTRUCTOR_PIT_EFFICIENCY_SQL),
     ("pit_stop_outliers", laps.PIT_STOP_OUTLIERS_SQL),
     ("qualifying_best_times", qualifying.QUALIFYING_BEST_TIMES_SQL),
     ("teammate_head_to_head", teammates.TEAMMATE_HEAD_TO_HEAD_SQL),
