@@ -34,17 +34,19 @@ def teammate_links(results: DataFrame) -> DataFrame:
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation
     with pointer jumping (a node also takes its label's label), which halves
-    path lengths each round.
+    path lengths each round. Labels only ever fall, so the rounds end, and they
+    go on until no label changes.
 
     ``nodes`` has ``id``; ``links`` has ``src`` and ``dst`` in both
     directions. Returns ``id, component``.
     """
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         from_links = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                            .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr")))
         step = (labels.join(from_links, "id", "left")
@@ -57,12 +59,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
                       .persist(StorageLevel.MEMORY_AND_DISK))
         # The change test and the checkpoint file write both read the cached
         # iteration instead of recomputing it.
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = not jumped.where(F.col("label") != F.col("_old")).isEmpty()
         new = jumped.select("id", "label").checkpoint()
         jumped.unpersist()
         labels = new
-        if changed == 0:
-            break
     links.unpersist()
     return labels.withColumnRenamed("label", "component")
 
