@@ -9,11 +9,11 @@ its range once per occurrence, however common the run is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHARS_AT_ONCE = 6_000_000  # text that a task turns into hashes at a time
@@ -34,15 +34,12 @@ def text_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def by_range(doc_ids: np.ndarray, hashes: np.ndarray, ranges: int, **more: np.ndarray) -> pd.DataFrame:
-    """One row per hash range that occurs: ``doc_ids`` and ``hashes`` of equal
-    length as packed bytes, with further arrays alongside. Documents are
-    run-length coded, so ``doc_ids`` must come in runs."""
-    part = ((hashes >> np.uint64(40)) % np.uint64(ranges)).astype(np.uint32)
+def packed(part: np.ndarray, doc_ids: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """One row per value of ``part``, with the arrays' entries as packed bytes.
+    Documents are run-length coded, so ``doc_ids`` must come in runs."""
     order = np.argsort(part, kind="stable")
     part, doc_ids = part[order], doc_ids[order]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
-    columns = {"hashes": hashes, **more}
     rows = []
     for a, b in zip(starts, [*starts[1:], len(part)]):
         ids = doc_ids[a:b]
@@ -52,6 +49,12 @@ def by_range(doc_ids: np.ndarray, hashes: np.ndarray, ranges: int, **more: np.nd
     return pd.DataFrame(rows, columns=["part", "docs", "runs", *columns])
 
 
+def by_range(doc_ids: np.ndarray, hashes: np.ndarray, ranges: int, **more: np.ndarray) -> pd.DataFrame:
+    """One row per hash range that occurs, with ``hashes`` and further arrays."""
+    part = ((hashes >> np.uint64(40)) % np.uint64(ranges)).astype(np.int64)
+    return packed(part, doc_ids, {"hashes": hashes, **more})
+
+
 def unpacked(rows: pd.DataFrame, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column]), dtype=kind)
 
@@ -60,34 +63,58 @@ def unpacked_docs(rows: pd.DataFrame) -> np.ndarray:
     return np.repeat(unpacked(rows, "docs", np.int64), unpacked(rows, "runs", np.uint32))
 
 
-def per_document(doc_ids: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    """One row per document with its hashes as packed bytes."""
-    order = np.argsort(doc_ids, kind="stable")
-    doc_ids, hashes = doc_ids[order], hashes[order]
-    starts = np.flatnonzero(np.diff(doc_ids, prepend=doc_ids[:1] - 1))
-    packed = [hashes[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(hashes)])]
-    return pd.DataFrame({"doc_id": doc_ids[starts], "hashes": packed})
+def per_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per document, with each column's entries as packed bytes."""
+    docs = unpacked_docs(rows)
+    order = np.argsort(docs, kind="stable")
+    starts = np.flatnonzero(np.diff(docs[order], prepend=docs[order[:1]] - 1))
+    out = {"doc_id": docs[order][starts]}
+    for column in rows.columns[3:]:
+        values = unpacked(rows, column, np.uint64)[order]
+        out[column] = [values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(values)])]
+    return pd.DataFrame(out)
+
+
+def meet(sent: DataFrame, find: Callable[[pd.DataFrame], dict[str, np.ndarray]], parts: int, columns: tuple[str, ...],
+         gather: Callable[[pd.DataFrame], pd.DataFrame] = per_document, shape: str | None = None) -> DataFrame:
+    """What ``find`` learns in each hash range, brought together by document.
+
+    ``find`` returns ``docs`` and the arrays of 64-bit ``columns`` beside it.
+    They travel packed by groups of documents, so the rows stay few, and
+    ``gather`` turns each group into one row per document.
+    """
+
+    def back(rows: pd.DataFrame) -> pd.DataFrame:
+        found = find(rows)
+        order = np.argsort(found["docs"], kind="stable")
+        docs = found["docs"][order]
+        return packed((docs * 0x9E3779B1 >> 7) % parts, docs, {c: found[c][order] for c in columns})
+
+    binary = ", ".join(f"{c} binary" for c in columns)
+    return (sent.groupBy("part").applyInPandas(back, f"part bigint, docs binary, runs binary, {binary}")
+                .groupBy("part").applyInPandas(gather, shape or f"doc_id bigint, {binary}"))
+
 
+def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``_maybe``: true for every id in the ``doc_id`` column of
+    ``ids`` and for few others.
 
-def may_be_in(ids: DataFrame, doc_id: Column) -> Column:
-    """A test that holds for every id in the ``doc_id`` column of ``ids`` and
-    for few others, from a bitmap of fixed size. It keeps most rows that a
-    join would drop out of the shuffle."""
+    The ids become a bitmap of fixed size, one megabyte, which is broadcast. It
+    keeps most rows that a join would drop out of the shuffle.
+    """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(BITMAP_BITS))
-    rows = (ids.select(slot(F.col("doc_id")).alias("s")).groupBy(F.bitmap_bucket_number("s").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("bits")).collect())
-    bits = bytearray(BITMAP_BITS // 8 + 8192)
-    for r in rows:
-        at = (r["bucket"] - 1) * len(r["bits"])
-        bits[at:at + len(r["bits"])] = r["bits"]
-    s = slot(doc_id)
-    # Slot s lies in bucket s / 32768 + 1 (slot 0 included), at its bit position.
-    byte = (F.bitmap_bucket_number(s) - 1) * 4096 + F.floor(F.bitmap_bit_position(s) / 8)
-    value = F.conv(F.hex(F.substring(F.lit(bits), (byte + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(value, (F.bitmap_bit_position(s) % 8).cast("int")) == 1, F.lit(False))
+    bits = (ids.select(slot(F.col("doc_id")).alias("_s")).groupBy(F.bitmap_bucket_number("_s").alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_s")).alias("_bits")))
+    at = F.bitmap_bit_position(slot(F.col("doc_id")))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(slot(F.col("doc_id"))))
+                .join(F.broadcast(bits), "_bucket", "left")
+                .withColumn("_maybe", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)))
+                .drop("_bucket", "_bits"))
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` whose ``doc_id`` is not in ``dropped``; few other texts move."""
-    maybe = may_be_in(dropped, F.col("doc_id"))
-    return docs.where(~maybe).unionByName(docs.where(maybe).join(dropped.select("doc_id"), "doc_id", "left_anti"))
+    rows = marked(docs, dropped)
+    left = rows.where("_maybe").join(dropped.select("doc_id"), "doc_id", "left_anti").select(*rows.columns)
+    return rows.where("NOT _maybe").unionByName(left).drop("_maybe")

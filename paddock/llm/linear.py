@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paddock.llm.hashing import WordHashes
 
 FEATURES = 1 << 20
-SAMPLE_ROWS = 12_000  # labelled documents that a model learns from, about
+SAMPLE_ROWS = 8_000  # labelled documents that a model learns from, about
 MIN_DOCS = 4  # a feature in fewer sampled documents gets no weight
 
 Features = Callable[[str], np.ndarray]  # text to one feature number per occurrence

@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.exchange import (by_range, may_be_in, per_document, range_count, text_slices, unpacked,
-                                  unpacked_docs)
+from paddock.llm.exchange import by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
 from paddock.llm.hashing import WordHashes, run_hashes
 from paddock.llm.storage import corpus_table, stored
 
@@ -57,7 +56,7 @@ def probes(docs: DataFrame, ranges: int) -> DataFrame:
         send, "part int, docs binary, runs binary, hashes binary, block binary")
 
 
-def anchor_hits(rows: pd.DataFrame) -> pd.DataFrame:
+def anchor_hits(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     """Of one hash range, each document's runs that are a block of some
     document and occur in another one."""
     hashes, docs = unpacked(rows, "hashes", np.uint32), unpacked_docs(rows)
@@ -68,7 +67,7 @@ def anchor_hits(rows: pd.DataFrame) -> pd.DataFrame:
     starts = np.flatnonzero(np.diff(hashes.astype(np.int64), prepend=-1))
     shared = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
     hit = np.repeat(shared & (np.maximum.reduceat(block, starts) > 0), np.diff(starts, append=len(hashes)))
-    return per_document(docs[hit], hashes[hit])
+    return {"docs": docs[hit], "hits": hashes[hit].astype(np.uint64)}
 
 
 def windows_near_hits(docs: DataFrame, ranges: int) -> DataFrame:
@@ -81,7 +80,7 @@ def windows_near_hits(docs: DataFrame, ranges: int) -> DataFrame:
             ids, found = [], []
             for doc_id, text, hits in zip(part["doc_id"], part["text"], part["hits"]):
                 words = known.of(words_of(text))
-                hit = np.isin(run_hashes(words, BLOCK).astype(np.uint32), np.frombuffer(b"".join(hits), np.uint32))
+                hit = np.isin(run_hashes(words, BLOCK).astype(np.uint32), np.frombuffer(hits, np.uint64).astype(np.uint32))
                 before = np.concatenate([[0], np.cumsum(hit)])
                 windows = run_hashes(words, WINDOW)
                 inside = WINDOW - BLOCK + 1  # runs within a window
@@ -94,19 +93,14 @@ def windows_near_hits(docs: DataFrame, ranges: int) -> DataFrame:
     return docs.mapInPandas(send, "part int, docs binary, runs binary, hashes binary")
 
 
-def later_windows(rows: pd.DataFrame) -> pd.DataFrame:
+def later_windows(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     """Of one hash range, each document's windows that a smaller id holds too."""
     hashes, docs = unpacked(rows, "hashes", np.uint64), unpacked_docs(rows)
     order = np.argsort(hashes, kind="stable")
     hashes, docs = hashes[order], docs[order]
     starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     later = docs > np.repeat(np.minimum.reduceat(docs, starts), np.diff(starts, append=len(hashes)))
-    return per_document(docs[later], hashes[later])
-
-
-def gathered(rows: DataFrame, name: str) -> DataFrame:
-    """Hashes per document from all ranges, as a stored table."""
-    return stored(rows.groupBy("doc_id").agg(F.collect_list("hashes").alias("hits")), name)
+    return {"docs": docs[later], "hits": hashes[later]}
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -115,22 +109,20 @@ def repeated_words(docs: DataFrame) -> DataFrame:
 
     Repeated rows share an id and so never count against each other."""
     ranges = range_count(docs)
-    shape = "doc_id bigint, hashes binary"
-    hits = gathered(probes(docs, ranges).groupBy("part").applyInPandas(anchor_hits, shape), "anchor-hits")
-    touched = docs.select("doc_id", "text").where(may_be_in(hits, F.col("doc_id"))).join(hits, "doc_id")
-    later = gathered(windows_near_hits(touched, ranges).groupBy("part").applyInPandas(later_windows, shape), "repeats")
+    hits = stored(meet(probes(docs, ranges), anchor_hits, ranges, ("hits",)), "anchor-hits")
+    touched = marked(docs.select("doc_id", "text"), hits).where("_maybe").join(hits, "doc_id")
+    later = stored(meet(windows_near_hits(touched, ranges), later_windows, ranges, ("hits",)), "repeats")
     # Only texts with a repeat, and a few more, are shuffled to meet it.
-    maybe = may_be_in(later, F.col("doc_id"))
-    docs = docs.drop("hits")
-    clean = docs.where(~maybe).withColumn("hits", F.lit(None).cast("array<binary>"))
-    return clean.unionByName(docs.where(maybe).join(later, "doc_id", "left"))
+    rows = marked(docs.drop("hits"), later)
+    clean = rows.where("NOT _maybe").withColumn("hits", F.lit(None).cast("binary"))
+    return clean.unionByName(rows.where("_maybe").join(later, "doc_id", "left")).drop("_maybe")
 
 
-def kept_words(words: list[bytes], hits: list[bytes] | None, known: WordHashes) -> np.ndarray:
+def kept_words(words: list[bytes], hits: bytes | None, known: WordHashes) -> np.ndarray:
     """Which words no repeated window covers."""
     if hits is None or len(words) < WINDOW:
         return np.ones(len(words), dtype=bool)
-    hit = np.isin(run_hashes(known.of(words), WINDOW), np.frombuffer(b"".join(hits), np.uint64))
+    hit = np.isin(run_hashes(known.of(words), WINDOW), np.frombuffer(hits, np.uint64))
     before = np.concatenate([np.zeros(WINDOW, int), np.cumsum(hit), np.full(WINDOW - 1, hit.sum())])
     return before[WINDOW:][:len(words)] == before[:len(words)]
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.exchange import by_range, may_be_in, range_count, text_slices, unpacked, unpacked_docs
+from paddock.llm.exchange import by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
 from paddock.llm.hashing import WordHashes, run_hashes
 from paddock.llm.storage import corpus_table, stored
 from paddock.plans.graphs import connected_components
@@ -91,37 +91,36 @@ def spread(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def shared_counts(rows: pd.DataFrame) -> pd.DataFrame:
+def shared_counts(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     """Of one hash range, how many shingles of each document others have."""
     shared = spread(unpacked(rows, "hashes", np.uint32)) > 1
     ids, counts = np.unique(unpacked_docs(rows)[shared], return_counts=True)
-    return pd.DataFrame({"doc_id": ids, "shared": counts})
+    return {"docs": ids, "shared": counts.astype(np.int64)}
 
 
-def shared_shingles(rows: pd.DataFrame) -> pd.DataFrame:
+def summed(rows: pd.DataFrame) -> pd.DataFrame:
+    """The counts of all ranges per document."""
+    counted = pd.DataFrame({"doc_id": unpacked_docs(rows), "shared": unpacked(rows, "shared", np.int64)})
+    return counted.groupby("doc_id", as_index=False)["shared"].sum()
+
+
+def shared_shingles(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     """Of one hash range, each document's shared shingles and how common they are."""
     hashes, docs = unpacked(rows, "hashes", np.uint64), unpacked_docs(rows)
     common = spread(hashes)
-    at = np.flatnonzero(common > 1)
-    at = at[np.argsort(docs[at], kind="stable")]
-    ids = docs[at]
-    starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
-    ends = [*starts[1:], len(at)]
-    return pd.DataFrame({"doc_id": ids[starts], "hashes": [hashes[at[a:b]].tobytes() for a, b in zip(starts, ends)],
-                         "common": [common[at[a:b]].tobytes() for a, b in zip(starts, ends)]})
+    return {"docs": docs[common > 1], "hashes": hashes[common > 1], "common": common[common > 1]}
 
 
 def from_rare(rows: DataFrame) -> DataFrame:
     """``doc_id, n, start, fragments`` of each document that can still link:
     the shingles that candidates must share one of, and all shared shingles by
-    fragment. ``rows`` has the output of all ranges with ``n_shingles``."""
+    fragment. ``rows`` has each document's shared shingles and its set size ``n``."""
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, n, parts in zip(batch["doc_id"], batch["n"], batch["parts"]):
-                hashes = np.frombuffer(b"".join(p["hashes"] for p in parts), np.uint64)
-                common = np.frombuffer(b"".join(p["common"] for p in parts), np.int64)
+            for doc_id, n, hashes, common in zip(*(batch[c] for c in ("doc_id", "n", "hashes", "common"))):
+                hashes, common = np.frombuffer(hashes, np.uint64), np.frombuffer(common, np.int64)
                 # Shingles that nobody shares come first and find no partner.
                 first = n - least_overlap(n) + 1 - (n - len(hashes))
                 if first > 0:
@@ -153,7 +152,6 @@ def groups(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def linked_groups(sets: DataFrame) -> DataFrame:
     """``id, component`` of the documents in ``sets``, over all their links."""
-    # Scanning by shingle again costs less than moving the shared sets about.
     starts = sets.select("doc_id", "n", F.explode("start").alias("shingle"))
     smallest = starts.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     stars = (starts.join(smallest, "shingle").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
@@ -181,14 +179,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ranges = range_count(texts)
     alike = ["n_shingles", "sum_a", "sum_b"]
     firsts = sizes.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"))
-    counts = (sent_shingles(texts, ranges, short=True).groupBy("part")
-              .applyInPandas(shared_counts, "doc_id bigint, shared bigint").groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    counts = meet(sent_shingles(texts, ranges, short=True), shared_counts, ranges, ("shared",), summed,
+                  "doc_id bigint, shared bigint")
     able = stored(firsts.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("n")).join(counts, "doc_id")
                         .where(100 * F.col("shared") >= PERCENT * F.col("n")).select("doc_id", "n"), "able-to-link")
-    rest = texts.where(may_be_in(able, F.col("doc_id"))).join(able, "doc_id").dropDuplicates(["doc_id"])
-    shared = (sent_shingles(rest, ranges, short=False).groupBy("part")
-              .applyInPandas(shared_shingles, "doc_id bigint, hashes binary, common binary")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("hashes", "common")).alias("parts")))
+    rest = marked(texts, able).where("_maybe").join(able, "doc_id").dropDuplicates(["doc_id"])
+    shared = meet(sent_shingles(rest, ranges, short=False), shared_shingles, ranges, ("hashes", "common"))
     sets = stored(from_rare(shared.join(able, "doc_id")), "shared-sets")
     group = linked_groups(sets).select(F.col("id").alias("first"), "component")
     named = firsts.join(group, "first", "left").select(*alike, F.coalesce("component", "first").alias("component"))
