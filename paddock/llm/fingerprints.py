@@ -22,7 +22,6 @@ ANCHORS = (
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "sur", "avec",
     "el", "los", "las", "en", "y", "una", "por", "con", "para", "del", "se", "lo", "no",
 )
-CHAIN = r"[^ ]+ [^ ]+"
 FEW_CHAINS = 12  # below this, every pair of content words counts
 LIKE_FLOOR = 0.05  # sets whose sizes allow less than this are not compared
 BLOCK_DOCS = 2_000  # documents that look for their neighbour in one task
@@ -36,10 +35,10 @@ def chains(text: Column, anchors: tuple[str, ...] = ANCHORS) -> Column:
     own checksum, so no set is empty.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "), F.lit("  "))
-    # A run of common words becomes one mark before the next content word.
-    marked = F.regexp_replace(plain, f"(?<= )(?:(?:{'|'.join(anchors)}) )+", "\u0001")
-    spots = F.regexp_extract_all(marked, F.lit(f"\u0001(?=({CHAIN}))"), F.lit(1))
-    pairs = F.regexp_extract_all(marked, F.lit(f"(?<= )(?=({CHAIN}))"), F.lit(1))
+    # Each common word becomes a mark in front of the next content word.
+    marked = F.regexp_replace(plain, f"(?<= )(?:{'|'.join(anchors)}) ", "\u0001")
+    spots = F.regexp_extract_all(marked, F.lit("\u0001(?=([^ \u0001]+ [^ ]+))"), F.lit(1))
+    pairs = F.regexp_extract_all(marked, F.lit("(?<= )(?=([^ ]+ [^ ]+))"), F.lit(1))
     number = lambda c: F.crc32(F.translate(c, "\u0001", "").cast("binary"))
     found = F.transform(F.array(spots), lambda s: F.when(F.size(s) >= FEW_CHAINS, s).otherwise(pairs))[0]
     numbers = F.array_sort(F.array_distinct(F.transform(found, number)))
