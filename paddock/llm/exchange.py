@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHARS_AT_ONCE = 6_000_000  # text that a task turns into hashes at a time
-CHARS_PER_RANGE = 20_000_000  # corpus text per hash range
+CHARS_AT_ONCE = 3_000_000  # text that a task turns into hashes at a time
+CHARS_PER_RANGE = 10_000_000  # corpus text per hash range
 BITMAP_BITS = 1 << 23  # one megabyte, whatever the corpus size
 
 
@@ -26,10 +26,15 @@ def range_count(docs: DataFrame) -> int:
     return 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_RANGE
 
 
+def as_bytes(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` in UTF-8 bytes, which tasks split fastest."""
+    return docs.withColumn("text", F.col("text").cast("binary"))
+
+
 def text_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The batches again in parts of about ``CHARS_AT_ONCE`` characters."""
+    """The batches again in parts of about ``CHARS_AT_ONCE`` of text."""
     for batch in batches:
-        size = batch["text"].str.len().fillna(0).cumsum().to_numpy()
+        size = np.cumsum([len(t or "") for t in batch["text"]])
         for _, part in batch.groupby(size // CHARS_AT_ONCE, sort=False):
             yield part
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-KNOWN_WORDS = 300_000  # bounds the memory of a task's word cache
+KNOWN_WORDS = 150_000  # bounds the memory of a task's word cache
 
 
 class WordHashes(dict):

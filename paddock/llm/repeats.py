@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.exchange import by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
+from paddock.llm.exchange import as_bytes, by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
 from paddock.llm.hashing import WordHashes, run_hashes
 from paddock.llm.storage import corpus_table, stored
 
@@ -30,8 +30,8 @@ WINDOW = 13
 BLOCK = (WINDOW + 1) // 2  # the longest block that every window must contain
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").split()
+def words_of(text: bytes | None) -> list[bytes]:
+    return (text or b"").split()
 
 
 def probes(docs: DataFrame, ranges: int) -> DataFrame:
@@ -52,7 +52,7 @@ def probes(docs: DataFrame, ranges: int) -> DataFrame:
                 sent["block"] = [np.packbits(np.frombuffer(b, bool)).tobytes() for b in sent["block"]]
                 yield sent
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return as_bytes(docs.select("doc_id", "text")).mapInPandas(
         send, "part int, docs binary, runs binary, hashes binary, block binary")
 
 
@@ -90,7 +90,7 @@ def windows_near_hits(docs: DataFrame, ranges: int) -> DataFrame:
             if sum(map(len, found)):
                 yield by_range(np.concatenate(ids), np.concatenate(found), ranges)
 
-    return docs.mapInPandas(send, "part int, docs binary, runs binary, hashes binary")
+    return as_bytes(docs).mapInPandas(send, "part int, docs binary, runs binary, hashes binary")
 
 
 def later_windows(rows: pd.DataFrame) -> dict[str, np.ndarray]:
@@ -145,10 +145,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for texts, hits in batches:
             rows = []
             for text, own in zip(texts, hits):
-                words = words_of(text)
+                whole = (text or "").encode("utf-8", "surrogatepass")
+                words = words_of(whole)
                 keep = kept_words(words, own, known)
                 if not keep.all():
-                    text = without_words(text.encode("utf-8", "surrogatepass"), keep).decode("utf-8", "surrogatepass")
+                    text = without_words(whole, keep).decode("utf-8", "surrogatepass")
                 rows.append((text or "", len(words), int((~keep).sum())))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 

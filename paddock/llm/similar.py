@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.exchange import by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
+from paddock.llm.exchange import as_bytes, by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
 from paddock.llm.hashing import WordHashes, run_hashes
 from paddock.llm.storage import corpus_table, stored
 from paddock.plans.graphs import connected_components
@@ -35,9 +35,9 @@ PERCENT = 75  # of the union that two linked documents share at least
 FRAGMENTS = 8  # parts in which the overlap of a pair is counted
 
 
-def shingles(text: str | None, known: WordHashes) -> np.ndarray:
+def shingles(text: bytes | None, known: WordHashes) -> np.ndarray:
     """Sorted distinct hashes; a text of fewer words is one shingle."""
-    words = known.of((text or "").encode("utf-8", "surrogatepass").lower().split())
+    words = known.of((text or b"").lower().split())
     return np.unique(run_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 
@@ -60,7 +60,8 @@ def set_sizes(docs: DataFrame) -> DataFrame:
                              (mixed ^ (mixed >> np.uint64(32))).sum(dtype=np.uint64).astype(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum_a", "sum_b"])
 
-    return docs.select("doc_id", "text").mapInPandas(measure, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint")
+    return as_bytes(docs.select("doc_id", "text")).mapInPandas(
+        measure, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint")
 
 
 def sent_shingles(docs: DataFrame, ranges: int, short: bool) -> DataFrame:
@@ -77,7 +78,8 @@ def sent_shingles(docs: DataFrame, ranges: int, short: bool) -> DataFrame:
                     sent["hashes"] = [np.frombuffer(h, np.uint64).astype(np.uint32).tobytes() for h in sent["hashes"]]
                 yield sent
 
-    return docs.select("doc_id", "text").mapInPandas(send, "part int, docs binary, runs binary, hashes binary")
+    return as_bytes(docs.select("doc_id", "text")).mapInPandas(
+        send, "part int, docs binary, runs binary, hashes binary")
 
 
 def spread(hashes: np.ndarray) -> np.ndarray:
