@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.storage import short_batches
+
 CHARS_AT_ONCE = 3_000_000  # text that a task turns into hashes at a time
 CHARS_PER_RANGE = 10_000_000  # corpus text per hash range
 BITMAP_BITS = 1 << 23  # one megabyte, whatever the corpus size
@@ -28,7 +30,7 @@ def range_count(docs: DataFrame) -> int:
 
 def as_bytes(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` in UTF-8 bytes, which tasks split fastest."""
-    return docs.withColumn("text", F.col("text").cast("binary"))
+    return short_batches(docs).withColumn("text", F.col("text").cast("binary"))
 
 
 def text_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.hashing import WordHashes
+from paddock.llm.storage import short_batches
 
 FEATURES = 1 << 20
 SAMPLE_ROWS = 8_000  # labelled documents that a model learns from, about
@@ -35,7 +36,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     """
     share = min(1.0, rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return short_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
 class Matrix:

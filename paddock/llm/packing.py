@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.storage import corpus_table, stored
+from paddock.llm.storage import corpus_table, short_batches, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -64,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                              for k, (a, n) in enumerate(cut(len(ids), capacity))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(encode, PIECES)
+    return short_batches(docs).select("doc_id", "text").mapInPandas(encode, PIECES)
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:

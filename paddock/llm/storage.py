@@ -21,3 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def short_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after setting its session to pass texts to Python a thousand
+    at a time: the default of ten thousand holds too much text for small
+    executors. The setting stays, as the texts are only read later."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    return docs
