@@ -14,9 +14,10 @@ pieces of a length in blocks, so no length, however common, meets in one task.
 
 from __future__ import annotations
 
+import base64
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,23 @@ END_ID = 0
 BLOCK_PIECES = 20_000  # pieces numbered together in one task
 TEXTS_AT_ONCE = 64
 
+# How a byte-level BPE text is split before merging, and its one special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
+def load_encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """An encoder for a file of base64 tokens and their ranks."""
+    import tiktoken
+
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return lambda text: encoding.encode(text, allowed_special="all")
+
+
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of each piece; all but the first are full."""
     first = n_tokens % capacity or min(n_tokens, capacity)
@@ -49,17 +64,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = load_encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[at:at + TEXTS_AT_ONCE]
-                texts = [t or "" for t in part["text"]]
                 rows = []
-                for doc_id, enc in zip(part["doc_id"], tokenizer.encode_batch(texts, add_special_tokens=False)):
-                    ids = np.array([*enc.ids, end_id], dtype="<u4")
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = np.array([*encoder(text or ""), end_id], dtype="<u4")
                     rows += [(doc_id, k, a, n, ids[a:a + n].tobytes())
                              for k, (a, n) in enumerate(cut(len(ids), capacity))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
@@ -181,4 +192,4 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder packed into sequences of 2,048 tokens, with
     the tokenizer file of the folder that TOKENIZER_DIR names."""
     return pack_documents(corpus_table(spark, folder, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -90,7 +90,7 @@ def test_packed_tokens_give_the_texts_back(docs, no_docs):
     import numpy as np
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.stored(packing.token_pieces(docs, path, 512), "pieces")
     packed = packing.pack(pieces, 512)
     whole = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in packing.sequence_tokens(packed).collect()}
@@ -98,7 +98,11 @@ def test_packed_tokens_give_the_texts_back(docs, no_docs):
     found: dict[int, dict] = {}
     for r in packed.collect():
         found.setdefault(r["doc_id"], {})[r["start"]] = whole[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]]
-    tokenizer = Tokenizer.from_file(path)
+    # Another library with the same vocabulary must agree, on odd signs too.
+    tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    encode = packing.load_encoder(path)
+    for text in ("a  b\u3000c \x1c\x85 d\u200b", "\u00bd \u0663 x\u0301 \u65e5\u672c 🙂🙂 I'll\n\n x  ", "a<|endoftext|> b"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
     for i, t in texts(docs):
         ids = np.concatenate([found[i][k] for k in sorted(found[i])])
         assert ids[-1] == 0 and tokenizer.decode([*map(int, ids[:-1])], skip_special_tokens=False) == t
