@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.session import scratch_folder
 
+TEXTS_AT_ONCE = 500
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -24,8 +26,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def short_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, after setting its session to pass texts to Python a thousand
-    at a time: the default of ten thousand holds too much text for small
-    executors. The setting stays, as the texts are only read later."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    """``docs``, after setting its session to read texts, and to pass them to
+    Python, a few hundred at a time: the defaults of thousands hold too much
+    text for small executors. The settings stay, as the texts are only read
+    later."""
+    for setting in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"):
+        docs.sparkSession.conf.set(setting, TEXTS_AT_ONCE)
     return docs
