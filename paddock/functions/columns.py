@@ -48,16 +48,16 @@ _CLOCK = r"^(?:([0-9]+):)?([0-5][0-9])\.([0-9]{3})$"
 def clock_to_ms(text: Column | str) -> Column:
     """``m:ss.fff`` or ``ss.fff`` lap/session text as integer milliseconds.
 
-    The text is trimmed first. NULL, empty text, the unknown marker or any
-    other text gives NULL; nothing raises.
+    The text is trimmed first. NULL, empty text, the unknown marker, any other
+    text and times beyond the integer range give NULL; nothing raises.
     """
     c = F.trim(F.col(text) if isinstance(text, str) else text)
     minutes = F.regexp_extract(c, _CLOCK, 1)
     seconds = F.regexp_extract(c, _CLOCK, 2).cast("int")
     fraction = F.regexp_extract(c, _CLOCK, 3).cast("int")
-    value = (F.when(minutes == "", F.lit(0)).otherwise(minutes.try_cast("int")) * 60000
+    value = (F.when(minutes == "", F.lit(0)).otherwise(minutes.try_cast("int")).cast("bigint") * 60000
              + seconds * 1000 + fraction)
-    return F.when(c.rlike(_CLOCK), value).cast("int")
+    return F.when(c.rlike(_CLOCK), value).try_cast("int")
 
 
 def position_points(position: Column | str) -> Column:

@@ -1,10 +1,9 @@
 """Rank over a whole table without funnelling it through one task.
 
 ``rank() OVER (ORDER BY v DESC)`` with no partition runs in a single task.
-Here the value range is cut into blocks at approximate quantiles, so equal
-values always share a block. Each block is ranked on its own, and a block's
-offset is the number of rows in blocks of greater values: a table with one
-row per block, small by construction.
+Here rows are cut into blocks by value, so equal values always share a block.
+Each block is ranked on its own, and a block's offset is the number of rows in
+blocks of greater values: a table with one row per block.
 """
 
 from __future__ import annotations
@@ -12,38 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows below which the plain one-task window is used.
-SINGLE_TASK_ROWS = 200_000
 
-
-def gapped_rank(df: DataFrame, value: str, rank_col: str, blocks: int = 64,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def gapped_rank(df: DataFrame, value: str, rank_col: str, blocks_per_unit: int = 100) -> DataFrame:
     """Add ``rank_col``: one plus the number of rows with a strictly greater
     ``value``; equal values share a rank and the next rank skips. NULL values
     rank last, as in ``ORDER BY value DESC``.
 
-    Small inputs (a row count below ``single_task_rows``) use the one-task
-    window directly; larger ones are ranked block by block.
+    ``blocks_per_unit`` should cut the range of values into at most some
+    thousand blocks, as their offsets are summed in one task.
     """
-    n = df.count()
-    if n <= single_task_rows:
-        return df.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(value).desc_nulls_last())))
-
-    probs = [i / blocks for i in range(1, blocks)]
-    numeric = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    bounds = sorted(set(numeric.approxQuantile("_v", probs, 0.001)))
-    # Block 0 holds the greatest values; NULLs go after every block.
-    v = F.col(value).cast("double")
-    block = F.when(v.isNull(), F.lit(len(bounds) + 1)).otherwise(
-        F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b >= v)))
-    tagged = df.withColumn("_block", block.cast("int"))
-    sizes = tagged.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
+    tagged = df.withColumn("_block", F.floor(F.col(value) * blocks_per_unit).cast("bigint"))
+    greater = Window.orderBy(F.col("_of").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(F.col("_block").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+                     .select("_of", F.coalesce(F.sum("_n").over(greater), F.lit(0)).alias("_offset")))
     local = Window.partitionBy("_block").orderBy(F.col(value).desc_nulls_last())
-    # offsets has at most blocks + 2 rows, so broadcasting it is bounded.
-    return (tagged.join(F.broadcast(offsets.select("_block", "_offset")), "_block")
+    return (tagged.join(offsets, F.col("_block").eqNullSafe(F.col("_of")))
                   .withColumn(rank_col, (F.col("_offset") + F.rank().over(local)).cast("int"))
-                  .drop("_block", "_offset"))
+                  .drop("_block", "_of", "_offset"))

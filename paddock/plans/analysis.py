@@ -31,9 +31,9 @@ def _stats(decimal: bool) -> list[Column]:
 
 
 def _in_years(scored: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    if first is None and last is None:
-        return scored
-    return scored.where(F.col("race_year").between(first, last))
+    if first is not None:
+        scored = scored.where(F.col("race_year") >= first)
+    return scored if last is None else scored.where(F.col("race_year") <= last)
 
 
 def dominance(scored: DataFrame, entity: str, min_races: int, decimal: bool,

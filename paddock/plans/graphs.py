@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 DAMPING = 0.85
 
-# Drivers up to which the score table (two 8-byte columns per driver) is
-# broadcast to the race rows; beyond it the join shuffles.
-BROADCAST_NODES = 2_000_000
-
 
 def teammate_links(results: DataFrame) -> DataFrame:
     """Undirected links between drivers who drove for one constructor in one
@@ -79,7 +75,7 @@ def teammate_components(results: DataFrame) -> DataFrame:
 
 
 def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
-                    max_iterations: int = 400, check_every: int = 10) -> DataFrame:
+                    check_every: int = 10) -> DataFrame:
     """PageRank of drivers where each finish behind another driver is a vote
     of weight one for that driver.
 
@@ -87,33 +83,35 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
     u's out-weight is the number of such v over all races; in an iteration
     u passes score(u) / out-weight(u) to each driver ahead, which for v in R
     is a running sum over the rows behind v, ordered by position. Drivers
-    with no out-weight spread their score evenly. One Spark job per
-    iteration; every ``check_every`` iterations the summed change of scores
-    is compared with ``tolerance``.
+    with no out-weight spread their score evenly. Iterations go on until the
+    summed change of scores, looked at every ``check_every`` iterations, is
+    below ``tolerance``; it shrinks by ``damping`` each time, so they end.
     """
     nodes = race_results.select("driver_id").distinct().checkpoint()
-    n = nodes.count()
+    n = max(1, nodes.count())
     placed = race_results.where(F.col("position").isNotNull()).select("race_id", "driver_id", "position")
     ahead = Window.partitionBy("race_id").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     out_weight = (placed.withColumn("_ahead", F.count(F.lit(1)).over(ahead))
                         .groupBy("driver_id").agg(F.sum("_ahead").alias("out_weight")))
     # Race rows are kept hash-partitioned by race and sorted by position
-    # (persisted, so the partitioning is known to the planner), and scores
-    # join them by broadcast when the driver count allows: every iteration's
-    # per-race running sum then needs no shuffle, and only per-driver partial
-    # sums move. Lost cached blocks are recomputed from the race results.
-    rows = (placed.join(out_weight.where(F.col("out_weight") > 0), "driver_id")
+    # (persisted, so the partitioning is known to the planner): where Spark
+    # broadcasts the scores, the running sum per race needs no shuffle. Rows of
+    # drivers who never finished behind anyone pass nothing on, but receive.
+    # Lost cached blocks are recomputed from the race results.
+    rows = (placed.join(out_weight, "driver_id")
                   .repartition("race_id").sortWithinPartitions("race_id", "position")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     rows.count()
     sinks = nodes.join(out_weight.where(F.col("out_weight") > 0), "driver_id", "left_anti").checkpoint()
     behind = Window.partitionBy("race_id").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for i in range(1, max_iterations + 1):
+    change, i = tolerance, 0
+    while change >= tolerance:
+        i += 1
         dangling = scores.join(sinks, "driver_id", "left_semi").agg(
             F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        side = F.broadcast(scores) if n <= BROADCAST_NODES else scores
-        passed = rows.join(side, "driver_id").withColumn("_pass", F.col("score") / F.col("out_weight"))
+        share = F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight")).otherwise(0.0)
+        passed = rows.join(scores, "driver_id").withColumn("_pass", share)
         votes = passed.select("driver_id", F.coalesce(F.sum("_pass").over(behind), F.lit(0.0)).alias("_in"))
         # Every node appears once with no votes, so one aggregation covers
         # nodes that receive none.
@@ -127,19 +125,15 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
         # recomputing the iteration, and cuts the lineage.
         new = computed.checkpoint()
         computed.unpersist()
-        if i % check_every == 0 or i == max_iterations:
-            delta = (new.alias("a").join(scores.alias("b"), "driver_id")
-                        .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0])
-            scores = new
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            scores = new
+        if i % check_every == 0:
+            change = (new.alias("a").join(scores.alias("b"), "driver_id")
+                         .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0] or 0.0)
+        scores = new
     rows.unpersist()
     return scores
 
 
-def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200,
+def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6,
                         check_every: int = 10) -> DataFrame:
     """Per-driver strengths that best explain finishing orders, overall and
     per decade (``era``), by the Bradley–Terry model for rankings
@@ -154,15 +148,16 @@ def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6, max_it
     two windows, so no pairs of entrants are formed. One virtual win and one
     virtual loss against a driver of strength 1 keep every strength finite.
     Strengths are scaled to a geometric mean of 1 within each era. The
-    update converges linearly; iterations stop when no log-strength moves by
-    more than ``tolerance`` in one step, or after ``max_iterations``.
+    update converges; iterations stop when no log-strength moves by
+    ``tolerance`` or more in one step. Races without a season count overall only.
     """
-    placed = (race_results.where(F.col("position").isNotNull() & F.col("race_year").isNotNull())
+    placed = (race_results.where(F.col("position").isNotNull())
                           .select("race_id", "driver_id", "position",
                                   (F.floor(F.col("race_year") / 10) * 10).cast("int").alias("_decade")))
     eras = placed.select("race_id", "driver_id", "position",
                          F.explode(F.array(F.lit("overall"),
-                                           F.concat(F.col("_decade").cast("string"), F.lit("s")))).alias("era"))
+                                           F.concat(F.col("_decade").cast("string"), F.lit("s")))).alias("era")
+                         ).where(F.col("era").isNotNull())
     order = Window.partitionBy("era", "race_id").orderBy("position", "driver_id")
     field = Window.partitionBy("era", "race_id")
     staged = (eras.withColumn("stage", F.row_number().over(order))
@@ -175,13 +170,13 @@ def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6, max_it
     rows = (staged.select("era", "race_id", "driver_id", "stage", "field")
                   .repartition("era", "race_id")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    n = wins.count()
     strengths = wins.select(*keys, F.lit(1.0).alias("strength")).checkpoint()
     left = Window.partitionBy("era", "race_id").orderBy("stage").rowsBetween(0, Window.unboundedFollowing)
     upto = Window.partitionBy("era", "race_id").orderBy("stage").rowsBetween(Window.unboundedPreceding, 0)
-    for i in range(1, max_iterations + 1):
-        side = F.broadcast(strengths) if n <= BROADCAST_NODES else strengths
-        with_s = rows.join(side, keys)
+    change, i = tolerance, 0
+    while change >= tolerance:
+        i += 1
+        with_s = rows.join(strengths, keys)
         remaining = F.sum("strength").over(left)
         inverse = F.when(F.col("stage") < F.col("field"), 1.0 / remaining).otherwise(F.lit(0.0))
         exposure = (with_s.withColumn("_inv", inverse)
@@ -189,19 +184,15 @@ def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6, max_it
                           .groupBy(*keys).agg(F.sum("_exp").alias("_exp")))
         updated = (wins.join(exposure, keys).join(strengths, keys)
                        .select(*keys, ((F.col("wins") + 1.0)
-                                       / (F.col("_exp") + 2.0 / (F.col("strength") + 1.0))).alias("_s")))
-        scale = Window.partitionBy("era")
-        computed = (updated.select(*keys, (F.col("_s") / F.exp(F.avg(F.log("_s")).over(scale))).alias("strength"))
-                           .persist(StorageLevel.MEMORY_AND_DISK))
-        new = computed.checkpoint()
-        computed.unpersist()
-        if i % check_every == 0 or i == max_iterations:
+                                       / (F.col("_exp") + 2.0 / (F.col("strength") + 1.0))).alias("_s"))
+                       .persist(StorageLevel.MEMORY_AND_DISK))
+        # One mean per era joins back, so no task holds all drivers of an era.
+        means = updated.groupBy("era").agg(F.exp(F.avg(F.log("_s"))).alias("_mean"))
+        new = updated.join(means, "era").select(*keys, (F.col("_s") / F.col("_mean")).alias("strength")).checkpoint()
+        updated.unpersist()
+        if i % check_every == 0:
             change = (new.alias("a").join(strengths.alias("b"), keys)
-                         .agg(F.max(F.abs(F.log(F.col("a.strength") / F.col("b.strength"))))).first()[0])
-            strengths = new
-            if change is not None and change < tolerance:
-                break
-        else:
-            strengths = new
+                         .agg(F.max(F.abs(F.log(F.col("a.strength") / F.col("b.strength"))))).first()[0] or 0.0)
+        strengths = new
     rows.unpersist()
     return strengths.join(wins, keys).select("era", "driver_id", "strength", "races")

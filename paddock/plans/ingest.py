@@ -55,9 +55,10 @@ def load_dataset(spark: SparkSession, wh: Warehouse, dataset: datasets.Dataset,
     if dataset.snapshot:
         overwrite_table(rows, table, dataset.partition_by)
         return
+    # The upsert refuses bad keys before it writes, so it comes first.
+    upsert(spark, rows, table, dataset.keys, dataset.partition_by)
     if dataset is datasets.RESULTS:
         write_quarantine(raw, wh, file_date)
-    upsert(spark, rows, table, dataset.keys, dataset.partition_by)
 
 
 def read_drop(spark: SparkSession, raw_root: str, file_date: str,

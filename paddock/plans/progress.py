@@ -3,9 +3,7 @@
 Races of a season are ordered by their date text, then race id; a race with
 no date comes after the dated ones. Running totals are windows per season
 and driver. The only per-season windows run over one row per race (the race
-order and the running best total), never over a season's result rows, and
-leaders come from an equi-join on (season, total) rather than a grid of every
-driver at every race.
+order and the least total a leader can have), never over a season's result rows.
 """
 
 from __future__ import annotations
@@ -49,34 +47,35 @@ def championship_leader_by_round(race_results: DataFrame, race_dates: DataFrame)
     """The driver or drivers leading the season on points after every race.
 
     A driver's total after race r is the sum of their non-NULL points up to r
-    (0 when there are none) and stays put while they do not start. Points are
-    never negative, so totals only grow, and the leading total after r is the
-    running maximum of all totals reached up to r. A driver leads after r
-    exactly when they reached that value at some race up to r, so leaders
-    come from an equi-join on (season, total) with the race order as a
-    filter: no driver-by-race grid is built.
+    (0 when there are none) and holds until their next race. Points can be
+    deducted, so totals may fall. From race r on, a driver never has less than
+    the lowest total still ahead of them in the season, and the leader never
+    has less than the best of these floors so far. Only totals that reach the
+    floor are spread over the races they hold for: the few near the top, not
+    every driver at every race.
     """
-    order = race_order(race_results, race_dates)
-    upto = (Window.partitionBy("race_year", "driver_id").orderBy("race_ord")
-                  .rowsBetween(Window.unboundedPreceding, 0))
-    totals = (race_results.select("race_id", "driver_id", "points")
-                          .join(order, "race_id")
-                          .withColumn("total", F.coalesce(F.sum(F.col("points").cast("double")).over(upto),
-                                                          F.lit(0.0))))
-    reached = (totals.groupBy("race_year", "driver_id", "total")
-                     .agg(F.min("race_ord").alias("since")))
-    best_at = totals.groupBy("race_year", "race_ord").agg(F.max("total").alias("_best"))
-    running = Window.partitionBy("race_year").orderBy("race_ord").rowsBetween(Window.unboundedPreceding, 0)
-    leading = (best_at.withColumn("total", F.max("_best").over(running)).alias("b")
-                      .join(order.alias("o"), F.col("b.race_year").eqNullSafe(F.col("o.race_year"))
-                            & (F.col("b.race_ord") == F.col("o.race_ord")))
-                      .select("b.race_year", "o.race_id", "b.race_ord", "b.total"))
-    # A season without a year is still one season: its keys compare NULL-safe.
-    return (leading.alias("l")
-                   .join(reached.alias("r"), F.col("l.race_year").eqNullSafe(F.col("r.race_year"))
-                         & (F.col("l.total") == F.col("r.total")))
-                   .where(F.col("r.since") <= F.col("l.race_ord"))
-                   .select("l.race_year", "l.race_id", "r.driver_id", F.col("l.total").alias("points")))
+    # Races without a season form one season of their own.
+    season = F.coalesce("race_year", F.lit(0))
+    entries = (race_results.select("race_id", "driver_id", "points")
+                           .join(race_order(race_results, race_dates), "race_id").withColumn("_season", season))
+    own = Window.partitionBy("_season", "driver_id").orderBy("race_ord")
+    so_far, ahead = own.rowsBetween(Window.unboundedPreceding, 0), own.rowsBetween(0, Window.unboundedFollowing)
+    totals = (entries.withColumn("total", F.coalesce(F.sum(F.col("points").cast("double")).over(so_far), F.lit(0.0)))
+                     .withColumn("_until", F.lead("race_ord").over(own) - 1)
+                     .withColumn("_lowest", F.min("total").over(ahead)))
+    by_race = Window.partitionBy("_season").orderBy("race_ord").rowsBetween(Window.unboundedPreceding, 0)
+    races = (totals.groupBy("_season", "race_year", "race_id", "race_ord").agg(F.max("_lowest").alias("_lowest"))
+                   .select("_season", "race_year", "race_id", "race_ord", F.max("_lowest").over(by_race).alias("_floor"),
+                           F.max("race_ord").over(Window.partitionBy("_season")).alias("_last")))
+    near_top = (totals.select("_season", "race_ord", "driver_id", "total", "_until")
+                      .join(races.select("_season", "race_ord", "_floor", "_last"), ["_season", "race_ord"])
+                      .where(F.col("total") >= F.col("_floor"))
+                      .select("_season", "driver_id", "total",
+                              F.explode(F.sequence("race_ord", F.coalesce("_until", "_last"))).alias("race_ord")))
+    best = F.max("total").over(Window.partitionBy("_season", "race_ord"))
+    return (near_top.join(races, ["_season", "race_ord"]).where(F.col("total") >= F.col("_floor"))
+                    .withColumn("_best", best).where(F.col("total") == F.col("_best"))
+                    .select("race_year", "race_id", "driver_id", F.col("total").alias("points")))
 
 
 # Reference SQL (DuckDB dialect, feed tables as views under their names).

@@ -6,7 +6,7 @@ results), then the scored table (which reads the processed layer).
 - race_results: the drop's processed result rows, joined to race, circuit,
   driver and team, upserted by (race_id, driver_id).
 - driver_standings / constructor_standings: every season the drop touched is
-  recomputed whole from race_results and upserted by season and entity.
+  recomputed whole from race_results and replaced.
 - calculated_race_results: the drop's top-ten finishes merged by
   (race_id, driver_id), updating only position, points and score.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
-from paddock.operators import merge_columns, upsert
-from paddock.operators.tables import partition_filter
+from paddock.operators import merge_columns, replace_partitions, upsert
+from paddock.operators.tables import check_merge_keys, partition_filter
 from paddock.plans import presentation
 from paddock.sources.catalog import Warehouse, create_layer, ensure_table
 
@@ -64,8 +64,11 @@ def _refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str, name:
     rows = spark.table(wh.presentation("race_results")).where(partition_filter("race_year", seasons))
     build = presentation.driver_standings if name == "driver_standings" else presentation.constructor_standings
     keys, part = datasets.PRESENTATION_KEYS[name]
-    # Races without a season form one season of their own, as in grouping.
-    upsert(spark, build(rows), wh.presentation(name), keys, part, nullable=("race_year",))
+    # Races without a season form one season of their own, as in grouping. A
+    # season is replaced whole, so entities that a correction removed go.
+    standings = build(rows)
+    check_merge_keys(standings, keys, nullable=("race_year",))
+    replace_partitions(spark, standings, wh.presentation(name), part)
 
 
 def refresh_driver_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> None:

@@ -52,11 +52,14 @@ def load_results_drop_append(spark: SparkSession, table: str, raw: DataFrame, fi
     append_rows(rows.select(*[c for c in RELOAD_COLUMNS if c != "race_id"], "race_id"), table, "race_id")
 
 
-def rebuild_scored_results(spark: SparkSession, wh: Warehouse, name: str = "scored_results") -> str:
+def rebuild_scored_results(spark: SparkSession, wh: Warehouse, into: Warehouse | None = None,
+                           name: str = "scored_results") -> str:
     """Drop the scored top-ten table and create it again from all current
-    processed results in one statement, as Parquet; no merge history."""
-    create_layer(spark, wh, "presentation")
-    table = wh.presentation(name)
+    processed results in one statement, as Parquet; no merge history. The
+    table goes to ``wh`` itself, or to another warehouse."""
+    into = into or wh
+    create_layer(spark, into, "presentation")
+    table = into.presentation(name)
     dims = {n: spark.table(wh.processed(n)) for n in ("races", "drivers", "constructors")}
     rows = presentation.rebuilt_scored_rows(spark.table(wh.processed("results")), dims["races"],
                                             dims["drivers"], dims["constructors"])

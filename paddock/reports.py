@@ -137,10 +137,13 @@ def race_classification(spark: SparkSession, feed_dir: str, race_year: int | Non
                         race_name: str | None = None) -> DataFrame:
     """One named race's results in one season, highest points first.
 
-    Without arguments, the race of the feed's first result is listed.
+    Without arguments, the race of the feed's first result is listed; one
+    argument alone is an error, as it names no race.
     """
+    if (race_year is None) != (race_name is None):
+        raise ValueError("race_year and race_name go together")
     rr = _race_results(spark, feed_dir)
-    if race_year is None or race_name is None:
+    if race_year is None:
         first = rr.agg(F.min_by(F.struct("race_year", "race_name"), "race_id").alias("r")).first()["r"]
         race_year, race_name = first["race_year"], first["race_name"]
     return presentation.race_classification(rr, race_year, race_name)

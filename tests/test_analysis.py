@@ -52,6 +52,6 @@ def test_gapped_rank_blocks_equal_one_task_window(spark):
     df = spark.range(5000).select(
         F.col("id"), F.when(F.col("id") % 97 == 0, F.lit(None))
                       .otherwise((F.col("id") * 7919 % 331).cast("double")).alias("v"))
-    blocks = gapped_rank(df, "v", "r", blocks=16, single_task_rows=0)
+    blocks = gapped_rank(df, "v", "r", blocks_per_unit=1)
     window = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     assert sorted(spark_rows(blocks.select("id", "r"))) == sorted(spark_rows(window.select("id", "r")))

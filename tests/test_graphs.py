@@ -6,6 +6,7 @@ import numpy as np
 from helpers import data_dir, duck
 
 from paddock import reports
+from paddock.plans import graphs
 from paddock.plans.feed_sql import RACE_RESULTS_SQL, RESULTS_SQL
 
 
@@ -78,7 +79,7 @@ def test_components_match_union_find(spark):
 def test_finishing_strengths_match_dense_mm(spark):
     folder = data_dir("odd")
     rows = duck(folder).execute(RACE_RESULTS_SQL + " SELECT race_id, driver_id, position FROM race_results"
-                                " WHERE position IS NOT NULL AND race_year IS NOT NULL").fetchall()
+                                " WHERE position IS NOT NULL").fetchall()
     races: dict = {}
     for race, d, pos in rows:
         races.setdefault(race, []).append((pos, d))
@@ -112,3 +113,10 @@ def test_finishing_strengths_match_dense_mm(spark):
     # distance of the exact fixed point computed here.
     for d in drivers:
         assert abs(np.log(got[d] / s[idx[d]])) < 1e-3
+
+
+def test_votes_for_a_driver_who_never_lost_count(spark):
+    rows = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 3, 2)], "race_id int, driver_id int, position int")
+    got = dict(graphs.driver_pagerank(rows).collect())
+    assert abs(sum(got.values()) - 1) < 1e-9
+    assert got[1] > got[2] and abs(got[2] - got[3]) < 1e-12
