@@ -1,12 +1,12 @@
 """Graph jobs over race results: teammate components and driver PageRank.
 
 Both iterate DataFrame steps until a fixed point. Each iteration's small
-per-driver result is checkpointed to the shared checkpoint folder, which cuts
-the lineage so plans stay small and a lost executor recomputes at most one
-iteration. Neither job builds all pairs of entrants of a race or team:
-components link each team-race group as a star around its smallest driver,
-and PageRank spreads each driver's vote over the drivers ahead with a
-running sum per race.
+per-driver result is written to the shared scratch folder, which cuts the
+lineage so plans stay small and a lost executor recomputes at most one
+iteration. Spark then knows its size and broadcasts it while it is small.
+Neither job builds all pairs of entrants of a race or team: components link
+each team-race group as a star around its smallest driver, and PageRank
+spreads each driver's vote over the drivers ahead with a running sum per race.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import stored
+
 DAMPING = 0.85
 
 
@@ -40,32 +42,29 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     directions. Returns ``id, component``.
     """
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    changed = True
-    while changed:
+    labels = stored(nodes.select("id", F.col("id").alias("label")).distinct(), "labels")
+    while True:
         from_links = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                            .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_nbr")))
-        step = (labels.join(from_links, "id", "left")
-                      .select("id", F.least("label", F.coalesce("_nbr", "label")).alias("label"),
-                              F.col("label").alias("_old")))
-        jumped = (step.alias("a").join(step.select("id", "label").alias("b"),
-                                       F.col("a.label") == F.col("b.id"), "left")
-                      .select("a.id", F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
-                              F.col("a._old").alias("_old"))
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-        # The change test and the checkpoint file write both read the cached
-        # iteration instead of recomputing it.
-        changed = not jumped.where(F.col("label") != F.col("_old")).isEmpty()
-        new = jumped.select("id", "label").checkpoint()
-        jumped.unpersist()
-        labels = new
-    links.unpersist()
-    return labels.withColumnRenamed("label", "component")
+        step = stored(labels.join(from_links, "id", "left")
+                            .select("id", F.least("label", F.coalesce("_nbr", "label")).alias("label"),
+                                    F.col("label").alias("_old")), "labels")
+        if step.where(F.col("label") != F.col("_old")).isEmpty():
+            links.unpersist()
+            return step.select("id", F.col("label").alias("component"))
+        # Most nodes soon share few labels, so only labels that still fall are
+        # looked up, each once.
+        falling = (step.select("label").distinct()
+                       .join(step.select(F.col("id").alias("label"), F.col("label").alias("_next")), "label")
+                       .where(F.col("_next") < F.col("label")))
+        labels = stored(step.join(stored(falling, "falling-labels"), "label", "left")
+                            .select("id", F.coalesce("_next", "label").alias("label")), "labels")
 
 
 def teammate_components(results: DataFrame) -> DataFrame:
     """Per driver: the smallest driver id of its teammate component and the
     component's size; a driver with no teammate is alone."""
+    results = stored(results.select("race_id", "constructor_id", "driver_id"), "entries")
     nodes = results.where(F.col("driver_id").isNotNull()).select(F.col("driver_id").alias("id"))
     comp = connected_components(nodes, teammate_links(results))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
@@ -87,9 +86,10 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
     summed change of scores, looked at every ``check_every`` iterations, is
     below ``tolerance``; it shrinks by ``damping`` each time, so they end.
     """
-    nodes = race_results.select("driver_id").distinct().checkpoint()
+    race_results = stored(race_results.select("race_id", "driver_id", "position"), "finishes")
+    nodes = stored(race_results.select("driver_id").distinct(), "drivers")
     n = max(1, nodes.count())
-    placed = race_results.where(F.col("position").isNotNull()).select("race_id", "driver_id", "position")
+    placed = race_results.where(F.col("position").isNotNull())
     ahead = Window.partitionBy("race_id").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     out_weight = (placed.withColumn("_ahead", F.count(F.lit(1)).over(ahead))
                         .groupBy("driver_id").agg(F.sum("_ahead").alias("out_weight")))
@@ -102,9 +102,10 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
                   .repartition("race_id").sortWithinPartitions("race_id", "position")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     rows.count()
-    sinks = nodes.join(out_weight.where(F.col("out_weight") > 0), "driver_id", "left_anti").checkpoint()
+    sinks = nodes.join(out_weight.where(F.col("out_weight") > 0), "driver_id", "left_anti")
+    sinks = stored(sinks, "unbeaten-drivers")
     behind = Window.partitionBy("race_id").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
-    scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    scores = stored(nodes.withColumn("score", F.lit(1.0 / n)), "scores")
     change, i = tolerance, 0
     while change >= tolerance:
         i += 1
@@ -117,14 +118,9 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
         # nodes that receive none.
         inflow = (votes.unionByName(nodes.select("driver_id", F.lit(0.0).alias("_in")))
                        .groupBy("driver_id").agg(F.sum("_in").alias("_in")))
-        computed = (inflow.select("driver_id", (F.lit((1 - damping) / n)
-                                                + F.lit(damping) * (F.col("_in") + dangling / F.lit(n)))
-                                  .alias("score"))
-                          .persist(StorageLevel.MEMORY_AND_DISK))
-        # The checkpoint file write reads the cached rows instead of
-        # recomputing the iteration, and cuts the lineage.
-        new = computed.checkpoint()
-        computed.unpersist()
+        new = stored(inflow.select("driver_id", (F.lit((1 - damping) / n)
+                                                 + F.lit(damping) * (F.col("_in") + dangling / F.lit(n)))
+                                   .alias("score")), "scores")
         if i % check_every == 0:
             change = (new.alias("a").join(scores.alias("b"), "driver_id")
                          .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0] or 0.0)
@@ -133,8 +129,7 @@ def driver_pagerank(race_results: DataFrame, damping: float = DAMPING, tolerance
     return scores
 
 
-def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6,
-                        check_every: int = 10) -> DataFrame:
+def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per-driver strengths that best explain finishing orders, overall and
     per decade (``era``), by the Bradley–Terry model for rankings
     (Plackett–Luce): a finish is read as choosing the winner from the field,
@@ -147,13 +142,17 @@ def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6,
     a suffix sum of strengths by position and a prefix sum of its inverse,
     two windows, so no pairs of entrants are formed. One virtual win and one
     virtual loss against a driver of strength 1 keep every strength finite.
-    Strengths are scaled to a geometric mean of 1 within each era. The
-    update converges; iterations stop when no log-strength moves by
-    ``tolerance`` or more in one step. Races without a season count overall only.
+    Strengths are scaled to a geometric mean of 1 within each era. After every
+    two updates, each era leaps ahead along the path they took (squared
+    extrapolation), which needs about a fifth of the updates; when the updates
+    grew since the last leap, one is left out. Iterations stop when no
+    log-strength moves by ``tolerance`` or more in an update. Races without a
+    season count overall only.
     """
     placed = (race_results.where(F.col("position").isNotNull())
                           .select("race_id", "driver_id", "position",
                                   (F.floor(F.col("race_year") / 10) * 10).cast("int").alias("_decade")))
+    placed = stored(placed, "finishes")
     eras = placed.select("race_id", "driver_id", "position",
                          F.explode(F.array(F.lit("overall"),
                                            F.concat(F.col("_decade").cast("string"), F.lit("s")))).alias("era")
@@ -164,35 +163,55 @@ def finishing_strengths(race_results: DataFrame, tolerance: float = 1e-6,
                   .withColumn("field", F.count(F.lit(1)).over(field))
                   .where(F.col("field") >= 2))
     keys = ["era", "driver_id"]
-    wins = staged.groupBy(*keys).agg(
+    wins = stored(staged.groupBy(*keys).agg(
         F.count(F.when(F.col("stage") < F.col("field"), True)).alias("wins"),
-        F.countDistinct("race_id").alias("races")).checkpoint()
+        F.countDistinct("race_id").alias("races")), "wins")
     rows = (staged.select("era", "race_id", "driver_id", "stage", "field")
                   .repartition("era", "race_id")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    strengths = wins.select(*keys, F.lit(1.0).alias("strength")).checkpoint()
+    rows.count()
+    strengths = stored(wins.select(*keys, F.lit(1.0).alias("strength")), "strengths")
     left = Window.partitionBy("era", "race_id").orderBy("stage").rowsBetween(0, Window.unboundedFollowing)
     upto = Window.partitionBy("era", "race_id").orderBy("stage").rowsBetween(Window.unboundedPreceding, 0)
-    change, i = tolerance, 0
-    while change >= tolerance:
-        i += 1
-        with_s = rows.join(strengths, keys)
+
+    def updated(at: DataFrame) -> DataFrame:
         remaining = F.sum("strength").over(left)
         inverse = F.when(F.col("stage") < F.col("field"), 1.0 / remaining).otherwise(F.lit(0.0))
-        exposure = (with_s.withColumn("_inv", inverse)
-                          .withColumn("_exp", F.sum("_inv").over(upto))
-                          .groupBy(*keys).agg(F.sum("_exp").alias("_exp")))
-        updated = (wins.join(exposure, keys).join(strengths, keys)
-                       .select(*keys, ((F.col("wins") + 1.0)
-                                       / (F.col("_exp") + 2.0 / (F.col("strength") + 1.0))).alias("_s"))
-                       .persist(StorageLevel.MEMORY_AND_DISK))
+        exposure = (rows.join(at, keys).withColumn("_inv", inverse)
+                        .withColumn("_exp", F.sum("_inv").over(upto))
+                        .groupBy(*keys).agg(F.sum("_exp").alias("_exp")))
+        raw = (wins.join(exposure, keys).join(at, keys)
+                   .select(*keys, F.col("strength").alias("before"),
+                           ((F.col("wins") + 1.0) / (F.col("_exp") + 2.0 / (F.col("strength") + 1.0))).alias("_s"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         # One mean per era joins back, so no task holds all drivers of an era.
-        means = updated.groupBy("era").agg(F.exp(F.avg(F.log("_s"))).alias("_mean"))
-        new = updated.join(means, "era").select(*keys, (F.col("_s") / F.col("_mean")).alias("strength")).checkpoint()
-        updated.unpersist()
-        if i % check_every == 0:
-            change = (new.alias("a").join(strengths.alias("b"), keys)
-                         .agg(F.max(F.abs(F.log(F.col("a.strength") / F.col("b.strength"))))).first()[0] or 0.0)
-        strengths = new
-    rows.unpersist()
-    return strengths.join(wins, keys).select("era", "driver_id", "strength", "races")
+        means = raw.groupBy("era").agg(F.exp(F.avg(F.log("_s"))).alias("_mean"))
+        new = stored(raw.join(means, "era").select(*keys, "before", (F.col("_s") / F.col("_mean")).alias("strength")),
+                     "strengths")
+        raw.unpersist()
+        return new
+
+    last_change = float("inf")
+    while True:
+        first = updated(strengths.select(*keys, "strength"))
+        second = updated(first.select(*keys, "strength"))
+        change = second.agg(F.max(F.abs(F.log(F.col("strength") / F.col("before"))))).first()[0] or 0.0
+        if change < tolerance:
+            rows.unpersist()
+            return second.join(wins, keys).select("era", "driver_id", "strength", "races")
+        strengths = stored(leapt(first, second), "strengths") if change < last_change else second
+        last_change = change
+
+
+def leapt(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Strengths further along the path of two successive updates, each with
+    the strengths ``before`` and after it; further where the path bends less."""
+    path = (second.withColumnRenamed("before", "_middle")
+                  .join(first.select("era", "driver_id", "before"), ["era", "driver_id"])
+                  .withColumn("_move", F.log(F.col("_middle") / F.col("before")))
+                  .withColumn("_bend", F.log(F.col("strength") / F.col("_middle")) - F.col("_move")))
+    bends = F.sum(F.col("_bend") * F.col("_bend"))
+    length = F.when(bends > 0, F.greatest(F.lit(1.0), F.sqrt(F.sum(F.col("_move") * F.col("_move")) / bends)))
+    lengths = path.groupBy("era").agg(F.coalesce(length, F.lit(1.0)).alias("_by"))
+    log_ratio = 2 * F.col("_by") * F.col("_move") + F.col("_by") * F.col("_by") * F.col("_bend")
+    return path.join(lengths, "era").select("era", "driver_id", (F.col("before") * F.exp(log_ratio)).alias("strength"))
