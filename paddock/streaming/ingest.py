@@ -1,7 +1,8 @@
 """Continuous ingestion of arriving drop files.
 
 The watched folder holds drop folders as they arrive
-(``<watch>/<file_date>/lap_times/*.csv``, ``<watch>/<file_date>/results.json``).
+(``<watch>/<file_date>/lap_times/*.csv``, ``<watch>/<file_date>/results.json``,
+a file or a folder of files).
 Each micro-batch is shaped like a batch load, reduced to the latest version
 per key within the batch, and upserted with the drop date as the version, so
 a replayed batch after a restart writes the same rows again and an older drop
@@ -22,6 +23,7 @@ from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
 from paddock.operators import latest_per_key, upsert
 from paddock.plans import ingest, refresh, shape
 from paddock.sources.catalog import Warehouse, create_layer
+from paddock.sources.raw import scan_drop
 
 _DROP_DATE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -39,9 +41,9 @@ def lap_files_stream(spark: SparkSession, watch_dir: str) -> DataFrame:
             .withColumn("file_date", _drop_date()))
 
 
-def results_files_stream(spark: SparkSession, watch_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw result rows of every drop folder's JSON-lines results file; with
-    one file per drop, ``files_per_batch=1`` makes each drop one batch."""
+def results_files_stream(spark: SparkSession, watch_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Raw result rows of every drop folder's JSON-lines results, one or
+    more files a drop."""
     return (spark.readStream.schema(datasets.RESULTS_RAW)
             .option("maxFilesPerTrigger", files_per_batch)
             .json(f"{watch_dir.rstrip('/')}/*/{datasets.RESULTS.file_name}")
@@ -76,28 +78,29 @@ def start_lap_times_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse, c
                   checkpoint, available_now, "lap_times_ingest")
 
 
-def results_batch_loader(spark: SparkSession, wh: Warehouse, data_source: str,
+def results_batch_loader(spark: SparkSession, watch_dir: str, wh: Warehouse, data_source: str,
                          refresh_standings: bool = False,
                          bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Callable[[DataFrame, int], None]:
-    """Load one micro-batch of raw result rows: quarantine unreadable race
-    ids, keep one row per race and driver per drop, upsert the latest
-    version per key. With ``refresh_standings``, race results and driver
-    standings are refreshed for each drop in the batch (the seasons it
-    touches), which needs the snapshot tables already loaded."""
+    """Load every drop that a micro-batch has files of, in date order: keep one
+    row per race and driver, upsert the latest version per key, and quarantine
+    unreadable race ids. A drop's files may come in several batches, so the
+    drop is read whole each time. With ``refresh_standings``, race results and
+    driver standings are refreshed for each drop (the seasons it touches),
+    which needs the snapshot tables already loaded."""
     def load(batch: DataFrame, batch_id: int) -> None:
         create_layer(spark, wh, "processed")
-        (shape.quarantined_results(batch).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("file_date")
-              .parquet(ingest.quarantine_path(wh)))
-        rows = latest_per_key(shape.results(batch, per=("file_date",)), datasets.RESULTS.keys)
-        rows = shape.add_lineage(rows, data_source).withColumn(
-            datasets.RACE_BUCKET, race_bucket("race_id", bucket_width))
-        upsert(spark, rows, wh.processed("results"), datasets.RESULTS.keys, datasets.RESULTS.partition_by,
-               version="file_date")
         if refresh_standings:
             create_layer(spark, wh, "presentation")
-            # One value per drop in the batch.
-            for (d,) in sorted(batch.select("file_date").distinct().collect()):
+        # One value per drop in the batch.
+        for (d,) in sorted(batch.select("file_date").distinct().collect()):
+            raw = scan_drop(spark, watch_dir, d, datasets.RESULTS).withColumn("file_date", F.lit(d))
+            rows = latest_per_key(shape.results(raw, per=("file_date",)), datasets.RESULTS.keys)
+            rows = shape.add_lineage(rows, data_source).withColumn(
+                datasets.RACE_BUCKET, race_bucket("race_id", bucket_width))
+            upsert(spark, rows, wh.processed("results"), datasets.RESULTS.keys, datasets.RESULTS.partition_by,
+                   version="file_date")
+            ingest.write_quarantine(raw, wh, d)
+            if refresh_standings:
                 refresh.refresh_race_results(spark, wh, d, bucket_width=bucket_width)
                 refresh.refresh_driver_standings(spark, wh, d)
     return load
@@ -106,8 +109,8 @@ def results_batch_loader(spark: SparkSession, wh: Warehouse, data_source: str,
 def start_results_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse, checkpoint: str,
                          data_source: str, refresh_standings: bool = False,
                          available_now: bool = True) -> StreamingQuery:
-    """Stream arriving result files into the processed results table, one
-    drop per batch, optionally keeping driver standings current."""
+    """Stream arriving result files into the processed results table,
+    optionally keeping driver standings current."""
     return _start(results_files_stream(spark, watch_dir),
-                  results_batch_loader(spark, wh, data_source, refresh_standings),
+                  results_batch_loader(spark, watch_dir, wh, data_source, refresh_standings),
                   checkpoint, available_now, "results_ingest")
