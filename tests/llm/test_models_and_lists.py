@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,41 @@ def test_licences(spark, docs):
     assert {r["doc_id"]: r["licence"] for r in got.collect()} == {i: want for i, _, want in rows}
 
 
+def test_standard_licence_notices(spark):
+    mit = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+           'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+           'the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and '
+           'to permit persons to whom the Software is furnished to do so, subject to the following conditions:')
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+           "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+           "with the distribution.")
+    names = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+           "later version.")
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+              'with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless '
+              'required by applicable law or agreed to in writing, software distributed under the License is distributed on an '
+              '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.')
+    notices = [(mit, ["MIT"]), (bsd, ["BSD-2-Clause"]), (bsd + names, ["BSD-3-Clause"]), (gpl, ["GPL-3.0-or-later"]),
+               (apache, ["Apache-2.0"]), ("This work is licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+               ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+               ("SPDX-License-Identifier: MIT", ["MIT"]), ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+               ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"]),
+               ("This file is not licensed under the MIT License.", [])]
+    rows = []
+    for notice, want in notices:
+        for width in (30, 72, 10_000):
+            lines = textwrap.wrap(notice, width, break_on_hyphens=False)
+            rows += [(len(rows), "\n".join(lines), want), (len(rows) + 1, "\n".join(["import os", *[f"# {x}" for x in lines], "x = 1"]), want)]
+    got = licences.scan_licences(spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")).collect()
+    found = {r["doc_id"]: r["licences"] for r in got}
+    assert [(t, found[i]) for i, t, want in rows if found[i] != want] == []
+
+
 def test_url_lists(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.example.org", "block", day(5)), ("bad.example.org", "release", day(10)),
