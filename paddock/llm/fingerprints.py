@@ -2,8 +2,10 @@
 
 Common words such as "the" or "und" are spread over running text but rare in
 menus and boilerplate. Each one is an anchor, and the two content words after
-it form a chain. The set of a text's chains is its fingerprint: an edit changes
-only the chains next to it. Two fingerprints compare by Jaccard similarity,
+it form a chain. Texts with few common words need more than that, so every text
+also keeps a fixed share of its other word pairs, chosen by their hashes. The
+set of all these chains is the fingerprint: an edit changes only the chains next
+to it, however many anchors the text has. Two fingerprints compare by Jaccard similarity,
 which needs no look at the chains where the sets' sizes alone rule it out.
 """
 
@@ -22,7 +24,8 @@ ANCHORS = (
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "sur", "avec",
     "el", "los", "las", "en", "y", "una", "por", "con", "para", "del", "se", "lo", "no",
 )
-FEW_CHAINS = 12  # below this, every pair of content words counts
+PAIR_SHARE = 8  # one in so many pairs of content words counts without an anchor
+LEAST_PAIRS = 12  # and so many pairs with the smallest hashes, for short texts
 LIKE_FLOOR = 0.05  # sets whose sizes allow less than this are not compared
 BLOCK_DOCS = 2_000  # documents that look for their neighbour in one task
 
@@ -30,19 +33,22 @@ BLOCK_DOCS = 2_000  # documents that look for their neighbour in one task
 def chains(text: Column, anchors: tuple[str, ...] = ANCHORS) -> Column:
     """Sorted numbers of the distinct chains of a text.
 
-    A text with few anchors takes every pair of neighbouring content words,
-    which includes its chains, and one with fewer than two content words its
-    own checksum, so no set is empty.
+    One rule holds for every text, so near copies choose nearly the same
+    chains. A text with fewer than two content words takes its own checksum,
+    so no set is empty.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "), F.lit("  "))
     # Each common word becomes a mark in front of the next content word.
     marked = F.regexp_replace(plain, f"(?<= )(?:{'|'.join(anchors)}) ", "\u0001")
-    spots = F.regexp_extract_all(marked, F.lit("\u0001(?=([^ \u0001]+ [^ ]+))"), F.lit(1))
     pairs = F.regexp_extract_all(marked, F.lit("(?<= )(?=([^ ]+ [^ ]+))"), F.lit(1))
     number = lambda c: F.crc32(F.translate(c, "\u0001", "").cast("binary"))
-    found = F.transform(F.array(spots), lambda s: F.when(F.size(s) >= FEW_CHAINS, s).otherwise(pairs))[0]
-    numbers = F.array_sort(F.array_distinct(F.transform(found, number)))
-    return F.when(F.size(numbers) > 0, numbers).otherwise(F.array(F.crc32(text.cast("binary"))))
+    # A lambda over an array of one value computes this value only once.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    chosen = lambda n: F.concat(F.filter(n, lambda x: x % PAIR_SHARE == 0), F.slice(F.sort_array(F.array_distinct(n)), 1, LEAST_PAIRS))
+    found = once(pairs, lambda p: F.concat(F.transform(F.filter(p, lambda c: c.startswith("\u0001")), number),
+                                           once(F.transform(p, number), chosen)))
+    return once(F.sort_array(F.array_distinct(found)),
+                lambda n: F.when(F.size(n) > 0, n).otherwise(F.array(F.crc32(text.cast("binary")))))
 
 
 def fingerprint(numbers: Column) -> Column:

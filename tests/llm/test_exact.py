@@ -119,6 +119,20 @@ def test_fingerprints_find_edits(docs, no_docs):
         assert len(t.split()) < 30 or "the the" in t or got[i]["near"] > 0.5
 
 
+def test_one_word_edits_keep_fingerprints_alike(spark):
+    rows = []
+    for n_words in (60, 900):
+        for anchors in range(16):  # made-up texts with few common words
+            words = [f"w{k * 7919 % 5003}" for k in range(n_words)]
+            for k in range(anchors):
+                words[(k + 1) * n_words // 17] = "the"
+            at = n_words // 17
+            rows += [(" ".join(words), " ".join([*words[:at], *words[at + 1:]])), (" ".join(words), " ".join([*words[:5], "the", *words[5:]]))]
+    table = spark.createDataFrame(rows, "a string, b string")
+    near = fingerprints.likeness(fingerprints.chains(F.col("a")), fingerprints.chains(F.col("b")))
+    assert table.agg(F.min(near)).first()[0] > 0.6
+
+
 def test_next_document_is_found_across_blocks(docs):
     table, order = fingerprints.with_next(docs, block_docs=7)
     got = rows(table.withColumn("next", F.lag("text").over(order)).where("NOT _copy"))
