@@ -11,6 +11,9 @@ which needs no look at the chains where the sets' sizes alone rule it out.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,11 +75,11 @@ def with_next(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> tuple[DataFrame,
     Each block also gets a copy of the document that follows its smallest one;
     rows with ``_copy`` only serve as neighbours. Texts move once.
     """
-    span = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high, n = span["low"] or 0, span["high"] or 0, span["n"]
-    width = max(1, (high - low + 1) * block_docs // max(n, 1))
-    dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                        F.floor((F.col("doc_id") - low) / width).alias("_block"))
+    # Cuts at quantiles keep blocks even, however the ids are spread.
+    blocks = max(2, -(-docs.count() // block_docs))
+    cuts = docs.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.1 / blocks) or [0.0]
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="doc_id", outputCol="_block")
+    dealt = cutter.transform(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     # One small row per block: which block's largest document comes next.
     tops = dealt.groupBy("_block").agg(F.max("doc_id").alias("_top"))
     first = tops.agg(F.min("_block")).first()[0]

@@ -138,3 +138,10 @@ def test_next_document_is_found_across_blocks(docs):
     got = rows(table.withColumn("next", F.lag("text").over(order)).where("NOT _copy"))
     all_texts = texts(docs)
     assert {i: got[i]["next"] for i, _ in all_texts} == {i: all_texts[k - 1][1] for k, (i, _) in enumerate(all_texts)}
+
+
+def test_blocks_stay_even_with_far_off_ids(spark):
+    ids = spark.range(1000).select(F.when(F.col("id") == 999, 1 << 50).otherwise(F.col("id")).alias("doc_id"), F.lit("a").alias("text"))
+    table, _ = fingerprints.with_next(ids, block_docs=100)
+    sizes = [r["count"] for r in table.where("NOT _copy").groupBy("_block").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 150
