@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK, RELEASE = "block", "release"
-MAX_LABELS = 6  # host labels and path steps that a rule may name; longer rules are rejected
-MAX_STEPS = 4
 
 
 def url_rules(url: Column) -> Column:
@@ -23,11 +21,11 @@ def url_rules(url: Column) -> Column:
     host = F.lower(F.regexp_extract(url, r"^(?i)[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     steps = F.filter(F.split(F.regexp_extract(url, r"^[^:]+://[^/?#]*([^?#]*)", 1), "/"), lambda s: s != "")
     labels = F.split(host, r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS))),
+    parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda k: F.array_join(F.slice(labels, -k, k), "."))
-    paths = F.transform(F.sequence(F.lit(1), F.least(F.size(steps), F.lit(MAX_STEPS))),
+    paths = F.transform(F.sequence(F.lit(1), F.size(steps)),
                         lambda k: F.concat_ws("/", host, F.array_join(F.slice(steps, 1, k), "/")))
-    own = F.array_union(F.array_union(parents, F.array(host)), F.when(F.size(steps) > 0, paths).otherwise(F.array()))
+    own = F.array_union(parents, F.when(F.size(steps) > 0, paths).otherwise(F.array()))
     return F.when(host != "", own).otherwise(F.array().cast("array<string>"))
 
 
@@ -35,9 +33,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """``rule, action, valid_from, valid_to`` from dated ``entries`` (``rule``,
     ``action``, ``listed_at``). An entry holds until the rule's next one, the
     last without end (NULL). Of entries at one time, a block wins; rows with a
-    NULL field are left out."""
+    NULL field are left out. Letter case matters only in a rule's path."""
+    host = F.regexp_extract("rule", "^[^/]*", 0)
+    rule = F.concat(F.lower(host), F.substr("rule", F.length(host) + 1))
     once = (entries.where(F.col("rule").isNotNull() & F.col("listed_at").isNotNull() & F.col("action").isin(BLOCK, RELEASE))
-                   .groupBy(F.lower("rule").alias("rule"), "listed_at").agg(F.min("action").alias("action")))
+                   .groupBy(rule.alias("rule"), "listed_at").agg(F.min("action").alias("action")))
     following = F.lead("listed_at").over(Window.partitionBy("rule").orderBy("listed_at"))
     return once.select("rule", "action", F.col("listed_at").alias("valid_from"), following.alias("valid_to"))
 

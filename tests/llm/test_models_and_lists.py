@@ -102,6 +102,17 @@ def test_url_lists(spark):
     assert {r["page_id"]: r["blocked"] for r in got.collect()} == {c[0]: c[3] for c in captures}
 
 
+def test_deep_rules_and_paths_with_capitals_apply(spark):
+    day = dt.datetime(2024, 1, 1)
+    rules = ["example.org/1/2/3/4/5/6", "b.c.d.e.f.g.example.net", "Example.com/Docs"]
+    urls = {"http://example.org/1/2/3/4/5/6/7": True, "http://example.org/1/2/3/4/5": False, "http://a.b.c.d.e.f.g.example.net/": True,
+            "http://c.d.e.f.g.example.net/": False, "http://example.com/Docs/x": True, "http://example.com/docs/x": False}
+    got = url_lists.judge_captures(
+        spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id bigint, url string, fetched_at timestamp"),
+        spark.createDataFrame([(r, "block", day) for r in rules], "rule string, action string, listed_at timestamp"))
+    assert {r["url"]: r["blocked"] for r in got.collect()} == urls
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 100), ("a", "x", "2", 5), ("a", "y", "3", 10), ("b", "x", "4", 15)],
                                    "domain string, lang string, source string, capacity bigint")
