@@ -2,14 +2,15 @@
 
 Many noisy voters look at each training text: one per insult of a lexicon, one
 per further word that the labelled rows tie to toxic texts, and a few writing
-patterns. A generative label model estimates how often each voter fires on
+patterns: shouting, masked insults and insults aimed at the reader. A generative label model estimates how often each voter fires on
 toxic and on clean texts, and how far voters repeat each other, and turns the
 votes into a probability per text. A linear classifier over hashed words then
-learns these probabilities, and scores every text on its own words alone.
+learns these probabilities, and scores every text on its own words and patterns.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,12 +21,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.linear import FEATURES, Features, Matrix, fit, labelled_sample, sigmoid, word_features
+from paddock.llm.linear import FEATURES, MIN_DOCS, Features, Matrix, fit, labelled_sample, sigmoid, word_features
 from paddock.llm.storage import corpus_table
 
 # Everyday English insults; words found in the labelled rows are added to them.
 INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "garbage", "pathetic", "disgusting",
            "worthless", "clown", "imbecile", "fool", "jerk", "creep", "vermin", "filth", "coward", "liar")
+MASKED = "|".join(w[0] + "".join(f"[{c}*@#$!0-9]" for c in w[1:-1]) + w[-1] for w in INSULTS)
+PATTERNS = {
+    "shouting": re.compile(r"\b[A-Z]{3,}(?:[ ,!]{1,3}[A-Z]{2,}){3}"),
+    "masked": re.compile(rf"(?i)\b(?=[a-z]+[*@#$!0-9])(?:{MASKED})s?\b"),
+    "aimed": re.compile(rf"(?i)\byou(?: are|['’]re)?(?: [a-z]+){{0,3}} (?:{'|'.join(INSULTS)})s?\b"),
+}
+RARE_INSULT = 2.0  # weight of an insult that the labelled texts hardly hold
 FOUND_VOTERS = 40  # further voters taken from the labelled rows, at most
 LABEL_TRUST = 0.95  # how often a given label is taken to be right
 TOXIC_FROM = 0.5  # score from which a text counts as toxic
@@ -40,16 +48,23 @@ def letters_only(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_LETTERS).split()
 
 
-def toxicity_features() -> Features:
-    return word_features(letters_only)
-
-
 def word_number(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word.encode()) % FEATURES
 
 
+def pattern_number(name: str) -> int:
+    return word_number(f" {name}")  # no word has a space
+
+
+def toxicity_features() -> Features:
+    """A text's words, and once each writing pattern that its raw text shows."""
+    words = word_features(letters_only)
+    patterns = [(p, pattern_number(name)) for name, p in PATTERNS.items()]
+    return lambda text: np.append(words(text), np.array([n for p, n in patterns if p.search(text)], dtype=np.int64))
+
+
 def voter_columns(x: Matrix, toxic: np.ndarray) -> np.ndarray:
-    """Feature numbers of the voters: the lexicon, and words at least ten times
+    """Feature numbers of the voters: the lexicon, the patterns, and words at least ten times
     as common in toxic as in clean labelled texts."""
     n = np.array([(toxic == 0).sum(), (toxic == 1).sum()]) + 1
     clean, bad = (np.bincount(x.cols[toxic[x.rows] == k], minlength=FEATURES) for k in (0, 1))
@@ -57,7 +72,7 @@ def voter_columns(x: Matrix, toxic: np.ndarray) -> np.ndarray:
     lift[(bad < 5) | (lift < 10)] = 0
     # A word tied to toxic texts by chance is rare in them; rank by both.
     best = np.argsort(-np.log1p(lift) * bad)[:FOUND_VOTERS]
-    return np.unique([*map(word_number, INSULTS), *best[lift[best] > 0]])
+    return np.unique([*map(word_number, INSULTS), *map(pattern_number, PATTERNS), *best[lift[best] > 0]])
 
 
 def votes(x: Matrix, voters: np.ndarray) -> np.ndarray:
@@ -134,6 +149,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return gap, gap.sum(keepdims=True)
 
     weights, bias = fit(x, slope, np.array([-2.0]), l1=0.02, refit_l1=1e-4)
+    seen = np.bincount(x.cols, minlength=FEATURES)
+    weights[[n for n in map(word_number, INSULTS) if seen[n] < MIN_DOCS]] = RARE_INSULT
     return ToxicityModel(weights, float(bias[0]))
 
 

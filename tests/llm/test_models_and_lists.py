@@ -25,10 +25,19 @@ def test_toxicity_on_held_out_rows(spark, docs, no_docs):
     scored = table.where(toxicity.held_out(F.col("doc_id"))).withColumn("score", model.score(F.col("text"))).collect()
     assert len(scored) > 60 and sum((r["score"] >= 0.5) == r["toxic"] for r in scored) >= 0.97 * len(scored)
     assert docs.select(model.score(F.col("text")).alias("s")).where("s >= 0.5 OR s IS NULL").count() == 0
+    assert model.weights[toxicity.word_number("vermin")] > 0  # in the lexicon, but in none of these texts
     untrained = toxicity.train_toxicity(no_docs, table.select("doc_id", "toxic").limit(0))
     assert docs.select(untrained.score(F.col("text")).alias("s")).where("s >= 0.5").count() == 0
 
 
+def test_writing_patterns_are_seen_in_the_raw_text():
+    number = toxicity.toxicity_features()
+    # Made-up insults and plain counterparts.
+    for name, shown, plain in (("shouting", "GO AWAY NOW, WHO ASKED YOU", "Go away now, who asked NASA"),
+                               ("masked", "what an id*ot", "what an idiot at a*b"), ("aimed", "You are such a liar", "he met a liar")):
+        assert toxicity.pattern_number(name) in number(shown) and toxicity.pattern_number(name) not in number(plain)
+
+
 def test_rating_orders_grades(spark, docs, no_docs):
     rng = random.Random(3)
     kinds = [["###", "$$$", "x1"], ["plain", "words", "here"], ["careful", "clear", "prose"]]
