@@ -7,17 +7,22 @@ beside its equals and no document is ever needed whole in one place:
    has too, and sum the counts per document. Most documents fall short of the
    share that any link needs and are done.
 2. The others sort their shingles from rare to common. Two linked documents
-   must share one near the start, so those few make the candidate pairs.
+   must share one near the start, so those few make the candidate pairs. How
+   near depends on both sizes: the closer they are, the more must be shared.
+   Documents therefore look for partners of each size class apart, and those
+   with too many shingles of their own for a class find none there.
 3. Per fragment, count the overlap of each candidate pair, and sum per pair.
 
 Documents with equal shingle sets count as one. Links are only needed between
-different groups: after every document has met the smallest one it shares a
-rare shingle with, pairs inside a group are skipped, so a large group of near
-copies costs no more than its size. No link between groups is skipped.
+different groups: every document first meets the most typical ones it shares a
+rare shingle with, and then pairs inside a group are skipped, so a large group
+of near copies costs little more than its size. No link between groups is
+skipped.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +38,7 @@ from paddock.plans.graphs import connected_components
 SHINGLE = 5
 PERCENT = 75  # of the union that two linked documents share at least
 FRAGMENTS = 8  # parts in which the overlap of a pair is counted
+SIZE_STEP = 1.05  # largest set of a size class by its smallest
 
 
 def shingles(text: bytes | None, known: WordHashes) -> np.ndarray:
@@ -46,6 +52,42 @@ def least_overlap(n: np.ndarray | int) -> np.ndarray | int:
     return -(-n * PERCENT // 100)
 
 
+def size_class(n: int) -> int:
+    return int(math.log(n) / math.log(SIZE_STEP) + 1e-9)
+
+
+def search_keys(n: int, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two arrays of keys for a set of ``n`` shingles: where it looks for
+    partners of its own or a larger size class, and where those of its own or a
+    smaller one look for it. Of two sets that link, the second keys of one hold
+    a first key of the other. After each array comes how many shared shingles
+    are left from each key on. ``shared`` has the shingles that other sets have
+    too, the rarest first.
+
+    Sets of sizes n and m link if they share PERCENT / (100 + PERCENT) of n + m,
+    so one of them is among the first n + 1 less that number. Shingles that
+    nobody shares come first and find no partner.
+    """
+    own, alone = size_class(n), n - len(shared)
+    least = least_overlap(n)
+    up, down = [shared[:0]], [shared[:0]]
+    left = np.arange(len(shared), 0, -1)
+    up_left, down_left = [left[:0]], [left[:0]]
+    for other in range(size_class(least), size_class(100 * n // PERCENT) + 1):
+        size = max(least, int(SIZE_STEP ** other))
+        first = n + 1 + -PERCENT * (n + size) // (100 + PERCENT) - alone
+        if first > 0:
+            pair = (min(own, other) << 10 | max(own, other)) * 0x9E3779B97F4A7C15 % (1 << 64)
+            keys = (shared[:first] ^ np.uint64(pair)) * np.uint64(0xD6E8FEB86659FD93)
+            if other >= own:
+                up.append(keys)
+                up_left.append(left[:first])
+            if other <= own:
+                down.append(keys)
+                down_left.append(left[:first])
+    return tuple(np.concatenate(x) for x in (up, up_left, down, down_left))
+
+
 def set_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and two checksums that tell sets apart."""
 
@@ -114,24 +156,25 @@ def shared_shingles(rows: pd.DataFrame) -> dict[str, np.ndarray]:
 
 
 def from_rare(rows: DataFrame) -> DataFrame:
-    """``doc_id, n, start, fragments`` of each document that can still link:
-    the shingles that candidates must share one of, and all shared shingles by
-    fragment. ``rows`` has each document's shared shingles and its set size ``n``."""
+    """``doc_id, n, typical, fragments`` and the search keys of each document
+    that can still link. ``typical`` is how many documents have each of its
+    shingles on average, and ``fragments`` has its shared shingles. ``rows`` has
+    each document's shared shingles and its set size ``n``."""
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc_id, n, hashes, common in zip(*(batch[c] for c in ("doc_id", "n", "hashes", "common"))):
                 hashes, common = np.frombuffer(hashes, np.uint64), np.frombuffer(common, np.int64)
-                # Shingles that nobody shares come first and find no partner.
-                first = n - least_overlap(n) + 1 - (n - len(hashes))
-                if first > 0:
-                    start = hashes[np.lexsort((hashes, common))[:first]]
+                up, up_left, down, down_left = search_keys(n, hashes[np.lexsort((hashes, common))])
+                if len(up) or len(down):
                     pieces = hashes % np.uint64(FRAGMENTS)
-                    out.append((doc_id, n, start.view(np.int64), [hashes[pieces == k].view(np.int64) for k in range(FRAGMENTS)]))
-            yield pd.DataFrame(out, columns=["doc_id", "n", "start", "fragments"])
+                    out.append((doc_id, n, common.sum() / n, up.view(np.int64), up_left, down.view(np.int64), down_left,
+                                [hashes[pieces == k].view(np.int64) for k in range(FRAGMENTS)]))
+            yield pd.DataFrame(out, columns=["doc_id", "n", "typical", "up", "up_left", "down", "down_left", "fragments"])
 
-    return rows.mapInPandas(order, "doc_id bigint, n bigint, start array<bigint>, fragments array<array<bigint>>")
+    return rows.mapInPandas(order, "doc_id bigint, n bigint, typical double, up array<bigint>, up_left array<bigint>, "
+                                   "down array<bigint>, down_left array<bigint>, fragments array<array<bigint>>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -154,22 +197,37 @@ def groups(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def linked_groups(sets: DataFrame) -> DataFrame:
     """``id, component`` of the documents in ``sets``, over all their links."""
-    starts = sets.select("doc_id", "n", F.explode("start").alias("shingle"))
-    smallest = starts.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    stars = (starts.join(smallest, "shingle").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
-                   .where(F.col("a") < F.col("b")))
+    up, down = (sets.select("doc_id", "n", "typical", F.inline(F.arrays_zip(F.col(side).alias("key"), F.col(f"{side}_left").alias("left"))))
+                for side in ("up", "down"))
+    pair = [F.least("doc_id", "_hub").alias("a"), F.greatest("doc_id", "_hub").alias("b")]
+    hubs = down.groupBy("key").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("_hub"))
+    stars = up.join(hubs, "key").where(F.col("doc_id") != F.col("_hub")).select(*pair).distinct()
     near = stored(linked(stars, sets), "links")
     group = groups(sets, near)
-
-    placed = starts.join(group.withColumnRenamed("id", "doc_id"), "doc_id")
-    mixed = (placed.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                   .where(F.col("_low") < F.col("_high")).select("shingle"))
-    open_ends = stored(placed.join(mixed, "shingle"), "open-ends")
-    a = open_ends.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("_n_a"), F.col("component").alias("_c_a"))
-    b = open_ends.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("_n_b"), F.col("component").alias("_c_b"))
-    sizes_fit = 100 * F.least("_n_a", "_n_b") >= PERCENT * F.greatest("_n_a", "_n_b")
-    across = a.join(b, "shingle").where((F.col("_c_a") < F.col("_c_b")) & sizes_fit).select("a", "b").distinct()
-    return groups(sets, near.unionByName(stored(linked(across, sets), "links-across")))
+    return groups(sets, near.unionByName(stored(linked(across(up, down, group), sets), "links-across")))
+
+
+def across(up: DataFrame, down: DataFrame, group: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that meet at a key and are not in one group yet.
+
+    At each key, the group of the most typical document is the main one. Its
+    documents meet only those of other groups, so they never meet each other.
+    """
+    group = group.withColumnRenamed("id", "doc_id")
+    up, down = (side.join(group, "doc_id") for side in (up, down))
+    span = [F.min("component").alias("_low"), F.max("component").alias("_high")]
+    mixed = (down.groupBy("key").agg(F.max_by("component", F.struct("typical", "doc_id")).alias("_main"), *span)
+                 .join(up.groupBy("key").agg(F.min("component").alias("_low_up"), F.max("component").alias("_high_up")), "key")
+                 .where(F.least("_low", "_low_up") < F.greatest("_high", "_high_up")).select("key", "_main"))
+    mixed = stored(mixed, "mixed-keys")
+    in_main = F.col("component") == F.col("_main")
+    meets = F.when(in_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    side = lambda df, s, tag: df.join(mixed, "key").select(
+        "key", tag.alias("_from_main"), *(F.col(c).alias(f"_{c}_{s}") for c in ("doc_id", "component", "n", "left")))
+    a, b = side(up, "a", in_main), side(down, "b", F.explode(meets))
+    enough = (100 + PERCENT) * F.least("_left_a", "_left_b") >= PERCENT * (F.col("_n_a") + F.col("_n_b"))
+    return (a.join(b, ["key", "_from_main"]).where((F.col("_component_a") != F.col("_component_b")) & enough)
+             .select(F.least("_doc_id_a", "_doc_id_b").alias("a"), F.greatest("_doc_id_a", "_doc_id_b").alias("b")).distinct())
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
