@@ -22,7 +22,6 @@ skipped.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,19 +31,18 @@ from pyspark.sql import functions as F
 
 from paddock.llm.exchange import as_bytes, by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
 from paddock.llm.hashing import WordHashes, run_hashes
+from paddock.llm.links import grouped, partner_classes
 from paddock.llm.storage import corpus_table, stored
-from paddock.plans.graphs import connected_components
 
 SHINGLE = 5
 PERCENT = 75  # of the union that two linked documents share at least
 FRAGMENTS = 8  # parts in which the overlap of a pair is counted
-SIZE_STEP = 1.05  # largest set of a size class by its smallest
 
 
-def shingles(text: bytes | None, known: WordHashes) -> np.ndarray:
+def shingles(text: bytes | None, known: WordHashes, width: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes; a text of fewer words is one shingle."""
     words = known.of((text or b"").lower().split())
-    return np.unique(run_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
+    return np.unique(run_hashes(words, min(width, len(words)))) if len(words) else words
 
 
 def least_overlap(n: np.ndarray | int) -> np.ndarray | int:
@@ -52,10 +50,6 @@ def least_overlap(n: np.ndarray | int) -> np.ndarray | int:
     return -(-n * PERCENT // 100)
 
 
-def size_class(n: int) -> int:
-    return int(math.log(n) / math.log(SIZE_STEP) + 1e-9)
-
-
 def search_keys(n: int, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     """Two arrays of keys for a set of ``n`` shingles: where it looks for
     partners of its own or a larger size class, and where those of its own or a
@@ -68,21 +62,17 @@ def search_keys(n: int, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     so one of them is among the first n + 1 less that number. Shingles that
     nobody shares come first and find no partner.
     """
-    own, alone = size_class(n), n - len(shared)
-    least = least_overlap(n)
     up, down = [shared[:0]], [shared[:0]]
     left = np.arange(len(shared), 0, -1)
     up_left, down_left = [left[:0]], [left[:0]]
-    for other in range(size_class(least), size_class(100 * n // PERCENT) + 1):
-        size = max(least, int(SIZE_STEP ** other))
-        first = n + 1 + -PERCENT * (n + size) // (100 + PERCENT) - alone
+    for is_up, is_down, code, least in partner_classes(n, PERCENT):
+        first = len(shared) + 1 - least
         if first > 0:
-            pair = (min(own, other) << 10 | max(own, other)) * 0x9E3779B97F4A7C15 % (1 << 64)
-            keys = (shared[:first] ^ np.uint64(pair)) * np.uint64(0xD6E8FEB86659FD93)
-            if other >= own:
+            keys = (shared[:first] ^ np.uint64(code)) * np.uint64(0xD6E8FEB86659FD93)
+            if is_up:
                 up.append(keys)
                 up_left.append(left[:first])
-            if other <= own:
+            if is_down:
                 down.append(keys)
                 down_left.append(left[:first])
     return tuple(np.concatenate(x) for x in (up, up_left, down, down_left))
@@ -106,14 +96,14 @@ def set_sizes(docs: DataFrame) -> DataFrame:
         measure, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint")
 
 
-def sent_shingles(docs: DataFrame, ranges: int, short: bool) -> DataFrame:
+def sent_shingles(docs: DataFrame, ranges: int, short: bool, width: int = SHINGLE) -> DataFrame:
     """All shingles by hash range; ``short`` sends half of each hash, which
     overstates what is shared by a little."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for part in text_slices(batches):
-            sets = [shingles(t, known) for t in part["text"]]
+            sets = [shingles(t, known, width) for t in part["text"]]
             if sum(map(len, sets)):
                 sent = by_range(np.repeat(part["doc_id"].to_numpy(np.int64), [*map(len, sets)]), np.concatenate(sets), ranges)
                 if short:
@@ -188,46 +178,11 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.where(100 * F.col("both") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def groups(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``id, component``: the smallest document that links lead to."""
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    both = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return connected_components(sets.select(F.col("doc_id").alias("id")), both)
-
-
 def linked_groups(sets: DataFrame) -> DataFrame:
     """``id, component`` of the documents in ``sets``, over all their links."""
     up, down = (sets.select("doc_id", "n", "typical", F.inline(F.arrays_zip(F.col(side).alias("key"), F.col(f"{side}_left").alias("left"))))
                 for side in ("up", "down"))
-    pair = [F.least("doc_id", "_hub").alias("a"), F.greatest("doc_id", "_hub").alias("b")]
-    hubs = down.groupBy("key").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("_hub"))
-    stars = up.join(hubs, "key").where(F.col("doc_id") != F.col("_hub")).select(*pair).distinct()
-    near = stored(linked(stars, sets), "links")
-    group = groups(sets, near)
-    return groups(sets, near.unionByName(stored(linked(across(up, down, group), sets), "links-across")))
-
-
-def across(up: DataFrame, down: DataFrame, group: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that meet at a key and are not in one group yet.
-
-    At each key, the group of the most typical document is the main one. Its
-    documents meet only those of other groups, so they never meet each other.
-    """
-    group = group.withColumnRenamed("id", "doc_id")
-    up, down = (side.join(group, "doc_id") for side in (up, down))
-    span = [F.min("component").alias("_low"), F.max("component").alias("_high")]
-    mixed = (down.groupBy("key").agg(F.max_by("component", F.struct("typical", "doc_id")).alias("_main"), *span)
-                 .join(up.groupBy("key").agg(F.min("component").alias("_low_up"), F.max("component").alias("_high_up")), "key")
-                 .where(F.least("_low", "_low_up") < F.greatest("_high", "_high_up")).select("key", "_main"))
-    mixed = stored(mixed, "mixed-keys")
-    in_main = F.col("component") == F.col("_main")
-    meets = F.when(in_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    side = lambda df, s, tag: df.join(mixed, "key").select(
-        "key", tag.alias("_from_main"), *(F.col(c).alias(f"_{c}_{s}") for c in ("doc_id", "component", "n", "left")))
-    a, b = side(up, "a", in_main), side(down, "b", F.explode(meets))
-    enough = (100 + PERCENT) * F.least("_left_a", "_left_b") >= PERCENT * (F.col("_n_a") + F.col("_n_b"))
-    return (a.join(b, ["key", "_from_main"]).where((F.col("_component_a") != F.col("_component_b")) & enough)
-             .select(F.least("_doc_id_a", "_doc_id_b").alias("a"), F.greatest("_doc_id_a", "_doc_id_b").alias("b")).distinct())
+    return grouped(sets, up, down, PERCENT, lambda pairs: linked(pairs, sets))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
