@@ -77,9 +77,11 @@ def across(up: DataFrame, down: DataFrame, group: DataFrame, percent: int) -> Da
              .select(F.least("_doc_id_a", "_doc_id_b").alias("a"), F.greatest("_doc_id_a", "_doc_id_b").alias("b")).distinct())
 
 
-def grouped(sets: DataFrame, up: DataFrame, down: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``id, component`` of the documents in ``sets``, over all their links.
+def grouped(sets: DataFrame, first: DataFrame, up: DataFrame, down: DataFrame, percent: int,
+            linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id, component`` of the documents in ``sets``, over all their links: those
+    among the pairs ``first``, and then those across the groups these make.
     ``linked`` returns those of the pairs it is given that are similar enough."""
-    near = stored(linked(with_hubs(up, down)), "links")
+    near = stored(linked(first), "links")
     rest = stored(linked(across(up, down, groups(sets, near), percent)), "links-across")
     return groups(sets, near.unionByName(rest))

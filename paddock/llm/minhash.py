@@ -10,8 +10,10 @@
    or above is less likely than ``MISS``.
 4. The full sets of the pairs that stay decide.
 
-Equal sets count as one, and pairs inside a group are not compared, so large
-groups of copies cost little more than their size.
+Equal sets count as one. Each text first meets the most typical ones in its
+bands, and pairs inside the groups that come of it are not compared. Of the
+others, only pairs with one of their rarest shingles in common can link, so
+large groups of copies cost little more than their size.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 
 from paddock.llm.exchange import as_bytes, marked, meet, range_count, text_slices
 from paddock.llm.hashing import WordHashes
-from paddock.llm.links import grouped, partner_classes
-from paddock.llm.similar import sent_shingles, shared_shingles, shingles
+from paddock.llm.links import grouped, with_hubs
+from paddock.llm.similar import from_rare, sent_shingles, shared_shingles, shingles, sides
 from paddock.llm.storage import corpus_table, stored
 
 SHINGLE = 2
@@ -68,11 +70,11 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def bands(signatures: DataFrame) -> DataFrame:
-    """``doc_id, band, _n``: the bands that several signatures have, and how many."""
+    """``doc_id, key``: the bands that several signatures have."""
     cut = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)),
                       lambda k: F.xxhash64(k, F.substring("signature", k * (4 * BAND) + 1, F.lit(4 * BAND))))
-    all_bands = signatures.select("doc_id", F.explode(cut).alias("band"))
-    return all_bands.join(all_bands.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "band")
+    every = signatures.select("doc_id", F.explode(cut).alias("key"))
+    return every.join(every.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key"), "key")
 
 
 def least_matches() -> list[int]:
@@ -91,13 +93,15 @@ def least_matches() -> list[int]:
 
 
 def likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose signatures leave a link possible."""
+    """The ``pairs`` (``a``, ``b``) with a band in common whose signatures leave
+    a link possible."""
     needed = least_matches()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c]), np.uint32).reshape(-1, HASHES) for c in ("_sign_a", "_sign_b"))
-            left, matches = np.arange(len(batch)), np.zeros(len(batch), dtype=np.int64)
+            left = np.flatnonzero((a == b).reshape(-1, HASHES // BAND, BAND).all(axis=2).any(axis=1))
+            matches = np.zeros(len(batch), dtype=np.int64)
             for k, least in enumerate(needed):
                 span = slice(k * BATCH, (k + 1) * BATCH)
                 matches[left] += (a[left, span] == b[left, span]).sum(axis=1)
@@ -109,43 +113,11 @@ def likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full sets share enough. ``sets`` has each document's
-    set size ``n`` and the ``hashes`` of the shingles that others have too."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own, other = ([np.frombuffer(h, np.uint64) for h in batch[c]] for c in ("_set_a", "_set_b"))
-            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(own, other)], dtype=np.int64)
-            yield batch[(100 + PERCENT) * both >= PERCENT * (batch["_n_a"] + batch["_n_b"])][["a", "b"]]
-
-    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"_n_{c}"), F.col("hashes").alias(f"_set_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a bigint, b bigint")
-
-
-def meeting_keys(sets: DataFrame, shared_bands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where documents of each pair of size classes meet: at the bands they
-    share, unless they have too few shared shingles for any partner there."""
-
-    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        signed_code = lambda code: code - (1 << 64) if code >> 63 else code
-        for batch in batches:
-            rows = []
-            for doc_id, n, left in zip(batch["doc_id"], batch["n"], batch["left"]):
-                open_to = [(up, down, signed_code(code)) for up, down, code, least in partner_classes(n, PERCENT) if left >= least]
-                rows.append((doc_id, n, left, [c for up, _, c in open_to if up], [c for _, down, c in open_to if down]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "left", "up", "down"])
-
-    sizes = sets.select("doc_id", "n", (F.length("hashes") / 8).cast("bigint").alias("left"))
-    placed = sizes.mapInPandas(classes, "doc_id bigint, n bigint, left bigint, up array<bigint>, down array<bigint>")
-    typical = shared_bands.groupBy("doc_id").agg(F.sum("_n").cast("double").alias("typical"), F.collect_list("band").alias("bands"))
-    placed = stored(placed.join(typical, "doc_id"), "band-mates")
-
-    def side(name: str) -> DataFrame:
-        spread = placed.select("doc_id", "n", "left", "typical", "bands", F.explode(name).alias("_code"))
-        return (spread.select("doc_id", "n", "left", "typical", "_code", F.explode("bands").alias("_band"))
-                      .select("doc_id", "n", "left", "typical", F.xxhash64("_band", "_code").alias("key")))
-
-    return side("up"), side("down")
+    """The ``pairs`` whose full sets share enough."""
+    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"_n_{c}"), F.flatten("fragments").alias(f"_set_{c}"))
+    both = F.size(F.array_intersect("_set_a", "_set_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+                 .where((100 + PERCENT) * both >= PERCENT * (F.col("_n_a") + F.col("_n_b"))).select("a", "b"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -165,10 +137,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rest = marked(texts, able).where("_maybe").join(able, "doc_id").dropDuplicates(["doc_id"])
     ranges = range_count(rest)
     shared = meet(sent_shingles(rest, ranges, short=False, width=SHINGLE), shared_shingles, ranges, ("hashes", "common"))
-    sets = stored(shared.join(able, "doc_id").select("doc_id", "n", "hashes"), "shared-sets")
+    sets = stored(from_rare(shared.join(able, "doc_id"), PERCENT), "shared-sets")
 
-    up, down = meeting_keys(sets, shared_bands)
-    group = grouped(sets, up, down, PERCENT, lambda pairs: confirmed(likely(pairs, firsts), sets))
+    at_bands = shared_bands.join(sets.select("doc_id", "typical"), "doc_id")
+    group = grouped(sets, with_hubs(at_bands, at_bands), *sides(sets), PERCENT, lambda pairs: confirmed(likely(pairs, firsts), sets))
     named = (firsts.withColumnRenamed("doc_id", "id").join(group, "id", "left")
                    .select(*alike, F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.exchange import as_bytes, by_range, marked, meet, range_count, text_slices, unpacked, unpacked_docs
 from paddock.llm.hashing import WordHashes, run_hashes
-from paddock.llm.links import grouped, partner_classes
+from paddock.llm.links import grouped, partner_classes, with_hubs
 from paddock.llm.storage import corpus_table, stored
 
 SHINGLE = 5
@@ -50,7 +50,7 @@ def least_overlap(n: np.ndarray | int) -> np.ndarray | int:
     return -(-n * PERCENT // 100)
 
 
-def search_keys(n: int, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+def search_keys(n: int, shared: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     """Two arrays of keys for a set of ``n`` shingles: where it looks for
     partners of its own or a larger size class, and where those of its own or a
     smaller one look for it. Of two sets that link, the second keys of one hold
@@ -58,14 +58,14 @@ def search_keys(n: int, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     are left from each key on. ``shared`` has the shingles that other sets have
     too, the rarest first.
 
-    Sets of sizes n and m link if they share PERCENT / (100 + PERCENT) of n + m,
+    Sets of sizes n and m link if they share percent / (100 + percent) of n + m,
     so one of them is among the first n + 1 less that number. Shingles that
     nobody shares come first and find no partner.
     """
     up, down = [shared[:0]], [shared[:0]]
     left = np.arange(len(shared), 0, -1)
     up_left, down_left = [left[:0]], [left[:0]]
-    for is_up, is_down, code, least in partner_classes(n, PERCENT):
+    for is_up, is_down, code, least in partner_classes(n, percent):
         first = len(shared) + 1 - least
         if first > 0:
             keys = (shared[:first] ^ np.uint64(code)) * np.uint64(0xD6E8FEB86659FD93)
@@ -145,7 +145,7 @@ def shared_shingles(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     return {"docs": docs[common > 1], "hashes": hashes[common > 1], "common": common[common > 1]}
 
 
-def from_rare(rows: DataFrame) -> DataFrame:
+def from_rare(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n, typical, fragments`` and the search keys of each document
     that can still link. ``typical`` is how many documents have each of its
     shingles on average, and ``fragments`` has its shared shingles. ``rows`` has
@@ -156,7 +156,7 @@ def from_rare(rows: DataFrame) -> DataFrame:
             out = []
             for doc_id, n, hashes, common in zip(*(batch[c] for c in ("doc_id", "n", "hashes", "common"))):
                 hashes, common = np.frombuffer(hashes, np.uint64), np.frombuffer(common, np.int64)
-                up, up_left, down, down_left = search_keys(n, hashes[np.lexsort((hashes, common))])
+                up, up_left, down, down_left = search_keys(n, hashes[np.lexsort((hashes, common))], percent)
                 if len(up) or len(down):
                     pieces = hashes % np.uint64(FRAGMENTS)
                     out.append((doc_id, n, common.sum() / n, up.view(np.int64), up_left, down.view(np.int64), down_left,
@@ -178,11 +178,11 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.where(100 * F.col("both") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def linked_groups(sets: DataFrame) -> DataFrame:
-    """``id, component`` of the documents in ``sets``, over all their links."""
+def sides(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The search keys of all documents in ``sets``, one per row."""
     up, down = (sets.select("doc_id", "n", "typical", F.inline(F.arrays_zip(F.col(side).alias("key"), F.col(f"{side}_left").alias("left"))))
                 for side in ("up", "down"))
-    return grouped(sets, up, down, PERCENT, lambda pairs: linked(pairs, sets))
+    return up, down
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -201,7 +201,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rest = marked(texts, able).where("_maybe").join(able, "doc_id").dropDuplicates(["doc_id"])
     shared = meet(sent_shingles(rest, ranges, short=False), shared_shingles, ranges, ("hashes", "common"))
     sets = stored(from_rare(shared.join(able, "doc_id")), "shared-sets")
-    group = linked_groups(sets).select(F.col("id").alias("first"), "component")
+    up, down = sides(sets)
+    group = grouped(sets, with_hubs(up, down), up, down, PERCENT, lambda pairs: linked(pairs, sets)).select(F.col("id").alias("first"), "component")
     named = firsts.join(group, "first", "left").select(*alike, F.coalesce("component", "first").alias("component"))
     return (sizes.join(named, alike, "left")
                  .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
