@@ -26,7 +26,7 @@ from paddock.llm.storage import corpus_table, stored
 
 MIN_DOCS = 10  # of a language that a term must occur in
 TOP_TERMS = 10
-COUNTS_AT_ONCE = 400_000  # distinct (source, term) counts that a task holds
+COUNTS_AT_ONCE = 800_000  # distinct (source, term) counts that a task holds
 COUNTS_PER_BLOCK = 1_000_000  # matrix cells with a count in one block, about
 CELLS_AT_ONCE = 4_000_000  # pairs of cells compared at a time
 
@@ -36,33 +36,32 @@ TO_TERMS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 els
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, n, docs``: occurrences, and documents with the term.
-    The empty term counts the documents of each source. NULLs count as ""."""
 
-    def rows(counts: dict) -> pd.DataFrame:
-        out = [(*group, term, n, docs) for group, (ns, ds) in counts.items() for (term, n), docs in zip(ns.items(), map(ds.get, ns))]
-        return pd.DataFrame(out, columns=["lang", "source", "term", "n", "docs"])
+    Tasks have summed up their own texts, so the rows go straight to where all
+    sources of a term meet."""
+
+    def rows(counts: dict) -> Iterator[pd.DataFrame]:
+        for (lang, source), (ns, seen) in counts.items():
+            yield pd.DataFrame({"lang": lang, "source": source, "term": list(ns), "n": list(ns.values()), "docs": [seen[t] for t in ns]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, held = defaultdict(lambda: (Counter(), Counter())), 0
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                ns, ds = counts[lang, source]
-                own = Counter((text or b"").translate(TO_TERMS).split())
-                before = len(ns)
-                ns[b""] += 0
-                ds[b""] += 1
-                ns.update(own)
-                ds.update(own.keys())
-                held += len(ns) - before
+                ns, seen = counts[lang, source]
+                terms = (text or b"").translate(TO_TERMS).split()
+                held -= len(ns)
+                ns.update(terms)
+                seen.update(set(terms))
+                held += len(ns)
                 if held > COUNTS_AT_ONCE:
-                    yield rows(counts)
+                    yield from rows(counts)
                     counts.clear()
                     held = 0
-        yield rows(counts)
+        yield from rows(counts)
 
-    named = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), "text")
-    found = as_bytes(named).mapInPandas(count, "lang string, source string, term binary, n bigint, docs bigint")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    found = as_bytes(docs).mapInPandas(count, "lang string, source string, term binary, n bigint, docs bigint")
+    return found.repartition("term", "lang").groupBy("term", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -145,12 +144,12 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_T
     all its sources are 0 apart. NULL ``lang``, ``source`` and ``text`` count
     as "". Repeated rows count as often as they occur.
     """
-    counts = stored(term_counts(docs), "term-counts")
-    groups = counts.where(F.length("term") == 0).select("lang", "source")
+    docs = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), "text")
+    groups = docs.select("lang", "source").distinct()
     # One row per term: the column of its counts, and the language's own count.
-    terms = stored(counts.where(F.length("term") > 0).groupBy("lang", "term")
-                         .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("cells"))
-                         .where(F.col("docs") >= min_docs).select("lang", "term", "n", "cells"), "term-columns")
+    terms = stored(term_counts(docs).groupBy("term", "lang")
+                   .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("cells"))
+                   .where(F.col("docs") >= min_docs).select("lang", "term", "n", "cells"), "term-columns")
     langs = terms.groupBy("lang").agg((F.sum("n") + 2 * F.count(F.lit(1))).alias("lang_total"), F.count(F.lit(1)).alias("n_terms"))
     cells = terms.select("lang", "term", F.col("n").alias("lang_n"), F.inline("cells"))
     sizes = cells.groupBy("lang", "source").agg(F.sum("n").alias("n"))
@@ -166,7 +165,7 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_T
     sums = stored(sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), "source-pairs")
     pairs = sums.unionByName(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
 
-    price = lambda n, total: F.expr(f"1 + CAST({n} + 2 AS DECIMAL(20, 0)) * 1000000000 div {total}")
+    price = lambda n, total: F.expr(f"1 + ({n} + 2) * 31250 div {total} * 32000 + ({n} + 2) * 31250 % {total} * 32000 div {total}")
     used = (cells.join(groups, ["lang", "source"])
                  .select("lang", "source", F.decode("term", "UTF-8").alias("item"), price("n", "total").alias("p"), price("lang_n", "lang_total").alias("q"))
                  .where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div (p + q)").alias("value")))
