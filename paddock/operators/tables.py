@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_per_key
+from paddock.session import stored
 
 
 class DuplicateKeyError(ValueError):
@@ -109,7 +110,7 @@ def _touched(df: DataFrame, partition_by: str) -> list:
 
 def _rewrite(spark: SparkSession, rows: DataFrame, table: str, partition_by: str) -> None:
     columns = spark.table(table).columns
-    with _dynamic_overwrite(spark):
+    with _dynamic_overwrite(rows.sparkSession):
         rows.select(*columns).repartition(partition_by).write.insertInto(table, overwrite=True)
 
 
@@ -170,6 +171,21 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition
     _rewrite(spark, rows, table, partition_by)
 
 
+def replace_listed(spark: SparkSession, df: DataFrame, table: str, partition_by: str, listed: DataFrame) -> None:
+    """Make ``df`` the whole content of the partitions in ``listed`` (one row
+    per value of ``partition_by``). Those that ``df`` has no rows of go, which an
+    overwrite alone would not do. Other partitions keep their files.
+
+    The values to drop go through the driver, as the catalog takes them one by
+    one; there are no more than partitions.
+    """
+    rows = stored(df.select(*spark.table(table).columns), "replaced-partitions")
+    there = rows.select(partition_by).distinct()
+    empty = listed.join(there, listed[partition_by].eqNullSafe(there[partition_by]), "left_anti")
+    drop_partitions(spark, table, partition_by, [r[0] for r in empty.collect()])
+    _rewrite(spark, rows, table, partition_by)
+
+
 def drop_partitions(spark: SparkSession, table: str, partition_by: str, values: Sequence) -> None:
     """Drop the listed partitions if they exist, in one catalog statement."""
     if not values or not table_exists(spark, table):
@@ -184,6 +200,8 @@ def append_rows(df: DataFrame, table: str, partition_by: str) -> None:
 
 
 def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
     if isinstance(v, (int, float)):
         return repr(v)
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"

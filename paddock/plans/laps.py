@@ -206,6 +206,35 @@ def pit_stop_outliers(stops: DataFrame, races: DataFrame, factor: float = 3.0) -
                          (F.col("milliseconds") / F.col("season_median_ms")).alias("ratio")))
 
 
+def circuit_pit_loss(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit and season, the mean race time a pit stop costs: its lap and
+    the next one against twice the driver's clean pace in that race.
+
+    Stops without both laps, a clean pace, or a season and circuit are left out.
+    """
+    own = Window.partitionBy(*RACE_DRIVER).orderBy("lap")
+    both = laps.select(*RACE_DRIVER, "lap", (F.col("milliseconds") + F.when(F.lead("lap").over(own) == F.col("lap") + 1,
+                                                                            F.lead("milliseconds").over(own))).alias("_two_ms"))
+    losses = (stops.select(*RACE_DRIVER, "lap").distinct().join(both.where("_two_ms IS NOT NULL"), [*RACE_DRIVER, "lap"])
+                   .join(clean_lap_pace(laps, stops), list(RACE_DRIVER))
+                   .select("race_id", (F.col("_two_ms") - 2 * F.col("clean_mean_ms")).alias("_loss")))
+    return (losses.join(races.select("race_id", "race_year", "circuit_id").where("race_year IS NOT NULL AND circuit_id IS NOT NULL"), "race_id")
+                  .groupBy("circuit_id", "race_year").agg(F.count(F.lit(1)).alias("stop_laps"), F.avg("_loss").alias("mean_loss_ms")))
+
+
+def neutralised_periods(laps: DataFrame) -> DataFrame:
+    """Runs of two or more laps on which the whole field was slow: the lap's
+    median time is at least 1.2 times the median of the race's laps."""
+    per_lap = (laps.where(F.col("milliseconds").isNotNull()).groupBy("race_id", "lap").agg(F.median("milliseconds").alias("lap_ms")))
+    race = per_lap.groupBy("race_id").agg(F.median("lap_ms").alias("race_ms"))
+    slow = per_lap.join(race, "race_id").where(5 * F.col("lap_ms") >= 6 * F.col("race_ms"))
+    # Consecutive lap numbers less their place among the slow laps are equal.
+    run = F.col("lap") - F.row_number().over(Window.partitionBy("race_id").orderBy("lap"))
+    return (slow.withColumn("_run", run).groupBy("race_id", "_run")
+                .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), (F.avg("lap_ms") / F.first("race_ms")).alias("slowdown"))
+                .where("last_lap > first_lap").drop("_run"))
+
+
 # Reference SQL (DuckDB dialect, feed tables as views under their names).
 
 _LAPS = "WITH" + CURRENT_LAPS_CTE + "\n"
@@ -304,3 +333,30 @@ SELECT t.race_id, t.driver_id, t.stop, t.race_year, t.milliseconds, m.season_med
        t.milliseconds / m.season_median_ms AS ratio
 FROM timed t JOIN med m USING (race_year)
 WHERE t.milliseconds > 3 * m.season_median_ms"""
+
+CIRCUIT_PIT_LOSS_SQL = "WITH" + CURRENT_LAPS_CTE + "," + CURRENT_STOPS_CTE + """,
+clean AS (
+  SELECT race_id, driver_id, avg(milliseconds) AS ms FROM current_laps l
+  WHERE lap <> 1 AND milliseconds IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM current_stops s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND l.lap IN (s.lap, s.lap + 1))
+  GROUP BY ALL)
+SELECT r.circuitId AS circuit_id, r.year AS race_year, count(*) AS stop_laps,
+       avg(a.milliseconds + b.milliseconds - 2 * c.ms) AS mean_loss_ms
+FROM (SELECT DISTINCT race_id, driver_id, lap FROM current_stops) s
+JOIN current_laps a ON a.race_id = s.race_id AND a.driver_id = s.driver_id AND a.lap = s.lap
+JOIN current_laps b ON b.race_id = s.race_id AND b.driver_id = s.driver_id AND b.lap = s.lap + 1
+JOIN clean c ON c.race_id = s.race_id AND c.driver_id = s.driver_id
+JOIN races r ON r.raceId = s.race_id
+WHERE a.milliseconds IS NOT NULL AND b.milliseconds IS NOT NULL AND r.year IS NOT NULL AND r.circuitId IS NOT NULL
+GROUP BY ALL"""
+
+NEUTRALISED_PERIODS_SQL = "WITH" + CURRENT_LAPS_CTE + """,
+per_lap AS (SELECT race_id, lap, median(milliseconds) AS ms FROM current_laps WHERE milliseconds IS NOT NULL GROUP BY ALL),
+slow AS (
+  SELECT p.race_id, p.lap, p.ms, r.ms AS race_ms
+  FROM per_lap p JOIN (SELECT race_id, median(ms) AS ms FROM per_lap GROUP BY race_id) r USING (race_id)
+  WHERE 5 * p.ms >= 6 * r.ms),
+starts AS (SELECT race_id, lap FROM slow a WHERE NOT EXISTS (SELECT 1 FROM slow b WHERE b.race_id = a.race_id AND b.lap = a.lap - 1)),
+periods AS (SELECT s.*, (SELECT max(lap) FROM starts t WHERE t.race_id = s.race_id AND t.lap <= s.lap) AS first_lap FROM slow s)
+SELECT race_id, first_lap, max(lap) AS last_lap, avg(ms) / min(race_ms) AS slowdown
+FROM periods GROUP BY race_id, first_lap HAVING count(*) > 1"""

@@ -70,6 +70,29 @@ def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
                        position_points("position").alias("calculated_points"), *extra))
 
 
+def merged_scores(rows: DataFrame) -> DataFrame:
+    """The scored table as merging each drop's ``scored_rows`` leaves it.
+
+    Per (race_id, driver_id): season, team and driver name from the first
+    drop that scored the pair, position and points from the latest one;
+    rows never leave, so a finish later corrected out of the top ten
+    keeps its old values. updated_date is set when a later drop matched.
+    """
+    first = F.struct("team_name", "driver_name")
+    last = F.struct("position", "points", "calculated_points")
+    now = F.current_timestamp()
+    # The season is a property of the race in the one races snapshot, so
+    # it can join the grouping key; a filter on seasons then reaches the
+    # races scan instead of waiting for the aggregate.
+    merged = rows.groupBy("race_id", "driver_id", "race_year").agg(
+        F.min_by(first, "file_date").alias("f"), F.max_by(last, "file_date").alias("l"),
+        F.count(F.lit(1)).alias("versions"))
+    return merged.select(
+        "race_year", "f.team_name", "driver_id", "f.driver_name", "race_id",
+        "l.position", "l.points", "l.calculated_points", now.alias("created_date"),
+        F.when(F.col("versions") > 1, now).cast("timestamp").alias("updated_date"))
+
+
 def listing_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
                  drivers: DataFrame, constructors: DataFrame, max_position: int = 10) -> DataFrame:
     """Top-ten finishes with season, team, driver, stored points and score.

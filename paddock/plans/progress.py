@@ -78,6 +78,53 @@ def championship_leader_by_round(race_results: DataFrame, race_dates: DataFrame)
                     .select("race_year", "race_id", "driver_id", F.col("total").alias("points")))
 
 
+def carried_totals(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
+    """Every driver's points and wins so far after every race of a season.
+
+    A total holds until the driver's next race, so each is spread over the
+    races in between; no season is walked through in one task. ``started``
+    marks the races the driver had a row in.
+    """
+    entries = (race_results.select("race_id", "driver_id", "points", "position").join(race_order(race_results, race_dates), "race_id")
+                           .withColumn("_season", F.coalesce("race_year", F.lit(0))))
+    own = Window.partitionBy("_season", "driver_id").orderBy("race_ord")
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+    last = entries.groupBy("_season").agg(F.max("race_ord").alias("_last"))
+    return (entries.select("_season", "race_year", "driver_id", F.col("race_ord").alias("_from"), F.lead("race_ord").over(own).alias("_next"),
+                           F.sum(F.col("points").cast("double")).over(so_far).alias("points_so_far"),
+                           F.count(F.when(F.col("position") == 1, True)).over(so_far).alias("wins_so_far"))
+                   .join(last, "_season")
+                   .withColumn("race_ord", F.explode(F.sequence("_from", F.coalesce(F.col("_next") - 1, "_last"))))
+                   .select("_season", "race_year", "race_ord", "driver_id", "points_so_far", "wins_so_far",
+                           (F.col("race_ord") == F.col("_from")).alias("started")))
+
+
+def _race_ids(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
+    return race_order(race_results, race_dates).select(F.coalesce("race_year", F.lit(0)).alias("_season"), "race_ord", "race_id")
+
+
+def season_rank_progression(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
+    """Each entrant's dense rank in the season right after each race they
+    started, among all who have started so far: by points (NULL last), then wins."""
+    standing = Window.partitionBy("_season", "race_ord").orderBy(F.col("points_so_far").desc_nulls_last(), F.desc("wins_so_far"))
+    ranked = carried_totals(race_results, race_dates).withColumn("rank_after", F.dense_rank().over(standing)).where("started")
+    return (ranked.join(_race_ids(race_results, race_dates), ["_season", "race_ord"])
+                  .select("race_year", "race_id", "driver_id", "points_so_far", "wins_so_far", "rank_after"))
+
+
+def season_points_gap(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
+    """After every race, the two greatest totals of the season and their gap;
+    NULL where there are fewer totals. Races without a season are left out."""
+    best = Window.partitionBy("_season", "race_ord").orderBy(F.desc("points_so_far"))
+    top = (carried_totals(race_results, race_dates).where("race_year IS NOT NULL AND points_so_far IS NOT NULL")
+           .withColumn("_n", F.row_number().over(best)).where("_n <= 2").groupBy("_season", "race_ord")
+           .agg(F.max("points_so_far").alias("leader_points"), F.max(F.when(F.col("_n") == 2, F.col("points_so_far"))).alias("second_points")))
+    races = _race_ids(race_results.where("race_year IS NOT NULL"), race_dates)
+    return (races.join(top, ["_season", "race_ord"], "left")
+                 .select(F.col("_season").alias("race_year"), "race_id", "leader_points", "second_points",
+                         (F.col("leader_points") - F.col("second_points")).alias("gap")))
+
+
 # Reference SQL (DuckDB dialect, feed tables as views under their names).
 
 POINTS_PROGRESSION_SQL = RACE_RESULTS_SQL + """
@@ -88,14 +135,16 @@ SELECT race_year, race_id, driver_id,
          AS cumulative_points
 FROM race_results"""
 
-# Brute force: every driver's total after every race of the season.
-CHAMPIONSHIP_LEADER_BY_ROUND_SQL = RACE_RESULTS_SQL + """,
+_SEASON_RACES = """,
 season_races AS (
   SELECT race_year, race_id,
          row_number() OVER (PARTITION BY race_year ORDER BY race_date_text NULLS LAST, race_id) AS ord
   FROM (SELECT DISTINCT race_year, race_id, race_date_text FROM race_results) t),
 dated AS (SELECT d.*, r.ord FROM race_results d
-          JOIN season_races r ON d.race_id = r.race_id AND d.race_year IS NOT DISTINCT FROM r.race_year),
+          JOIN season_races r ON d.race_id = r.race_id AND d.race_year IS NOT DISTINCT FROM r.race_year)"""
+
+# Brute force: every driver's total after every race of the season.
+CHAMPIONSHIP_LEADER_BY_ROUND_SQL = RACE_RESULTS_SQL + _SEASON_RACES + """,
 totals AS (
   SELECT r.race_year, r.race_id, d.driver_id,
          coalesce(sum(CAST(d.points AS DOUBLE)), 0) AS total
@@ -105,3 +154,20 @@ totals AS (
 SELECT race_year, race_id, driver_id, total AS points FROM (
   SELECT *, max(total) OVER (PARTITION BY race_year, race_id) AS best FROM totals) t
 WHERE total = best"""
+
+_TOTALS_SO_FAR = _SEASON_RACES + """,
+so_far AS (
+  SELECT r.race_year, r.race_id, d.driver_id, sum(CAST(d.points AS DOUBLE)) AS points_so_far,
+         count(CASE WHEN d.position = 1 THEN 1 END) AS wins_so_far, bool_or(d.race_id = r.race_id) AS started
+  FROM season_races r JOIN dated d ON d.race_year IS NOT DISTINCT FROM r.race_year AND d.ord <= r.ord
+  GROUP BY r.race_year, r.race_id, d.driver_id)"""
+
+SEASON_RANK_PROGRESSION_SQL = RACE_RESULTS_SQL + _TOTALS_SO_FAR + """
+SELECT race_year, race_id, driver_id, points_so_far, wins_so_far, rank_after FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY race_year, race_id
+                               ORDER BY points_so_far DESC NULLS LAST, wins_so_far DESC) AS rank_after FROM so_far) t
+WHERE started"""
+
+SEASON_POINTS_GAP_SQL = RACE_RESULTS_SQL + _TOTALS_SO_FAR + """,
+tops AS (SELECT race_year, race_id, max(points_so_far, 2) AS top FROM so_far WHERE race_year IS NOT NULL GROUP BY ALL)
+SELECT race_year, race_id, top[1] AS leader_points, top[2] AS second_points, top[1] - top[2] AS gap FROM tops"""

@@ -1,14 +1,18 @@
-"""Input quality: casts of raw text, NULL profiles, quarantine and orphans."""
+"""Input quality: casts of raw text, NULL profiles, quarantine, orphans, faulty
+classifications and conflicting names."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions import UNKNOWN
 from paddock.plans import shape
-from paddock.plans.feed_sql import RESULTS_SQL
+from paddock.plans.feed_sql import CALCULATED_RACE_RESULTS_SQL, RESULTS_SQL
 
 
 def altitude_as_double(untyped_circuits: DataFrame) -> DataFrame:
@@ -93,8 +97,69 @@ def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                          | F.col("missing_constructor"))
 
 
+def race_integrity(results: DataFrame) -> DataFrame:
+    """Races whose stored classification looks wrong, with the kinds of fault:
+    not one winner, shared or missing places, a driver listed twice.
+
+    Counts alone show a hole: with places 1 to n all held, there are n distinct
+    ones. Rows are first counted per place and per driver, so the counts of a
+    race stay few.
+    """
+    places = (results.groupBy("race_id", "position").agg(F.count(F.lit(1)).alias("n")).groupBy("race_id").agg(
+        F.sum(F.when(F.col("position").isNotNull(), F.col("n")).otherwise(0)).alias("classified"),
+        F.sum(F.when(F.col("position") == 1, F.col("n")).otherwise(0)).alias("winners"),
+        F.count(F.when(F.col("position").isNotNull() & (F.col("n") > 1), 1)).alias("shared_positions"),
+        F.greatest(F.coalesce(F.max("position"), F.lit(0)) - F.count(F.when(F.col("position") >= 1, 1)), F.lit(0)).alias("missing_positions")))
+    repeated = (results.where(F.col("driver_id").isNotNull()).groupBy("race_id", "driver_id").agg(F.count(F.lit(1)).alias("n"))
+                       .where("n > 1").groupBy("race_id").agg(F.count(F.lit(1)).alias("repeated_drivers")))
+    return (places.join(repeated, "race_id", "left").fillna(0, ["repeated_drivers"])
+                  .where("winners != 1 OR shared_positions > 0 OR missing_positions > 0 OR repeated_drivers > 0"))
+
+
+@F.pandas_udf(T.StringType())
+def plain_name(names: pd.Series) -> pd.Series:
+    """Names without their letter case, extra white space and ways to store an
+    accent. Spark has no function for the last, and names are few."""
+    return names.map(lambda n: None if n is None else " ".join(unicodedata.normalize("NFC", n.lower()).split()))
+
+
+def driver_name_conflicts(drivers: DataFrame, scored: DataFrame) -> DataFrame:
+    """Drivers whose name another driver has too, however it is spelled. With
+    one spelling, rankings by name merge the group; with several, they split it."""
+    named = drivers.where(F.col("name").isNotNull()).select("driver_id", F.col("name").alias("driver_name"), plain_name("name").alias("_plain"))
+    groups = (named.groupBy("_plain").agg(F.min("driver_id").alias("group_id"), F.countDistinct("driver_id").alias("group_size"),
+                                          F.countDistinct("driver_name").alias("spellings")).where("group_size > 1"))
+    finishes = scored.groupBy("driver_id").agg(F.count(F.lit(1)).alias("scored_finishes"))
+    return (named.join(groups, "_plain").join(finishes, "driver_id", "left").fillna(0, ["scored_finishes"])
+                 .select("driver_id", "driver_name", "group_id", "group_size", "spellings", "scored_finishes"))
+
+
 # Reference SQL (DuckDB dialect, feed tables as views under their names).
 
+RACE_INTEGRITY_REPORT_SQL = RESULTS_SQL + """,
+places AS (SELECT race_id, position, count(*) AS n FROM current_results WHERE position IS NOT NULL GROUP BY ALL),
+faults AS (
+  SELECT race_id, coalesce((SELECT sum(n) FROM places p WHERE p.race_id = r.race_id), 0) AS classified,
+         coalesce((SELECT sum(n) FROM places p WHERE p.race_id = r.race_id AND position = 1), 0) AS winners,
+         (SELECT count(*) FROM places p WHERE p.race_id = r.race_id AND n > 1) AS shared_positions,
+         (SELECT count(*) FROM range(1, 1 + coalesce((SELECT max(position) FROM places p WHERE p.race_id = r.race_id), 0)) t(k)
+          WHERE k NOT IN (SELECT position FROM places p WHERE p.race_id = r.race_id)) AS missing_positions,
+         (SELECT count(*) FROM (SELECT driver_id FROM current_results c WHERE c.race_id = r.race_id AND driver_id IS NOT NULL
+                                GROUP BY driver_id HAVING count(*) > 1) d) AS repeated_drivers
+  FROM (SELECT DISTINCT race_id FROM current_results) r)
+SELECT * FROM faults WHERE winners <> 1 OR shared_positions > 0 OR missing_positions > 0 OR repeated_drivers > 0"""
+
+DRIVER_NAME_CONFLICTS_SQL = CALCULATED_RACE_RESULTS_SQL.rstrip() + r""",
+named AS (
+  SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS driver_name,
+         trim(regexp_replace(nfc_normalize(lower(name.forename || ' ' || name.surname)), '\s+', ' ', 'g')) AS plain
+  FROM drivers WHERE name.forename IS NOT NULL AND name.surname IS NOT NULL),
+groups AS (SELECT plain, min(driver_id) AS group_id, count(*) AS group_size, count(DISTINCT driver_name) AS spellings
+           FROM named GROUP BY plain HAVING count(*) > 1)
+SELECT driver_id, driver_name, group_id, group_size, spellings,
+       (SELECT count(*) FROM calculated_race_results c WHERE c.driver_id = n.driver_id) AS scored_finishes
+FROM named n JOIN groups USING (plain)"""
+
 QUARANTINE_BAD_ROWS_SQL = """
 SELECT file_date, resultId, raceId,
        CASE WHEN TRY_CAST(trim(raceId) AS BIGINT) IS NULL THEN 'bad_race_id'

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock import datasets
 from paddock.plans import (analysis, careers, graphs, laps, models, presentation, progress, quality,
-                           qualifying,
-                           teammates)
+                           qualifying, records, teammates)
 from paddock.plans.state import FeedState
 from paddock.sources.feed import Feed
 
@@ -289,6 +288,59 @@ def championship_leader_by_round(spark: SparkSession, feed_dir: str) -> DataFram
     return progress.championship_leader_by_round(st.race_results(), st.race_dates())
 
 
+def season_rank_progression(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each entrant's championship rank right after each race they started."""
+    st = state(spark, feed_dir)
+    return progress.season_rank_progression(st.race_results(), st.race_dates())
+
+
+def season_points_gap(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The championship leader's points lead after every race."""
+    st = state(spark, feed_dir)
+    return progress.season_points_gap(st.race_results(), st.race_dates())
+
+
+# -- histories and integrity -------------------------------------------------------
+
+def driver_win_streaks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each winning driver's longest run of consecutive wins."""
+    st = state(spark, feed_dir)
+    return records.driver_win_streaks(st.race_results(), st.race_dates())
+
+
+def circuit_lap_records(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every lap that set a circuit's lap record, and the record before it."""
+    st = state(spark, feed_dir)
+    return records.circuit_lap_records(st.lap_times(), st.race_dates())
+
+
+def circuit_pit_loss(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Race time that a pit stop costs, per circuit and season."""
+    st = state(spark, feed_dir)
+    return laps.circuit_pit_loss(st.lap_times(), st.pit_stops(), st.races())
+
+
+def neutralised_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Periods of each race in which the whole field was slowed down."""
+    return laps.neutralised_periods(_laps(spark, feed_dir))
+
+
+def result_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every version of each result with the drops between which it held."""
+    return records.result_versions(state(spark, feed_dir).drop_results())
+
+
+def race_integrity_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Races whose stored classification looks wrong."""
+    return quality.race_integrity(state(spark, feed_dir).results())
+
+
+def driver_name_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drivers whom rankings by name merge or split."""
+    st = state(spark, feed_dir)
+    return quality.driver_name_conflicts(st.drivers(), st.calculated_race_results())
+
+
 # -- graphs ----------------------------------------------------------------------
 
 def driver_pagerank(spark: SparkSession, feed_dir: str) -> DataFrame:

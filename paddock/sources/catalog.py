@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock import datasets
@@ -113,3 +114,16 @@ def layer_inventory(spark: SparkSession, wh: Warehouse,
             rows.append((layer, t.name, part))
     schema = "layer string, table_name string, partition_column string"
     return spark.createDataFrame(rows, schema)
+
+
+def layer_counts(spark: SparkSession, wh: Warehouse,
+                 layers: tuple[str, ...] = ("processed", "presentation")) -> DataFrame:
+    """``layer, table_name, row_count`` of every table in the listed layers."""
+    out = spark.createDataFrame([], "layer string, table_name string, row_count bigint")
+    for layer in layers:
+        db = wh.database(layer)
+        names = [t.name for t in spark.catalog.listTables(db) if not t.isTemporary] if spark.catalog.databaseExists(db) else []
+        for name in names:
+            out = out.unionByName(spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+                                       .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
+    return out

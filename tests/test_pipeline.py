@@ -14,8 +14,9 @@ import tempfile
 import pytest
 
 from paddock.operators import DuplicateKeyError, upsert
-from paddock.plans import ingest, refresh
+from paddock.plans import ingest, refresh, withdraw
 from paddock.sources import Warehouse, layer_inventory
+from paddock.sources.catalog import layer_counts, reset_layer
 
 DROPS = ("2021-03-21", "2021-03-28", "2021-04-18")
 
@@ -171,3 +172,55 @@ def test_repeated_keys_raise_before_writing(spark, scenario):
     with pytest.raises(DuplicateKeyError):
         upsert(spark, dup.unionByName(dup), table, ("race_id", "driver_id", "lap"), "race_bucket")
     assert spark.table(table).count() == before
+
+
+AUDIT = ("ingestion_date", "created_date", "updated_date")
+
+
+def _contents(spark, wh):
+    tables = {d: ingest.processed_table(spark, wh, d) for d in
+              ("circuits", "races", "constructors", "drivers", "results", "lap_times", "pit_stops", "qualifying")}
+    tables |= {n: refresh.presentation_table(spark, wh, n) for n in refresh.PRESENTATION_TABLES}
+    return {n: sorted((tuple(r) for r in t.drop(*AUDIT).collect()), key=repr) for n, t in tables.items()}
+
+
+def _loaded(spark, raw, prefix, dates):
+    wh = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix=prefix)
+    # Buckets of one race each, so that the drops touch different ones.
+    refresh.run_drops(spark, wh, raw, dates, "test", bucket_width=1)
+    return wh
+
+
+def test_withdrawing_a_drop_and_loading_it_late(spark, scenario):
+    raw, _ = scenario
+    without = _contents(spark, _loaded(spark, raw, "without_", [DROPS[0], DROPS[2]]))
+    every = _loaded(spark, raw, "every_", list(DROPS))
+    complete = _contents(spark, every)
+    assert complete != without
+    for _ in range(2):
+        withdraw.withdraw_drop(spark, every, raw, DROPS[1], DROPS, "test", bucket_width=1)
+        assert _contents(spark, every) == without
+    withdraw.load_late_drop(spark, every, raw, DROPS[1], [DROPS[0], DROPS[2]], "test", bucket_width=1)
+    assert _contents(spark, every) == complete
+    # The last drop alone has race 3, whose storage partition must go.
+    withdraw.withdraw_drop(spark, every, raw, DROPS[2], DROPS, "test", bucket_width=1)
+    assert _contents(spark, every) == _contents(spark, _loaded(spark, raw, "first_two_", list(DROPS[:2])))
+    with pytest.raises(ValueError):
+        withdraw.withdraw_drop(spark, every, raw, DROPS[0], [DROPS[0]], "test")
+
+
+def test_stale_scores_go_once_and_a_reset_starts_afresh(spark, scenario):
+    raw, _ = scenario
+    wh = _loaded(spark, raw, "stale_", list(DROPS))
+    before = _contents(spark, wh)["calculated_race_results"]
+    gone = withdraw.remove_stale_scores(spark, wh).collect()
+    assert [(r["race_id"], r["driver_id"], r["position"], r["current_position"]) for r in gone] == [(2, 3, 10, 11)]
+    after = _contents(spark, wh)["calculated_race_results"]
+    assert len(after) == len(before) - 1 and set(after) < set(before)
+    assert withdraw.remove_stale_scores(spark, wh).count() == 0
+    for layer in ("processed", "presentation", "presentation"):
+        reset_layer(spark, wh, layer)
+    assert layer_counts(spark, wh).count() == 0
+    refresh.run_drops(spark, wh, raw, [DROPS[0]], "test")
+    counts = {r["table_name"]: r["row_count"] for r in layer_counts(spark, wh).collect()}
+    assert counts["results"] == 4 and counts["driver_standings"] == 4 and len(counts) == 12

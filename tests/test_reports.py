@@ -6,7 +6,7 @@ import pytest
 from helpers import assert_same_rows, data_dir, duck, spark_rows
 
 from paddock import reports
-from paddock.plans import careers, laps, presentation, progress, quality, qualifying, teammates
+from paddock.plans import careers, laps, presentation, progress, quality, qualifying, records, teammates
 
 CASES = [
     ("qualifying_vs_finish", careers.QUALIFYING_VS_FINISH_SQL),
@@ -33,6 +33,15 @@ CASES = [
     ("teammate_qualifying", teammates.TEAMMATE_QUALIFYING_SQL),
     ("points_progression", progress.POINTS_PROGRESSION_SQL),
     ("championship_leader_by_round", progress.CHAMPIONSHIP_LEADER_BY_ROUND_SQL),
+    ("season_rank_progression", progress.SEASON_RANK_PROGRESSION_SQL),
+    ("season_points_gap", progress.SEASON_POINTS_GAP_SQL),
+    ("driver_win_streaks", records.DRIVER_WIN_STREAKS_SQL),
+    ("circuit_lap_records", records.CIRCUIT_LAP_RECORDS_SQL),
+    ("circuit_pit_loss", laps.CIRCUIT_PIT_LOSS_SQL),
+    ("neutralised_periods", laps.NEUTRALISED_PERIODS_SQL),
+    ("result_versions", records.RESULT_VERSIONS_SQL),
+    ("race_integrity_report", quality.RACE_INTEGRITY_REPORT_SQL),
+    ("driver_name_conflicts", quality.DRIVER_NAME_CONFLICTS_SQL),
     ("scored_results_listing", presentation.SCORED_RESULTS_LISTING_SQL),
     ("orphan_results_report", quality.ORPHAN_RESULTS_REPORT_SQL),
     ("quarantine_bad_rows", quality.QUARANTINE_BAD_ROWS_SQL),
