@@ -102,19 +102,19 @@ def meet(sent: DataFrame, find: Callable[[pd.DataFrame], dict[str, np.ndarray]],
                 .groupBy("part").applyInPandas(gather, shape or f"doc_id bigint, {binary}"))
 
 
-def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with ``_maybe``: true for every id in the ``doc_id`` column of
+def marked(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with ``_maybe``: true for every id in the ``key`` column of
     ``ids`` and for few others.
 
     The ids become a bitmap of fixed size, one megabyte, which is broadcast. It
     keeps most rows that a join would drop out of the shuffle.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(BITMAP_BITS))
-    bits = (ids.select(slot(F.col("doc_id")).alias("_s")).groupBy(F.bitmap_bucket_number("_s").alias("_bucket"))
+    bits = (ids.select(slot(F.col(key)).alias("_s")).groupBy(F.bitmap_bucket_number("_s").alias("_bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_s")).alias("_bits")))
-    at = F.bitmap_bit_position(slot(F.col("doc_id")))
+    at = F.bitmap_bit_position(slot(F.col(key)))
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return (docs.withColumn("_bucket", F.bitmap_bucket_number(slot(F.col("doc_id"))))
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(slot(F.col(key))))
                 .join(F.broadcast(bits), "_bucket", "left")
                 .withColumn("_maybe", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)))
                 .drop("_bucket", "_bits"))

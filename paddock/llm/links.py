@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.exchange import marked
 from paddock.llm.storage import stored
 from paddock.plans.graphs import connected_components
 
@@ -50,18 +51,16 @@ def with_hubs(up: DataFrame, down: DataFrame) -> DataFrame:
               .select(F.least("doc_id", "_hub").alias("a"), F.greatest("doc_id", "_hub").alias("b")).distinct())
 
 
-def across(up: DataFrame, down: DataFrame, group: DataFrame, percent: int) -> DataFrame:
+def across(up: DataFrame, down: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) that meet at a key and are not in one group yet.
 
-    ``up`` and ``down`` have ``key, doc_id, n, typical`` and ``left``: how many
-    shingles the set can at most share with one it meets there. Pairs that fall
+    ``up`` and ``down`` have ``key, doc_id, n, typical, component`` and ``left``:
+    how many shingles the set can at most share with one it meets there. Pairs that fall
     short of ``percent`` of their union by that are left out.
 
     At each key, the group of the most typical document is the main one. Its
     documents meet only those of other groups, so they never meet each other.
     """
-    group = group.withColumnRenamed("id", "doc_id")
-    up, down = (side.join(group, "doc_id") for side in (up, down))
     span = [F.min("component").alias("_low"), F.max("component").alias("_high")]
     mixed = (down.groupBy("key").agg(F.max_by("component", F.struct("typical", "doc_id")).alias("_main"), *span)
                  .join(up.groupBy("key").agg(F.min("component").alias("_low_up"), F.max("component").alias("_high_up")), "key")
@@ -69,7 +68,7 @@ def across(up: DataFrame, down: DataFrame, group: DataFrame, percent: int) -> Da
     mixed = stored(mixed, "mixed-keys")
     in_main = F.col("component") == F.col("_main")
     meets = F.when(in_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    side = lambda df, s, tag: df.join(mixed, "key").select(
+    side = lambda df, s, tag: marked(df, mixed, "key").where("_maybe").join(mixed, "key").select(
         "key", tag.alias("_from_main"), *(F.col(c).alias(f"_{c}_{s}") for c in ("doc_id", "component", "n", "left")))
     a, b = side(up, "a", in_main), side(down, "b", F.explode(meets))
     enough = (100 + percent) * F.least("_left_a", "_left_b") >= percent * (F.col("_n_a") + F.col("_n_b"))
@@ -77,11 +76,13 @@ def across(up: DataFrame, down: DataFrame, group: DataFrame, percent: int) -> Da
              .select(F.least("_doc_id_a", "_doc_id_b").alias("a"), F.greatest("_doc_id_a", "_doc_id_b").alias("b")).distinct())
 
 
-def grouped(sets: DataFrame, first: DataFrame, up: DataFrame, down: DataFrame, percent: int,
+def grouped(sets: DataFrame, first: DataFrame, sides: Callable[[DataFrame], tuple[DataFrame, DataFrame]], percent: int,
             linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id, component`` of the documents in ``sets``, over all their links: those
     among the pairs ``first``, and then those across the groups these make.
-    ``linked`` returns those of the pairs it is given that are similar enough."""
+    ``sides`` gives the up and down keys of documents, and ``linked`` those of
+    the pairs it is given that are similar enough."""
     near = stored(linked(first), "links")
-    rest = stored(linked(across(up, down, groups(sets, near), percent)), "links-across")
+    placed = stored(sets.drop("fragments").join(groups(sets, near).withColumnRenamed("id", "doc_id"), "doc_id"), "grouped-sets")
+    rest = stored(linked(across(*sides(placed), percent)), "links-across")
     return groups(sets, near.unionByName(rest))

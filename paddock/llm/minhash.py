@@ -74,7 +74,8 @@ def bands(signatures: DataFrame) -> DataFrame:
     cut = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)),
                       lambda k: F.xxhash64(k, F.substring("signature", k * (4 * BAND) + 1, F.lit(4 * BAND))))
     every = signatures.select("doc_id", F.explode(cut).alias("key"))
-    return every.join(every.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key"), "key")
+    shared = stored(every.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key"), "shared-bands")
+    return marked(every, shared, "key").where("_maybe").join(shared, "key").select("doc_id", "key")
 
 
 def least_matches() -> list[int]:
@@ -140,7 +141,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = stored(from_rare(shared.join(able, "doc_id"), PERCENT), "shared-sets")
 
     at_bands = shared_bands.join(sets.select("doc_id", "typical"), "doc_id")
-    group = grouped(sets, with_hubs(at_bands, at_bands), *sides(sets), PERCENT, lambda pairs: confirmed(likely(pairs, firsts), sets))
+    group = grouped(sets, with_hubs(at_bands, at_bands), sides, PERCENT, lambda pairs: confirmed(likely(pairs, firsts), sets))
     named = (firsts.withColumnRenamed("doc_id", "id").join(group, "id", "left")
                    .select(*alike, F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")

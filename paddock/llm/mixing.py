@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from paddock.llm.storage import corpus_table, stored
 
 LEVELS = ("domain", "lang", "source")
-# Target weights by level and node; nodes that are not named weigh 1.
+# Target weights by level and node; nodes that are not named weigh 1, and a
+# weight of 0 leaves a node out.
 WEIGHTS = {
     "domain": {"reference": 3.0, "web": 2.0, "forum": 1.0},
     "lang": {"en": 6.0, "de": 2.0, "fr": 2.0, "es": 2.0},
@@ -54,10 +55,10 @@ def share_out(nodes: DataFrame, parents: list[str], level: str, weights: dict[st
     among them, as later turns count that child as full).
     """
     own = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
-    turn = own.orderBy(F.col("capacity") / F.col("_w"), level)
+    turn = own.orderBy(F.coalesce(F.try_divide("capacity", "_w"), F.lit(0.0)), level)
     before, after = turn.rowsBetween(Window.unboundedPreceding, -1), turn.rowsBetween(0, Window.unboundedFollowing)
     left = F.greatest(F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0.0)), F.lit(0.0))
-    rate = left / F.sum("_w").over(after)
+    rate = F.coalesce(F.try_divide(left, F.sum("_w").over(after)), F.lit(0.0))
     return (nodes.withColumn("_w", weight_of(level, weights)).withColumn("_rate", rate)
                  .withColumn("_full", F.col("_rate") * F.col("_w") >= F.col("capacity"))
                  .withColumn("_level", F.max(F.when(~F.col("_full"), F.col("_rate"))).over(own))
@@ -67,8 +68,11 @@ def share_out(nodes: DataFrame, parents: list[str], level: str, weights: dict[st
 
 def leaf_budgets(leaves: DataFrame, budget: float, weights: dict[str, dict[str, float]] = WEIGHTS,
                  levels: tuple[str, ...] = LEVELS) -> DataFrame:
-    """``leaves`` (the level columns and ``capacity``) with each one's ``budget``."""
+    """``leaves`` (the level columns and ``capacity``) with each one's ``budget``:
+    0 if it or a node above it weighs nothing."""
     shared = None
+    for level in levels:
+        leaves = leaves.withColumn("capacity", F.when(weight_of(level, weights) > 0, F.col("capacity")).otherwise(0))
     for depth, level in enumerate(levels):
         path = list(levels[:depth + 1])
         nodes = leaves.groupBy(*path).agg(F.sum("capacity").cast("double").alias("capacity"))
@@ -87,9 +91,10 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, budget_
 
     Tokens are words between white space. A NULL language or source is a node
     of its own, named "". Texts without words cost nothing and come with every
-    epoch begun. A leaf overshoots its quota by less than one document.
+    epoch begun. A leaf overshoots its quota by less than one document, or one
+    group of rows with the same id. An ``epoch`` column of ``docs`` is replaced.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != "epoch"]
     path = F.struct(domain_of(F.col("source")).alias("domain"), F.coalesce("lang", F.lit("")).alias("lang"),
                     F.coalesce("source", F.lit("")).alias("source"))
     sized = stored(docs.select("doc_id", path.alias("_p"), F.regexp_count("text", F.lit(TOKEN)).alias("tokens"))
@@ -104,9 +109,10 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, budget_
                     .select(*keys, "epochs", "rest"), "mix-quotas")
 
     # Where the last epoch ends: first which part of the order, then which row.
-    turn = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("doc_id"))
-    part = F.pmod(F.shiftright(turn, 40), F.lit(BUCKETS))
-    ordered = sized.join(quotas.where(F.col("rest") >= 1), keys).withColumn("_turn", turn).withColumn("_part", part)
+    turn_in = lambda epochs: F.xxhash64(F.lit(seed), epochs, F.col("doc_id"))
+    part_of = lambda turn: F.pmod(F.shiftright(turn, 40), F.lit(BUCKETS))
+    turn = turn_in(F.col("epochs"))
+    ordered = sized.join(quotas.where(F.col("rest") >= 1), keys).withColumn("_turn", turn).withColumn("_part", part_of(turn))
     upto = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (ordered.groupBy(*keys, "_part", "rest").agg(F.sum("tokens").alias("_sum"))
                     .withColumn("_before", F.coalesce(F.sum("_sum").over(upto), F.lit(0)))
@@ -117,13 +123,15 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, budget_
                    .withColumn("_used", F.col("_before") + F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
                    .where(F.col("_used") < F.col("rest"))
                    .groupBy(*keys, "_part").agg(F.max("_turn").alias("_last")).withColumnRenamed("_part", "_last_part"))
-    rules = stored(quotas.join(ends, keys, "left").select(F.struct(*keys).alias("_p"), "epochs", "_last_part", "_last"),
+    rules = stored(quotas.join(ends, keys, "left").select(F.struct(*keys).alias("_mix_path"), F.struct("epochs", "_last_part", "_last").alias("_mix_rule")),
                    "mix-rules")
 
     # One small row per leaf decides about each document; texts do not move.
-    partial = (part < F.col("_last_part")) | ((part == F.col("_last_part")) & (turn <= F.col("_last")))
-    uses = F.col("epochs") + F.when(partial, 1).otherwise(0)
-    return (docs.withColumn("_p", path).join(rules, "_p")
+    rule = F.col("_mix_rule")
+    turn = turn_in(rule["epochs"])
+    partial = (part_of(turn) < rule["_last_part"]) | ((part_of(turn) == rule["_last_part"]) & (turn <= rule["_last"]))
+    uses = rule["epochs"] + F.when(partial, 1).otherwise(0)
+    return (docs.withColumn("_mix_path", path).join(rules, "_mix_path")
                 .withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(1), uses)).otherwise(
                     F.array().cast("array<int>"))))
                 .select(*columns, "epoch"))

@@ -39,13 +39,27 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 def load_encoder(ranks_file: str) -> Callable[[str], list[int]]:
-    """An encoder for a file of base64 tokens and their ranks."""
+    """An encoder for a file of base64 tokens and their ranks. The tokenizer's
+    full description lies beside it, with the ending ``.json``. Its own library
+    is slower, but encodes the few texts whose runs of white space are too long
+    for the splitting pattern."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-    return lambda text: encoding.encode(text, allowed_special="all")
+    slower: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            if not slower:
+                slower.append(Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json"))
+            return slower[0].encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:

@@ -104,8 +104,9 @@ def later_windows(rows: pd.DataFrame) -> dict[str, np.ndarray]:
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any other columns) with ``hits``: the
-    packed hashes of its windows that a smaller id holds too, or NULL.
+    """``docs`` (``doc_id``, ``text`` and any other columns) with
+    ``_repeat_hits``: the packed hashes of its windows that a smaller id holds
+    too, or NULL.
 
     Repeated rows share an id and so never count against each other."""
     ranges = range_count(docs)
@@ -113,8 +114,9 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     touched = marked(docs.select("doc_id", "text"), hits).where("_maybe").join(hits, "doc_id")
     later = stored(meet(windows_near_hits(touched, ranges), later_windows, ranges, ("hits",)), "repeats")
     # Only texts with a repeat, and a few more, are shuffled to meet it.
-    rows = marked(docs.drop("hits"), later)
-    clean = rows.where("NOT _maybe").withColumn("hits", F.lit(None).cast("binary"))
+    later = later.withColumnRenamed("hits", "_repeat_hits")
+    rows = marked(docs, later)
+    clean = rows.where("NOT _maybe").withColumn("_repeat_hits", F.lit(None).cast("binary"))
     return clean.unionByName(rows.where("_maybe").join(later, "doc_id", "left")).drop("_maybe")
 
 
@@ -153,7 +155,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((text or "", len(words), int((~keep).sum())))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    done = repeated_words(docs).withColumn("_cut", cut("text", "hits")).drop("hits")
+    done = repeated_words(docs).withColumn("_cut", cut("text", "_repeat_hits")).drop("_repeat_hits")
     return done.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_words", "n_removed")}).drop("_cut")
 
 

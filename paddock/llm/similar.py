@@ -179,8 +179,9 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def sides(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The search keys of all documents in ``sets``, one per row."""
-    up, down = (sets.select("doc_id", "n", "typical", F.inline(F.arrays_zip(F.col(side).alias("key"), F.col(f"{side}_left").alias("left"))))
+    """The up and the down keys of all documents in ``sets``, one per row."""
+    known = [c for c in ("doc_id", "n", "typical", "component") if c in sets.columns]
+    up, down = (sets.select(*known, F.inline(F.arrays_zip(F.col(side).alias("key"), F.col(f"{side}_left").alias("left"))))
                 for side in ("up", "down"))
     return up, down
 
@@ -201,8 +202,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rest = marked(texts, able).where("_maybe").join(able, "doc_id").dropDuplicates(["doc_id"])
     shared = meet(sent_shingles(rest, ranges, short=False), shared_shingles, ranges, ("hashes", "common"))
     sets = stored(from_rare(shared.join(able, "doc_id")), "shared-sets")
-    up, down = sides(sets)
-    group = grouped(sets, with_hubs(up, down), up, down, PERCENT, lambda pairs: linked(pairs, sets)).select(F.col("id").alias("first"), "component")
+    group = grouped(sets, with_hubs(*sides(sets)), sides, PERCENT, lambda pairs: linked(pairs, sets)).select(F.col("id").alias("first"), "component")
     named = firsts.join(group, "first", "left").select(*alike, F.coalesce("component", "first").alias("component"))
     return (sizes.join(named, alike, "left")
                  .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

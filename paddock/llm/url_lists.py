@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.exchange import marked
+
 BLOCK, RELEASE = "block", "release"
 
 
@@ -47,15 +49,20 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``rule`` and ``listed_at`` that decided.
 
     The longest active rule decides, so a released path overrides its blocked
-    host. Captures with no active rule, URL or fetch time are not blocked.
+    host. Captures with no active rule, URL or fetch time are not blocked. The
+    verdict depends on URL and time alone, so repeated ids do no harm.
+
+    Only rules that the list may name are looked up: top-level domains, which
+    millions of captures share, hardly ever move.
     """
     held = validity_intervals(entries)
     asked = captures.select("page_id", "url", "fetched_at")
-    keyed = asked.select("page_id", "fetched_at", F.explode(url_rules(F.col("url"))).alias("rule"))
+    keyed = asked.select("url", "fetched_at", F.explode(url_rules(F.col("url"))).alias("rule"))
+    keyed = marked(keyed, held, "rule").where("_maybe")
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     decided = (keyed.join(held, "rule").where(active)
-                    .groupBy("page_id", "fetched_at")
+                    .groupBy("url", "fetched_at")
                     .agg(F.max(F.struct(F.length("rule"), "rule", "action", "valid_from")).alias("_d")))
-    return (asked.join(decided, ["page_id", "fetched_at"], "left")
+    return (asked.join(decided, ["url", "fetched_at"], "left")
                  .select("page_id", "url", "fetched_at", F.coalesce(F.col("_d.action") == BLOCK, F.lit(False)).alias("blocked"),
                          F.col("_d.rule").alias("rule"), F.col("_d.valid_from").alias("listed_at")))

@@ -47,6 +47,7 @@ def test_repeats(docs, no_docs):
                 keep[k:k + 13] = [False] * 13
         expected[i] = (len(w), len(w) - sum(keep), [x for x, k in zip(w, keep) if k])
     got = rows(repeats.without_repeats(docs.withColumn("hits", F.lit("clash"))))
+    assert {r["hits"] for r in got.values()} == {"clash"}
     assert {i: (r["n_words"], r["n_removed"], WORD.findall(r["text"])) for i, r in got.items()} == expected
     assert sum(e[1] for e in expected.values()) > 500
     assert repeats.without_repeats(no_docs).count() == 0
@@ -101,6 +102,7 @@ def test_packed_tokens_give_the_texts_back(docs, no_docs):
     # Another library with the same vocabulary must agree, on odd signs too.
     tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
     encode = packing.load_encoder(path)
+    assert encode("a" + " " * 1_000_000 + "b") == tokenizer.encode("a" + " " * 1_000_000 + "b", add_special_tokens=False).ids
     for text in ("a  b\u3000c \x1c\x85 d\u200b", "\u00bd \u0663 x\u0301 \u65e5\u672c 🙂🙂 I'll\n\n x  ", "a<|endoftext|> b"):
         assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
     for i, t in texts(docs):

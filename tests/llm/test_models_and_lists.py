@@ -111,6 +111,16 @@ def test_url_lists(spark):
     assert {r["page_id"]: r["blocked"] for r in got.collect()} == {c[0]: c[3] for c in captures}
 
 
+def test_captures_with_one_id_are_judged_apart(spark, monkeypatch):
+    day = dt.datetime(2024, 1, 1)
+    captures = [(1, "http://bad.example/x", day), (1, "http://good.example/x", day), (None, "http://bad.example/x", day)]
+    got = url_lists.judge_captures(
+        spark.createDataFrame(captures, "page_id bigint, url string, fetched_at timestamp"),
+        spark.createDataFrame([("bad.example", "block", day)], "rule string, action string, listed_at timestamp"))
+    assert sorted((r["url"], r["blocked"]) for r in got.collect()) == [
+        ("http://bad.example/x", True), ("http://bad.example/x", True), ("http://good.example/x", False)]
+
+
 def test_deep_rules_and_paths_with_capitals_apply(spark):
     day = dt.datetime(2024, 1, 1)
     rules = ["example.org/1/2/3/4/5/6", "b.c.d.e.f.g.example.net", "Example.com/Docs"]
@@ -129,6 +139,15 @@ def test_budget_goes_to_siblings_first(spark):
     assert {k: round(v, 6) for k, v in got.items()} == {"4": 15, "3": 10, "2": 5, "1": 30}
 
 
+def test_nodes_without_weight_are_left_out(docs):
+    clashing = docs.withColumns({c: F.lit("clash") for c in ("epochs", "epoch", "_last", "_last_part", "rest")})
+    got = mixing.mix(clashing, {"lang": {"en": 0.0}}, budget_share=0.3)
+    assert got.columns == [*docs.columns, "epochs", "_last", "_last_part", "rest", "epoch"]
+    size = F.coalesce(F.regexp_count("text", F.lit(mixing.TOKEN)), F.lit(0))
+    used = {r["lang"]: r["n"] for r in got.groupBy("lang").agg(F.sum(size).alias("n")).collect()}
+    assert "en" not in used and sum(used.values()) >= 0.3 * docs.agg(F.sum(size)).first()[0] - 1
+
+
 def test_mix_keeps_whole_epochs_and_meets_quotas(docs, no_docs):
     size = F.coalesce(F.regexp_count("text", F.lit(mixing.TOKEN)), F.lit(0))
     total = docs.agg(F.sum(size)).first()[0]
