@@ -134,14 +134,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared_bands = stored(bands(firsts), "bands")
 
     # Only texts with a band in common with another are read again.
-    able = stored(firsts.join(shared_bands.select("doc_id").distinct(), "doc_id").select("doc_id", F.col("n_shingles").alias("n")), "able-to-link")
-    rest = marked(texts, able).where("_maybe").join(able, "doc_id").dropDuplicates(["doc_id"])
-    ranges = range_count(rest)
+    able = stored(firsts.join(shared_bands.select("doc_id").distinct(), "doc_id")
+                        .select("doc_id", F.col("n_shingles").alias("n"), "signature"), "able-to-link")
+    sizes = able.select("doc_id", "n")
+    rest = marked(texts, sizes).where("_maybe").join(sizes, "doc_id").dropDuplicates(["doc_id"])
+    ranges = range_count(texts)
     shared = meet(sent_shingles(rest, ranges, short=False, width=SHINGLE), shared_shingles, ranges, ("hashes", "common"))
-    sets = stored(from_rare(shared.join(able, "doc_id"), PERCENT), "shared-sets")
+    sets = stored(from_rare(shared.join(sizes, "doc_id"), PERCENT), "shared-sets")
 
     at_bands = shared_bands.join(sets.select("doc_id", "typical"), "doc_id")
-    group = grouped(sets, with_hubs(at_bands, at_bands), sides, PERCENT, lambda pairs: confirmed(likely(pairs, firsts), sets))
+    group = grouped(sets, with_hubs(at_bands, at_bands), sides, PERCENT, lambda pairs: confirmed(likely(pairs, able), sets))
     named = (firsts.withColumnRenamed("doc_id", "id").join(group, "id", "left")
                    .select(*alike, F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")
