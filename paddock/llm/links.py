@@ -77,12 +77,16 @@ def across(up: DataFrame, down: DataFrame, percent: int) -> DataFrame:
 
 
 def grouped(sets: DataFrame, first: DataFrame, sides: Callable[[DataFrame], tuple[DataFrame, DataFrame]], percent: int,
-            linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            linked: Callable[[DataFrame], DataFrame], near_others: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``id, component`` of the documents in ``sets``, over all their links: those
     among the pairs ``first``, and then those across the groups these make.
     ``sides`` gives the up and down keys of documents, and ``linked`` those of
-    the pairs it is given that are similar enough."""
+    the pairs it is given that are similar enough. ``near_others`` may name the
+    documents (``doc_id``) that can still link outside their group, given all
+    ``doc_id, component``; the keys of others then stay where they are."""
     near = stored(linked(first), "links")
-    placed = stored(sets.drop("fragments").join(groups(sets, near).withColumnRenamed("id", "doc_id"), "doc_id"), "grouped-sets")
+    place = stored(groups(sets, near).withColumnRenamed("id", "doc_id"), "first-groups")
+    open_sets = marked(sets, near_others(place)).where("_maybe").drop("_maybe") if near_others else sets
+    placed = stored(open_sets.drop("fragments").join(place, "doc_id"), "grouped-sets")
     rest = stored(linked(across(*sides(placed), percent)), "links-across")
     return groups(sets, near.unionByName(rest))

@@ -114,13 +114,23 @@ def likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full sets share enough."""
-    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"_n_{c}"), F.flatten("fragments").alias(f"_set_{c}"))
+    """The ``pairs`` whose full sets share enough. Only their sets move."""
+    pairs = stored(pairs, "likely-pairs")
+    paired = marked(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).where("_maybe")
+    side = lambda c: paired.select(F.col("doc_id").alias(c), F.col("n").alias(f"_n_{c}"), F.flatten("fragments").alias(f"_set_{c}"))
     both = F.size(F.array_intersect("_set_a", "_set_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
                  .where((100 + PERCENT) * both >= PERCENT * (F.col("_n_a") + F.col("_n_b"))).select("a", "b"))
 
 
+def between_groups(at_bands: DataFrame, place: DataFrame) -> DataFrame:
+    """The ``doc_id`` of documents with a band that another group has too;
+    ``place`` has the ``component`` of each."""
+    at = at_bands.select("doc_id", "key").join(place, "doc_id")
+    mixed = at.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    return at.join(mixed.select("key"), "key").select("doc_id").distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``: its set size, the
     smallest id that links lead to, and whether that is its own. Texts without
@@ -134,16 +144,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared_bands = stored(bands(firsts), "bands")
 
     # Only texts with a band in common with another are read again.
-    able = stored(firsts.join(shared_bands.select("doc_id").distinct(), "doc_id")
-                        .select("doc_id", F.col("n_shingles").alias("n"), "signature"), "able-to-link")
-    sizes = able.select("doc_id", "n")
-    rest = marked(texts, sizes).where("_maybe").join(sizes, "doc_id").dropDuplicates(["doc_id"])
+    banded = stored(shared_bands.select("doc_id").distinct(), "able-to-link")
+    able = stored(marked(firsts, banded).where("_maybe").join(banded, "doc_id").select("doc_id", "signature"), "able-signatures")
+    rest = marked(texts, banded).where("_maybe").join(banded, "doc_id").dropDuplicates(["doc_id"])
     ranges = range_count(texts)
     shared = meet(sent_shingles(rest, ranges, short=False, width=SHINGLE), shared_shingles, ranges, ("hashes", "common"))
-    sets = stored(from_rare(shared.join(sizes, "doc_id"), PERCENT), "shared-sets")
+    sets = stored(from_rare(shared, PERCENT), "shared-sets")
 
     at_bands = shared_bands.join(sets.select("doc_id", "typical"), "doc_id")
-    group = grouped(sets, with_hubs(at_bands, at_bands), sides, PERCENT, lambda pairs: confirmed(likely(pairs, able), sets))
+    group = grouped(sets, with_hubs(at_bands, at_bands), sides, PERCENT,
+                    lambda pairs: confirmed(likely(pairs, able), sets), lambda place: between_groups(shared_bands, place))
     named = (firsts.withColumnRenamed("doc_id", "id").join(group, "id", "left")
                    .select(*alike, F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")

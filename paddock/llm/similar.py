@@ -139,23 +139,27 @@ def summed(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def shared_shingles(rows: pd.DataFrame) -> dict[str, np.ndarray]:
-    """Of one hash range, each document's shared shingles and how common they are."""
+    """Of one hash range, each document's shingles and how common they are. Of
+    those that nobody shares only the number counts, so they go as zeros, which
+    take next to no room on the way."""
     hashes, docs = unpacked(rows, "hashes", np.uint64), unpacked_docs(rows)
     common = spread(hashes)
-    return {"docs": docs[common > 1], "hashes": hashes[common > 1], "common": common[common > 1]}
+    return {"docs": docs, "hashes": np.where(common > 1, hashes, np.uint64(0)), "common": common}
 
 
 def from_rare(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n, typical, fragments`` and the search keys of each document
     that can still link. ``typical`` is how many documents have each of its
     shingles on average, and ``fragments`` has its shared shingles. ``rows`` has
-    each document's shared shingles and its set size ``n``."""
+    what ``shared_shingles`` found, by document."""
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, n, hashes, common in zip(*(batch[c] for c in ("doc_id", "n", "hashes", "common"))):
+            for doc_id, hashes, common in zip(*(batch[c] for c in ("doc_id", "hashes", "common"))):
                 hashes, common = np.frombuffer(hashes, np.uint64), np.frombuffer(common, np.int64)
+                n = len(hashes)
+                hashes, common = hashes[common > 1], common[common > 1]
                 up, up_left, down, down_left = search_keys(n, hashes[np.lexsort((hashes, common))], percent)
                 if len(up) or len(down):
                     pieces = hashes % np.uint64(FRAGMENTS)
@@ -201,7 +205,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                         .where(100 * F.col("shared") >= PERCENT * F.col("n")).select("doc_id", "n"), "able-to-link")
     rest = marked(texts, able).where("_maybe").join(able, "doc_id").dropDuplicates(["doc_id"])
     shared = meet(sent_shingles(rest, ranges, short=False), shared_shingles, ranges, ("hashes", "common"))
-    sets = stored(from_rare(shared.join(able, "doc_id")), "shared-sets")
+    sets = stored(from_rare(shared), "shared-sets")
     group = grouped(sets, with_hubs(*sides(sets)), sides, PERCENT, lambda pairs: linked(pairs, sets)).select(F.col("id").alias("first"), "component")
     named = firsts.join(group, "first", "left").select(*alike, F.coalesce("component", "first").alias("component"))
     return (sizes.join(named, alike, "left")
