@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("args", nargs="*", help="feed folder; for 'load': raw root, warehouse, dates")
     parser.add_argument("--out", help="write the report as Parquet to this folder instead of showing it")
     parser.add_argument("--source", default="feed", help="data_source lineage value for 'load'")
+    parser.add_argument("--checkpoint-dir", help="scratch folder that the whole cluster shares, unless the session names one")
     parser.add_argument("--master", help="Spark master for local runs")
     opts = parser.parse_args(argv)
     available = _reports()
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in sorted(available.items()):
             print(f"{name:40s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = build_session(master=opts.master)
+    spark = build_session(master=opts.master, conf={"spark.checkpoint.dir": opts.checkpoint_dir} if opts.checkpoint_dir else None)
     if opts.report == "load":
         from paddock.plans.refresh import run_drops
         from paddock.sources import Warehouse

@@ -115,7 +115,8 @@ def _rewrite(spark: SparkSession, rows: DataFrame, table: str, partition_by: str
 
 
 def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
-           partition_by: str, version: str | None = None, nullable: Sequence[str] = ()) -> None:
+           partition_by: str, version: str | None = None, nullable: Sequence[str] = (),
+           checked: Sequence | None = None) -> None:
     """Insert new keys, replace matched rows whole, keep all other rows.
 
     Creates the table, partitioned by ``partition_by``, on first use. Raises
@@ -126,9 +127,10 @@ def upsert(spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str],
     With ``version`` (a column such as the drop date), a matched row is
     replaced only by an incoming row of an equal or later version, so rows
     arriving out of order never overwrite newer ones. Key columns listed in
-    ``nullable`` may hold NULL, which then matches NULL.
+    ``nullable`` may hold NULL, which then matches NULL. A caller that has
+    run ``check_merge_keys`` on the rows passes what it returned as ``checked``.
     """
-    parts = check_merge_keys(df, keys, partition_by, nullable)
+    parts = check_merge_keys(df, keys, partition_by, nullable) if checked is None else checked
     if not table_exists(spark, table):
         _create(df, table, partition_by)
         return

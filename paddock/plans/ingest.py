@@ -1,21 +1,28 @@
 """Load one dated drop of raw files into the processed layer.
 
-Snapshot datasets replace their table whole. Per-race datasets are shaped
-(repeats collapse, results keep one row per race and driver), tagged with
-their storage bucket and upserted by key, so only the buckets a drop touches
-are rewritten and a rerun of the same drop changes nothing but load times.
+A drop is staged first: each dataset is shaped (repeats collapse, results keep
+one row per race and driver, race-keyed rows get their storage bucket) and its
+keys are checked. Race-keyed rows are parsed once and kept in the scratch folder.
+A faulty drop is refused there, before any table changes.
+
+Snapshot datasets then replace their table whole. Per-race datasets are
+upserted by key, so only the buckets a drop touches are rewritten and a rerun of
+the same drop changes nothing but load times.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
-from paddock.operators import overwrite_table, upsert
+from paddock.operators import DuplicateKeyError, check_merge_keys, overwrite_table, upsert
 from paddock.plans import shape
+from paddock.session import stored
 from paddock.sources.catalog import Warehouse, create_layer
 from paddock.sources.raw import scan_drop
 
@@ -46,19 +53,15 @@ def write_quarantine(raw: DataFrame, wh: Warehouse, file_date: str) -> None:
         .partitionBy("file_date").parquet(quarantine_path(wh)))
 
 
-def load_dataset(spark: SparkSession, wh: Warehouse, dataset: datasets.Dataset, raw: DataFrame,
-                 data_source: str, file_date: str, now: Column | None = None,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
-    """Load one dataset of one drop into its processed table."""
-    table = wh.processed(dataset.name)
-    rows = processed_rows(dataset, raw, data_source, file_date, now, bucket_width)
-    if dataset.snapshot:
-        overwrite_table(rows, table, dataset.partition_by)
-        return
-    # The upsert refuses bad keys before it writes, so it comes first.
-    upsert(spark, rows, table, dataset.keys, dataset.partition_by)
-    if dataset is datasets.RESULTS:
-        write_quarantine(raw, wh, file_date)
+@dataclass(frozen=True)
+class StagedDrop:
+    """A drop ready to load: per dataset its processed rows and, for race-keyed
+    ones, the storage buckets they fall in; and the results as they were sent."""
+
+    file_date: str
+    rows: dict[str, DataFrame]
+    buckets: dict[str, list]
+    raw_results: DataFrame | None
 
 
 def read_drop(spark: SparkSession, raw_root: str, file_date: str,
@@ -69,19 +72,51 @@ def read_drop(spark: SparkSession, raw_root: str, file_date: str,
     return {d.name: scan_drop(spark, raw_root, file_date, d, mode) for d in chosen}
 
 
-def ingest_drop(spark: SparkSession, wh: Warehouse, raw_root: str, file_date: str,
-                data_source: str, names: tuple[str, ...] | None = None,
-                now: Column | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
-    """Load all eight datasets (or ``names``) of one drop, in dependency order.
+def stage_drop(spark: SparkSession, raw_root: str, file_date: str, data_source: str,
+               names: tuple[str, ...] | None = None, now: Column | None = None,
+               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StagedDrop:
+    """Parse, shape and check all eight datasets (or ``names``) of one drop.
 
-    Creates the processed database if missing. Every dataset's files are
-    listed before the first write, so a missing drop writes nothing.
+    Writes to the scratch folder only. Raises DuplicateKeyError, naming the
+    dataset, when a key is NULL or repeated.
     """
     raws = read_drop(spark, raw_root, file_date, names)
-    create_layer(spark, wh, "processed")
+    rows, buckets = {}, {}
     for name, raw in raws.items():
-        load_dataset(spark, wh, datasets.BY_NAME[name], raw, data_source, file_date, now,
-                     bucket_width)
+        d = datasets.BY_NAME[name]
+        shaped = processed_rows(d, raw, data_source, file_date, now, bucket_width)
+        rows[name] = shaped if d.snapshot else stored(shaped, f"drop-{name}")  # snapshots are small
+        try:
+            buckets[name] = check_merge_keys(rows[name], d.keys, None if d.snapshot else d.partition_by)
+        except DuplicateKeyError as bad:
+            raise DuplicateKeyError(f"drop {file_date}, {name}: {bad}") from bad
+    return StagedDrop(file_date, rows, buckets, raws.get("results"))
+
+
+def load_staged(spark: SparkSession, wh: Warehouse, drop: StagedDrop) -> None:
+    """Write a staged drop into the processed tables, in dependency order.
+    Creates the processed database if missing."""
+    create_layer(spark, wh, "processed")
+    for name, rows in drop.rows.items():
+        d = datasets.BY_NAME[name]
+        if d.snapshot:
+            overwrite_table(rows, wh.processed(name), d.partition_by)
+        else:
+            upsert(spark, rows, wh.processed(name), d.keys, d.partition_by, checked=drop.buckets[name])
+    if drop.raw_results is not None:
+        write_quarantine(drop.raw_results, wh, drop.file_date)
+
+
+def ingest_drop(spark: SparkSession, wh: Warehouse, raw_root: str, file_date: str,
+                data_source: str, names: tuple[str, ...] | None = None,
+                now: Column | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StagedDrop:
+    """Load all eight datasets (or ``names``) of one drop, and return what was loaded.
+
+    A missing or faulty drop raises and changes no table.
+    """
+    drop = stage_drop(spark, raw_root, file_date, data_source, names, now, bucket_width)
+    load_staged(spark, wh, drop)
+    return drop
 
 
 def processed_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:

@@ -13,8 +13,10 @@ import tempfile
 
 import pytest
 
+from paddock import datasets
 from paddock.operators import DuplicateKeyError, upsert
 from paddock.plans import ingest, refresh, withdraw
+from paddock.plans.preview import preview_drop
 from paddock.sources import Warehouse, layer_inventory
 from paddock.sources.catalog import layer_counts, reset_layer
 
@@ -224,3 +226,45 @@ def test_stale_scores_go_once_and_a_reset_starts_afresh(spark, scenario):
     refresh.run_drops(spark, wh, raw, [DROPS[0]], "test")
     counts = {r["table_name"]: r["row_count"] for r in layer_counts(spark, wh).collect()}
     assert counts["results"] == 4 and counts["driver_standings"] == 4 and len(counts) == 12
+
+
+def test_a_faulty_drop_is_left_out_whole(spark, scenario):
+    """The second drop gets a pit stop without a driver, made up for the test."""
+    good, _ = scenario
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for date in DROPS:
+        _write_drop(raw, date)
+    with open(os.path.join(raw, DROPS[1], "pit_stops.json"), "w") as f:
+        json.dump([{"raceId": 2, "driverId": None, "stop": "1", "lap": 3, "time": "14:00:00", "duration": "20.0", "milliseconds": 20000}], f)
+    wh = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix="sound_")
+    refused = refresh.run_sound_drops(spark, wh, raw, list(DROPS), "test", bucket_width=1)
+    assert list(refused) == [DROPS[1]] and "pit_stops" in refused[DROPS[1]]
+    assert _contents(spark, wh) == _contents(spark, _loaded(spark, good, "sound_only_", [DROPS[0], DROPS[2]]))
+    with pytest.raises(DuplicateKeyError):
+        refresh.run_drops(spark, wh, raw, [DROPS[1]], "test")
+
+
+def _by_key(spark, wh):
+    """Each table's rows by key, without load times and lineage."""
+    left_out = {*AUDIT, "file_date", "data_source"}
+    tables = {d.name: (ingest.processed_table(spark, wh, d.name), d.keys) for d in datasets.ALL}
+    tables |= {n: (refresh.presentation_table(spark, wh, n), keys) for n, (keys, _) in datasets.PRESENTATION_KEYS.items()}
+    return {n: {tuple(r[k] for k in keys): [r[c] for c in t.columns if c not in left_out] for r in t.collect()}
+            for n, (t, keys) in tables.items()}
+
+
+def test_preview_tells_what_a_load_then_does(spark, scenario):
+    raw, _ = scenario
+    wh = _loaded(spark, raw, "preview_", list(DROPS[:2]))
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    stored_before, before = _contents(spark, wh), _by_key(spark, wh)
+    told = {r["table_name"]: (r["new_rows"], r["changed_rows"], r["removed_rows"])
+            for r in preview_drop(spark, wh, raw, DROPS[2], "test", bucket_width=1).collect()}
+    assert _contents(spark, wh) == stored_before
+    assert {d.name for d in spark.catalog.listDatabases()} == databases
+    refresh.run_drops(spark, wh, raw, [DROPS[2]], "test", bucket_width=1)
+    after = _by_key(spark, wh)
+    assert told == {n: (len(after[n].keys() - before[n].keys()),
+                        sum(after[n][k] != before[n][k] for k in after[n].keys() & before[n].keys()),
+                        len(before[n].keys() - after[n].keys())) for n in before}
+    assert told["results"] == (1, 1, 0) and told["race_results"] == (1, 1, 0) and told["lap_times"] == (0, 0, 0)
