@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import datasets
+from paddock.functions import race_bucket
+from paddock.functions.columns import MAX_BUCKETS
 from paddock.operators import DuplicateKeyError, merge_columns, replace_partitions, upsert
 from paddock.sources import Warehouse, create_layer, ensure_table
 
@@ -100,3 +102,10 @@ def test_upsert_with_nullable_season_key(spark, wh):
     got = sorted(((r[0] or 0), r[1], r[2]) for r in spark.table(table).select(
         "race_year", "driver_id", "total").collect())
     assert got == [(0, 1, 5.0), (2020, 1, 2.0)]
+
+
+def test_buckets_stay_few_however_many_races(spark):
+    buckets = spark.range(1_000_000).select(race_bucket("id").alias("b")).groupBy("b").count().collect()
+    assert len(buckets) == MAX_BUCKETS
+    near = spark.range(64, 128).select(race_bucket("id").alias("b")).distinct().collect()
+    assert [r["b"] for r in near] == [1]

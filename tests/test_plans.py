@@ -47,3 +47,17 @@ def test_season_filter_reaches_the_scan(spark):
     scored = reports.state(spark, data_dir("sf0.001")).calculated_race_results()
     plan = _plan(scored.where(F.col("race_year") == 2010))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2010)" in plan
+
+
+def test_a_drop_of_laps_is_shaped_and_checked_in_one_shuffle(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from paddock import datasets
+    from paddock.plans.ingest import processed_rows
+
+    raw = spark.createDataFrame([(1, 1, 1, 1, "1:30.000", 90000)], datasets.LAP_TIMES_RAW)
+    rows = processed_rows(datasets.LAP_TIMES, raw, "test", "2021-03-21")
+    keys = Window.partitionBy(datasets.RACE_BUCKET, *datasets.LAP_TIMES.keys)
+    plan = _plan(rows.withColumn("copies", F.count(F.lit(1)).over(keys)))
+    assert plan.count("Exchange hashpartitioning") == 1
