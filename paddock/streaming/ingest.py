@@ -21,9 +21,10 @@ from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
 from paddock.operators import latest_per_key, upsert
+from paddock.operators.tables import stored_checked
 from paddock.plans import ingest, refresh, shape
 from paddock.sources.catalog import Warehouse, create_layer
-from paddock.sources.raw import scan_drop
+from paddock.sources.raw import LAP_FILES, scan_drop
 
 _DROP_DATE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -36,7 +37,7 @@ def _drop_date() -> F.Column:
 def lap_files_stream(spark: SparkSession, watch_dir: str) -> DataFrame:
     """Raw lap rows of every drop folder's headerless split CSV files."""
     return (spark.readStream.schema(datasets.LAP_TIMES_RAW)
-            .options(header=False, escape='"', pathGlobFilter="*.csv")
+            .options(header=False, escape='"', pathGlobFilter=LAP_FILES)
             .csv(f"{watch_dir.rstrip('/')}/*/{datasets.LAP_TIMES.file_name}")
             .withColumn("file_date", _drop_date()))
 
@@ -57,17 +58,24 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
+def upsert_latest(spark: SparkSession, rows: DataFrame, table: str, dataset: datasets.Dataset) -> None:
+    """Upsert the latest version per key. The rows are stored first, so that a
+    micro-batch is computed once."""
+    part = dataset.partition_by
+    latest = latest_per_key(rows, (part, *dataset.keys), cluster_by=(part,))
+    kept, buckets = stored_checked(latest, dataset.keys, part, f"batch-{dataset.name}")
+    upsert(spark, kept, table, dataset.keys, part, version="file_date", checked=buckets)
+
+
 def lap_batch_loader(spark: SparkSession, wh: Warehouse, data_source: str,
                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Callable[[DataFrame, int], None]:
     """Upsert one micro-batch of raw lap rows into the processed lap table."""
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = shape.renamed(batch, datasets.LAP_TIMES, ("file_date",))
-        rows = latest_per_key(rows, datasets.LAP_TIMES.keys)
         rows = shape.add_lineage(rows, data_source).withColumn(
             datasets.RACE_BUCKET, race_bucket("race_id", bucket_width))
         create_layer(spark, wh, "processed")
-        upsert(spark, rows, wh.processed("lap_times"), datasets.LAP_TIMES.keys, datasets.RACE_BUCKET,
-               version="file_date")
+        upsert_latest(spark, rows, wh.processed("lap_times"), datasets.LAP_TIMES)
     return load
 
 
@@ -94,11 +102,8 @@ def results_batch_loader(spark: SparkSession, watch_dir: str, wh: Warehouse, dat
         # One value per drop in the batch.
         for (d,) in sorted(batch.select("file_date").distinct().collect()):
             raw = scan_drop(spark, watch_dir, d, datasets.RESULTS).withColumn("file_date", F.lit(d))
-            rows = latest_per_key(shape.results(raw, per=("file_date",)), datasets.RESULTS.keys)
-            rows = shape.add_lineage(rows, data_source).withColumn(
-                datasets.RACE_BUCKET, race_bucket("race_id", bucket_width))
-            upsert(spark, rows, wh.processed("results"), datasets.RESULTS.keys, datasets.RESULTS.partition_by,
-                   version="file_date")
+            rows = ingest.processed_rows(datasets.RESULTS, raw, data_source, bucket_width=bucket_width)
+            upsert_latest(spark, rows, wh.processed("results"), datasets.RESULTS)
             ingest.write_quarantine(raw, wh, d)
             if refresh_standings:
                 refresh.refresh_race_results(spark, wh, d, bucket_width=bucket_width)
