@@ -1,58 +1,32 @@
 """Live running order: each driver's latest lap and position as laps stream in.
 
-A custom stateful operator per (race_id, driver_id), kept with
-``applyInPandasWithState``. The state holds the lap numbers seen (bounded by
-the laps of one race) and the newest (lap, drop) with its position, so a lap
-re-timed in a later drop replaces the earlier position and a repeated lap is
-counted once. Updated keys are upserted into a table after each micro-batch.
+A streaming aggregation per (race_id, driver_id). Its state holds the lap
+numbers seen (bounded by the laps of one race) and the newest (lap, drop) with
+its position, so a lap re-timed in a later drop replaces the earlier position
+and a repeated lap is counted once. Updated keys are upserted into a table after each micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.operators import upsert
+from paddock.operators.tables import stored_checked
 from paddock.plans.feed_sql import CURRENT_LAPS_CTE
 from paddock.sources.catalog import Warehouse, create_layer
 from paddock.streaming.ingest import lap_files_stream
 
-OUTPUT_SCHEMA = "race_id bigint, driver_id bigint, last_lap int, position int, laps_seen bigint"
-STATE_SCHEMA = "laps array<int>, last_lap int, last_date string, position int"
-
-
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        laps_, last_lap, last_date, position = state.get
-        seen = set(laps_ or [])
-    else:
-        seen, last_lap, last_date, position = set(), None, None, None
-    for pdf in batches:
-        timed = pdf[pdf["lap"].notna()]
-        seen.update(int(x) for x in timed["lap"])
-        if timed.empty:
-            continue
-        newest = timed.sort_values(["lap", "file_date"]).iloc[-1]
-        candidate = (int(newest["lap"]), str(newest["file_date"]))
-        if last_lap is None or candidate > (last_lap, last_date or ""):
-            last_lap, last_date = candidate
-            position = None if pd.isna(newest["position"]) else int(newest["position"])
-    state.update((sorted(seen), last_lap, last_date, position))
-    yield pd.DataFrame({"race_id": [key[0]], "driver_id": [key[1]], "last_lap": [last_lap],
-                        "position": [position], "laps_seen": [len(seen)]})
-
 
 def live_positions(laps: DataFrame) -> DataFrame:
     """Streaming running order from raw lap rows with a ``file_date``."""
-    rows = laps.selectExpr("raceId AS race_id", "driverId AS driver_id", "lap", "position", "file_date")
-    return rows.groupBy("race_id", "driver_id").applyInPandasWithState(
-        _track, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    newest = F.max(F.when(F.col("lap").isNotNull(), F.struct("lap", "file_date", "position")))
+    return (laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+                .agg(newest.alias("newest"), F.size(F.collect_set("lap")).cast("bigint").alias("laps_seen"))
+                .select("race_id", "driver_id", F.col("newest.lap").alias("last_lap"), "newest.position", "laps_seen"))
 
 
 def start_live_positions(spark: SparkSession, watch_dir: str, wh: Warehouse, checkpoint: str,
@@ -62,8 +36,10 @@ def start_live_positions(spark: SparkSession, watch_dir: str, wh: Warehouse, che
 
     def store(batch: DataFrame, batch_id: int) -> None:
         create_layer(spark, wh, "presentation")
-        rows = batch.withColumn(datasets.RACE_BUCKET, race_bucket("race_id"))
-        upsert(spark, rows, target, ("race_id", "driver_id"), datasets.RACE_BUCKET)
+        rows = batch.withColumn(datasets.RACE_BUCKET, race_bucket("race_id")).repartition(datasets.RACE_BUCKET)
+        keys = ("race_id", "driver_id")
+        rows, buckets = stored_checked(rows, keys, datasets.RACE_BUCKET, "batch-positions")  # computes the batch once
+        upsert(spark, rows, target, keys, datasets.RACE_BUCKET, checked=buckets)
 
     writer = (live_positions(lap_files_stream(spark, watch_dir)).writeStream
               .queryName("live_positions").outputMode("update").foreachBatch(store)

@@ -54,3 +54,11 @@ def test_live_positions_follow_the_latest_drop(spark):
     rows = sorted(tuple(r) for r in spark.table(wh.presentation("live_positions"))
                   .select("driver_id", "last_lap", "position", "laps_seen").collect())
     assert rows == [(1, 3, 2, 3), (2, 1, 1, 1)]
+
+
+def test_live_positions_need_no_python_per_driver(spark):
+    laps = spark.createDataFrame([(7, 1, 1, None, "1:30.000", 90000, "2021-03-21"), (7, 1, 1, 4, "1:30.000", 90000, "2021-03-28")],
+                                 "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int, file_date string")
+    running = live.live_positions(laps)
+    assert "Pandas" not in running._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in running.collect()] == [(7, 1, 1, 4, 1)]
