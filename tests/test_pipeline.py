@@ -15,10 +15,10 @@ import pytest
 
 from paddock import datasets
 from paddock.operators import DuplicateKeyError, upsert
-from paddock.plans import ingest, refresh, withdraw
+from paddock.plans import ingest, preview, refresh, reloads, withdraw
 from paddock.plans.preview import preview_drop
 from paddock.sources import Warehouse, layer_inventory
-from paddock.sources.catalog import layer_counts, reset_layer
+from paddock.sources.catalog import create_layer, layer_counts, reset_layer
 
 DROPS = ("2021-03-21", "2021-03-28", "2021-04-18")
 
@@ -268,3 +268,12 @@ def test_preview_tells_what_a_load_then_does(spark, scenario):
                         sum(after[n][k] != before[n][k] for k in after[n].keys() & before[n].keys()),
                         len(before[n].keys() - after[n].keys())) for n in before}
     assert told["results"] == (1, 1, 0) and told["race_results"] == (1, 1, 0) and told["lap_times"] == (0, 0, 0)
+
+
+def test_a_preview_copies_no_laps(spark, scenario, monkeypatch):
+    raw, wh = scenario
+    copied = []
+    plain = preview.overwrite_table
+    monkeypatch.setattr(preview, "overwrite_table", lambda df, table, *a, **k: (copied.append(table.split(".")[1]), plain(df, table, *a, **k)))
+    assert preview_drop(spark, wh, raw, DROPS[2], "test").count() == 12
+    assert "race_results" in copied and "lap_times" not in copied
