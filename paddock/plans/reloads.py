@@ -3,8 +3,8 @@ and a one-statement rebuild of the scored table.
 
 ``load_results_replacing_races`` is the one to use at scale: it stores
 results in race buckets and rewrites only the buckets a drop touches.
-``load_results_drop_append`` keeps one storage partition per race, which
-is simple to reason about but multiplies partitions with the number of races.
+``load_results_drop_append`` takes the drop's races out of the same buckets
+first and then appends its rows.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.functions.columns import DEFAULT_BUCKET_WIDTH
-from paddock.operators import append_rows, drop_partitions, replace_partitions
+from paddock.operators import append_rows, replace_partitions
+from paddock.operators.tables import replace_listed
 from paddock.plans import presentation, shape
 from paddock.plans.feed_sql import PREPARED_RESULTS_SQL
+from paddock.session import stored
 from paddock.sources.catalog import Warehouse, create_layer
 
 RELOAD_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position", "points",
@@ -38,18 +40,23 @@ def load_results_replacing_races(spark: SparkSession, table: str, raw: DataFrame
     replace_partitions(spark, rows, table, partition_by=datasets.RACE_BUCKET, replace_by="race_id")
 
 
-def load_results_drop_append(spark: SparkSession, table: str, raw: DataFrame, file_date: str) -> None:
-    """Drop the stored partitions of every race in the drop (missing ones are
-    no error), then append the drop's rows partitioned by race. Running a
-    drop twice gives the same table as running it once.
+def load_results_drop_append(spark: SparkSession, table: str, raw: DataFrame, file_date: str,
+                             bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
+    """Drop the stored rows of every race in the drop (missing ones are no
+    error), then append the drop's rows. Running a drop twice gives the same
+    table as running it once.
 
-    The race list is one value per race in the drop, used as partition specs.
+    Races share storage buckets: a bucket left without races is dropped, others
+    keep their remaining races.
     """
-    rows = prepared_results(raw, file_date)
+    rows = prepared_results(raw, file_date).withColumn(datasets.RACE_BUCKET, race_bucket("race_id", bucket_width))
+    rows = stored(rows, "reloaded-results")
     if spark.catalog.tableExists(table):
-        races = [r[0] for r in rows.select("race_id").distinct().collect()]
-        drop_partitions(spark, table, "race_id", races)
-    append_rows(rows.select(*[c for c in RELOAD_COLUMNS if c != "race_id"], "race_id"), table, "race_id")
+        races = rows.select("race_id").distinct()
+        buckets = rows.select(datasets.RACE_BUCKET).distinct()
+        kept = spark.table(table).join(buckets, datasets.RACE_BUCKET, "left_semi").join(races, "race_id", "left_anti")
+        replace_listed(spark, kept, table, datasets.RACE_BUCKET, buckets)
+    append_rows(rows, table, datasets.RACE_BUCKET)
 
 
 def rebuild_scored_results(spark: SparkSession, wh: Warehouse, into: Warehouse | None = None,

@@ -277,3 +277,21 @@ def test_a_preview_copies_no_laps(spark, scenario, monkeypatch):
     monkeypatch.setattr(preview, "overwrite_table", lambda df, table, *a, **k: (copied.append(table.split(".")[1]), plain(df, table, *a, **k)))
     assert preview_drop(spark, wh, raw, DROPS[2], "test").count() == 12
     assert "race_results" in copied and "lap_times" not in copied
+
+
+def test_dropping_and_appending_keeps_the_other_races_of_a_bucket(spark):
+    """The results are made up for the test."""
+    wh = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix="reload_")
+    create_layer(spark, wh, "processed")
+    table = wh.processed("results_reload")
+    blank = {f: None for f in datasets.RESULTS_RAW.fieldNames()}
+
+    def load(date, *sent):
+        rows = [tuple((blank | {"resultId": i, "raceId": race, "driverId": i}).values()) for i, race in sent]
+        reloads.load_results_drop_append(spark, table, spark.createDataFrame(rows, datasets.RESULTS_RAW), date)
+
+    load("2021-03-21", (1, "1"), (2, "1"), (3, "2"), (4, "70"))
+    for _ in range(2):
+        load("2021-03-28", (5, "1"), (6, "70"))
+        assert sorted((r["race_id"], r["result_id"]) for r in spark.table(table).collect()) == [(1, 5), (2, 3), (70, 6)]
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 2
