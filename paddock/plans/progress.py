@@ -8,7 +8,7 @@ order and the least total a leader can have), never over a season's result rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.feed_sql import RACE_RESULTS_SQL
@@ -78,51 +78,79 @@ def championship_leader_by_round(race_results: DataFrame, race_dates: DataFrame)
                     .select("race_year", "race_id", "driver_id", F.col("total").alias("points")))
 
 
-def carried_totals(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
-    """Every driver's points and wins so far after every race of a season.
-
-    A total holds until the driver's next race, so each is spread over the
-    races in between; no season is walked through in one task. ``started``
-    marks the races the driver had a row in.
-    """
+def held_totals(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
+    """Per race result: the driver's points and wins so far in the season, and
+    the first and last race (``_from``, ``_until``) after which they hold."""
     entries = (race_results.select("race_id", "driver_id", "points", "position").join(race_order(race_results, race_dates), "race_id")
                            .withColumn("_season", F.coalesce("race_year", F.lit(0))))
     own = Window.partitionBy("_season", "driver_id").orderBy("race_ord")
     so_far = own.rowsBetween(Window.unboundedPreceding, 0)
     last = entries.groupBy("_season").agg(F.max("race_ord").alias("_last"))
-    return (entries.select("_season", "race_year", "driver_id", F.col("race_ord").alias("_from"), F.lead("race_ord").over(own).alias("_next"),
+    return (entries.select("_season", "race_year", "race_id", "driver_id", F.col("race_ord").alias("_from"), F.lead("race_ord").over(own).alias("_next"),
                            F.sum(F.col("points").cast("double")).over(so_far).alias("points_so_far"),
                            F.count(F.when(F.col("position") == 1, True)).over(so_far).alias("wins_so_far"))
-                   .join(last, "_season")
-                   .withColumn("race_ord", F.explode(F.sequence("_from", F.coalesce(F.col("_next") - 1, "_last"))))
-                   .select("_season", "race_year", "race_ord", "driver_id", "points_so_far", "wins_so_far",
-                           (F.col("race_ord") == F.col("_from")).alias("started")))
+                   .join(F.broadcast(last), "_season").withColumn("_until", F.coalesce(F.col("_next") - 1, "_last")).drop("_next"))
+
+
+# A total can hold for thousands of races, so it isn't repeated for each. The races
+# of a season are cut into blocks of 1, 2, 4, 8 ... races. Every stretch of races is
+# made up of a few whole blocks, and every race lies in one block of each length.
+
+def _lengths(races: str) -> Column:
+    """1, 2, 4, 8 ... up to ``races``."""
+    return F.expr(f"transform(sequence(0, length(bin({races})) - 1), k -> shiftleft(1L, k))")
 
 
-def _race_ids(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
-    return race_order(race_results, race_dates).select(F.coalesce("race_year", F.lit(0)).alias("_season"), "race_ord", "race_id")
+def in_blocks(stretches: DataFrame) -> DataFrame:
+    """Each row once per block (``_length``, ``_block``) of the fewest that make up
+    the races ``_from`` to ``_until``: at most two of a length."""
+    first, end = F.expr("(_from + _length - 1) div _length"), F.expr("(_until + 1) div _length")  # whole blocks, ``end`` excluded
+    ends = F.array(F.when((first < end) & (first % 2 == 1), first), F.when((first < end) & (end % 2 == 1), end - 1))
+    return (stretches.withColumn("_length", F.explode(_lengths("_until - _from + 1")))
+                     .withColumn("_block", F.explode(F.array_compact(ends))).drop("_from", "_until"))
+
+
+def around(races: DataFrame, race: str, last: str) -> DataFrame:
+    """Each row once per block that its race lies in, up to the length of the season."""
+    return races.withColumn("_length", F.explode(_lengths(last))).withColumn("_block", F.expr(f"{race} div _length"))
 
 
 def season_rank_progression(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
     """Each entrant's dense rank in the season right after each race they
-    started, among all who have started so far: by points (NULL last), then wins."""
-    standing = Window.partitionBy("_season", "race_ord").orderBy(F.col("points_so_far").desc_nulls_last(), F.desc("wins_so_far"))
-    ranked = carried_totals(race_results, race_dates).withColumn("rank_after", F.dense_rank().over(standing)).where("started")
-    return (ranked.join(_race_ids(race_results, race_dates), ["_season", "race_ord"])
-                  .select("race_year", "race_id", "driver_id", "points_so_far", "wins_so_far", "rank_after"))
+    started, among all who have started so far: by points (NULL last), then wins.
+
+    The rank is the number of different standings, their own included, that are
+    as good and held by anyone after that race. Drivers level with each other
+    count once, so of their stretches only the part that no earlier one covers is kept.
+    """
+    totals = held_totals(race_results, race_dates)
+    level = Window.partitionBy("_season", "points_so_far", "wins_so_far").orderBy("_from", "_until", "driver_id")
+    covered = F.max("_until").over(level.rowsBetween(Window.unboundedPreceding, -1))
+    held = (totals.withColumn("_from", F.greatest("_from", covered + 1)).where("_from <= _until")
+                  .select("_season", "_from", "_until", "points_so_far", "wins_so_far"))
+    asked = around(totals, "_from", "_last").drop("_from", "_until", "_last")
+    order = [F.col("points_so_far").desc_nulls_last(), F.desc("wins_so_far")]
+    as_good = F.count(F.when(F.col("race_id").isNull(), True)).over(Window.partitionBy("_season", "_length", "_block").orderBy(*order))
+    return (asked.unionByName(in_blocks(held), allowMissingColumns=True).withColumn("_n", as_good).where("race_id IS NOT NULL")
+                 .groupBy("race_year", "race_id", "driver_id", "points_so_far", "wins_so_far").agg(F.sum("_n").cast("int").alias("rank_after")))
 
 
 def season_points_gap(race_results: DataFrame, race_dates: DataFrame) -> DataFrame:
     """After every race, the two greatest totals of the season and their gap;
     NULL where there are fewer totals. Races without a season are left out."""
-    best = Window.partitionBy("_season", "race_ord").orderBy(F.desc("points_so_far"))
-    top = (carried_totals(race_results, race_dates).where("race_year IS NOT NULL AND points_so_far IS NOT NULL")
-           .withColumn("_n", F.row_number().over(best)).where("_n <= 2").groupBy("_season", "race_ord")
-           .agg(F.max("points_so_far").alias("leader_points"), F.max(F.when(F.col("_n") == 2, F.col("points_so_far"))).alias("second_points")))
-    races = _race_ids(race_results.where("race_year IS NOT NULL"), race_dates)
-    return (races.join(top, ["_season", "race_ord"], "left")
-                 .select(F.col("_season").alias("race_year"), "race_id", "leader_points", "second_points",
-                         (F.col("leader_points") - F.col("second_points")).alias("gap")))
+    dated = race_results.where("race_year IS NOT NULL")
+    totals = held_totals(dated, race_dates).where("points_so_far IS NOT NULL").select("_season", "_from", "_until", "points_so_far")
+    blocks = ["_season", "_length", "_block"]
+    best = (in_blocks(totals).withColumn("_n", F.row_number().over(Window.partitionBy(*blocks).orderBy(F.desc("points_so_far"))))
+                             .where("_n <= 2").drop("_n"))
+    races = race_order(dated, race_dates).withColumnRenamed("race_year", "_season")
+    last = races.groupBy("_season").agg(F.max("race_ord").alias("_last"))
+    top = F.sort_array(F.collect_list("points_so_far"), asc=False)  # two of each length of block
+    return (around(races.join(F.broadcast(last), "_season"), "race_ord", "_last").join(best, blocks, "left")
+            .groupBy("_season", "race_id").agg(top.alias("_top"))
+            .select(F.col("_season").alias("race_year"), "race_id", F.get("_top", F.lit(0)).alias("leader_points"),
+                    F.get("_top", F.lit(1)).alias("second_points"))
+            .withColumn("gap", F.col("leader_points") - F.col("second_points")))
 
 
 # Reference SQL (DuckDB dialect, feed tables as views under their names).

@@ -61,3 +61,9 @@ def test_a_drop_of_laps_is_shaped_and_checked_in_one_shuffle(spark):
     keys = Window.partitionBy(datasets.RACE_BUCKET, *datasets.LAP_TIMES.keys)
     plan = _plan(rows.withColumn("copies", F.count(F.lit(1)).over(keys)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_standings_of_a_season_are_ranked_by_many_tasks(spark):
+    """Blocks of races are dealt out, not whole seasons."""
+    plan = _plan(reports.season_rank_progression(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(_season" in plan and ", _block" in plan.split("Union")[0]
