@@ -63,6 +63,18 @@ def test_a_drop_of_laps_is_shaped_and_checked_in_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_total_is_not_repeated_for_every_race_it_holds_for(spark):
+    """Few blocks make up a long stretch of races, and each race lies in just one."""
+    from paddock.plans.progress import around, in_blocks
+
+    races = spark.range(1, 1001).withColumnRenamed("id", "race").selectExpr("race", "1000L AS last")
+    for first, last in ((1, 1000), (3, 998), (512, 512), (7, 8)):
+        blocks = in_blocks(spark.createDataFrame([(first, last)], "_from bigint, _until bigint")).cache()
+        assert blocks.count() <= 20
+        met = around(races, "race", "last").join(blocks, ["_length", "_block"]).select("race").collect()
+        assert sorted(r[0] for r in met) == list(range(first, last + 1))
+
+
 def test_standings_of_a_season_are_ranked_by_many_tasks(spark):
     """Blocks of races are dealt out, not whole seasons."""
     plan = _plan(reports.season_rank_progression(spark, data_dir("sf0.001")))
