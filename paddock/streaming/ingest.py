@@ -64,7 +64,7 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, table: str, dataset: dat
     part = dataset.partition_by
     latest = latest_per_key(rows, (part, *dataset.keys), cluster_by=(part,))
     kept, buckets = stored_checked(latest, dataset.keys, part, f"batch-{dataset.name}")
-    upsert(spark, kept, table, dataset.keys, part, version="file_date", checked=buckets)
+    upsert(spark, kept, table, dataset.keys, part, version="file_date", checked=buckets, within="race_id")
 
 
 def lap_batch_loader(spark: SparkSession, wh: Warehouse, data_source: str,

@@ -39,7 +39,7 @@ def start_live_positions(spark: SparkSession, watch_dir: str, wh: Warehouse, che
         rows = batch.withColumn(datasets.RACE_BUCKET, race_bucket("race_id")).repartition(datasets.RACE_BUCKET)
         keys = ("race_id", "driver_id")
         rows, buckets = stored_checked(rows, keys, datasets.RACE_BUCKET, "batch-positions")  # computes the batch once
-        upsert(spark, rows, target, keys, datasets.RACE_BUCKET, checked=buckets)
+        upsert(spark, rows, target, keys, datasets.RACE_BUCKET, checked=buckets, within="race_id")
 
     writer = (live_positions(lap_files_stream(spark, watch_dir)).writeStream
               .queryName("live_positions").outputMode("update").foreachBatch(store)

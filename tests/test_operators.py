@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock import datasets
 from paddock.functions import race_bucket
 from paddock.functions.columns import MAX_BUCKETS
-from paddock.operators import DuplicateKeyError, merge_columns, replace_partitions, upsert
+from paddock.operators import DuplicateKeyError, merge_columns, replace_partitions, tables, upsert
 from paddock.sources import Warehouse, create_layer, ensure_table
 
 
@@ -109,3 +109,44 @@ def test_buckets_stay_few_however_many_races(spark):
     assert len(buckets) == MAX_BUCKETS
     near = spark.range(64, 128).select(race_bucket("id").alias("b")).distinct().collect()
     assert [r["b"] for r in near] == [1]
+
+
+def test_upsert_shuffles_no_rows_of_other_races(spark, wh, monkeypatch):
+    """Races 0 to 9 share a partition; the change sends rows of race 3 only."""
+    table = wh.processed("w")
+    schema = "race_id bigint, driver_id bigint, b bigint, v string"
+    stored = [(race, driver, 0, "old") for race in range(10) for driver in range(5)]
+    upsert(spark, spark.createDataFrame(stored, schema), table, ("race_id", "driver_id"), "b")
+    gathered = []
+    plain = tables.latest_per_key
+    monkeypatch.setattr(tables, "latest_per_key", lambda df, *a, **k: (gathered.append(df.count()), plain(df, *a, **k))[1])
+    change = spark.createDataFrame([(3, 1, 0, "new"), (3, 7, 0, "new")], schema)
+    upsert(spark, change, table, ("race_id", "driver_id"), "b", within="race_id")
+    assert gathered == [5 + 2]
+    expected = [(r, d, b, "new" if (r, d) == (3, 1) else v) for r, d, b, v in stored] + [(3, 7, 0, "new")]
+    got = spark.table(table).select("race_id", "driver_id", "b", "v").collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_upsert_gathers_a_partition_of_many_files(spark, wh, monkeypatch):
+    table = wh.processed("f")
+    monkeypatch.setattr(tables, "MOST_FILES", 2)
+    schema = "race_id bigint, b bigint"
+    for race in range(6):
+        upsert(spark, spark.createDataFrame([(race, 0)], schema), table, ("race_id",), "b", within="race_id")
+        assert len(spark.table(table).inputFiles()) <= 3
+    assert sorted(r["race_id"] for r in spark.table(table).collect()) == [*range(6)]
+
+
+def test_copies_are_left_out_and_other_repeats_refused(spark):
+    schema = "race_id bigint, b bigint, v string"
+
+    def checked(*sent):
+        rows = spark.createDataFrame(list(sent), schema).repartition("b")
+        return tables.stored_checked(tables.one_per_key(rows, ("race_id",), "b"), ("race_id",), "b", "copies")
+
+    rows, parts = checked((1, 0, "x"), (1, 0, "x"), (2, 1, None), (2, 1, None))
+    assert sorted(map(tuple, rows.select("race_id", "b", "v").collect())) == [(1, 0, "x"), (2, 1, None)] and sorted(parts) == [0, 1]
+    for bad in ([(1, 0, "x"), (1, 0, None)], [(None, 0, "x")]):
+        with pytest.raises(DuplicateKeyError):
+            checked(*bad)
