@@ -138,6 +138,31 @@ def test_upsert_gathers_a_partition_of_many_files(spark, wh, monkeypatch):
     assert sorted(r["race_id"] for r in spark.table(table).collect()) == [*range(6)]
 
 
+def test_merge_joins_no_rows_of_other_races(spark, wh, monkeypatch):
+    """Races 0 to 9 share a partition; the change sends rows of race 3 only."""
+    table = wh.processed("m")
+    ensure_table(spark, table, datasets.CALCULATED_RACE_RESULTS, datasets.RACE_BUCKET)
+    schema = ("race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint, position int, "
+              "points int, calculated_points int, race_bucket bigint")
+
+    def merge(rows):
+        merge_columns(spark, spark.createDataFrame(rows, schema), table, ("race_id", "driver_id"),
+                      ("position", "points", "calculated_points"), "race_bucket", within="race_id")
+
+    stored = [(2020, "Red", driver, "A B", race, driver, 5, 11 - driver, 0) for race in range(10) for driver in range(1, 6)]
+    merge(stored)
+    joined = []
+    plain = tables._merged
+    monkeypatch.setattr(tables, "_merged", lambda old, *a: (joined.append(old.count()), plain(old, *a))[1])
+    merge([(2020, "Blue", 1, "A B", 3, 7, 5, 4, 0), (2020, "Blue", 8, "C D", 3, 1, 9, 10, 0)])
+    assert joined == [5]
+    expected = [(3, 1, "Red", 7, 4) if (race, driver) == (3, 1) else (race, driver, team, position, score)
+                for _, team, driver, _, race, position, _, score, _ in stored] + [(3, 8, "Blue", 1, 10)]
+    got = spark.table(table).select("race_id", "driver_id", "team_name", "position", "calculated_points").collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert spark.table(table).where("updated_date IS NOT NULL").count() == 1
+
+
 def test_copies_are_left_out_and_other_repeats_refused(spark):
     schema = "race_id bigint, b bigint, v string"
 
